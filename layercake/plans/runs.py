@@ -14,9 +14,11 @@ from layercake.sources.landing import LandingZone
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for job state: spark.checkpoint.dir, else the warehouse."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir"
+    """The cluster's shared folder for job state: the checkpoint folder, else the warehouse."""
+    base = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
     )
     return base.rstrip("/")
 
