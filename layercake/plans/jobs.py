@@ -580,7 +580,7 @@ def gold_orders_daily(spark: SparkSession, folder: str) -> DataFrame:
     silver = ws.store.read(params.tables.silver)
     amount = F.when(
         F.regexp_like(F.col("amount"), F.lit(r"^[+-]?(\d+\.?\d*|\.\d+)$")),
-        F.try_cast(F.col("amount"), "double"),
+        F.col("amount").try_cast("double"),
     )
     mart = silver.groupBy(F.substring("placed_at", 1, 10).alias("order_date")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -692,7 +692,9 @@ def batch_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     _load(ws, params, 1, before=FIRST_LOAD_CUTOFF)
     run_id = _load(ws, params, 2)
     rebuild_silver_gold(ws.store, params, run_id)
-    return ws.store.read(params.tables.bronze)
+    bronze = ws.store.read(params.tables.bronze)
+    lineage = ["_ingest_ts", "_ingest_run_id", "_source_file"]
+    return bronze.select(*[c for c in bronze.columns if c not in lineage], *lineage)
 
 
 def batch_incremental_rerun(spark: SparkSession, folder: str) -> DataFrame:

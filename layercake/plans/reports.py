@@ -249,8 +249,8 @@ def retried_uploads(rows: DataFrame, files: DataFrame, columns: Sequence[str]) -
     cols = [col(c) for c in columns]
     per_file = rows.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(F.col("line_no"), *cols)).alias("h1"),
-        F.sum(F.hash(F.col("line_no"), *cols).cast("bigint")).alias("h2"),
+        F.sum(F.xxhash64(F.col("line_no"), *cols).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash(F.col("line_no"), *cols).cast("decimal(38,0)")).alias("h2"),
     )
     fp = per_file.join(files.select("file_id", "path", "dataset", "listed_ts"), "file_id")
     originals = fp.groupBy("n", "h1", "h2").agg(

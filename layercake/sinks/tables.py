@@ -208,26 +208,29 @@ class TableStore:
             self._create_bronze(name, df.schema)
         aligned = self._merge_schema(df, name)
         self._save_schema(name, self.read(name).schema)
+        # the load may come from another session (a stream micro-batch); its temp view and
+        # the insert must run in that session
+        session = aligned.sparkSession
         view = f"bronze_load_{uuid.uuid4().hex}"
         aligned.createOrReplaceTempView(view)
         cols = ", ".join(quote(c) for c in aligned.columns)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        previous = session.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
         try:
             target = self.ident(name).sql
             if replace_all:
-                self.spark.sql(
+                session.sql(
                     f"INSERT OVERWRITE TABLE {target} SELECT {cols}, '{batch}' AS {BATCH_COLUMN} "
                     f"FROM {view}"
                 )
             else:
-                self.spark.sql(
+                session.sql(
                     f"INSERT OVERWRITE TABLE {target} PARTITION ({BATCH_COLUMN} = '{batch}') "
                     f"SELECT {cols} FROM {view}"
                 )
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-            self.spark.catalog.dropTempView(view)
+            session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            session.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.ident(name).sql)
 
     def forget(self, name: str) -> None:

@@ -127,17 +127,15 @@ INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp", "st
 
 def _fits(value, type_name: str):
     if type_name == "int":
-        return F.regexp_like(value, F.lit(r"^[+-]?[0-9]+$")) & F.try_cast(value, "int").isNotNull()
+        return F.regexp_like(value, F.lit(r"^[+-]?[0-9]+$")) & value.try_cast("int").isNotNull()
     if type_name == "bigint":
-        return F.regexp_like(value, F.lit(r"^[+-]?[0-9]+$")) & F.try_cast(value, "bigint").isNotNull()
+        return F.regexp_like(value, F.lit(r"^[+-]?[0-9]+$")) & value.try_cast("bigint").isNotNull()
     if type_name == "double":
-        return F.try_cast(value, "double").isNotNull()
+        return value.try_cast("double").isNotNull()
     if type_name == "boolean":
         return F.lower(value).isin("true", "false")
     if type_name == "date":
-        return F.regexp_like(value, F.lit(r"^\d{4}-\d{2}-\d{2}$")) & F.try_to_date(
-            value, F.lit("yyyy-MM-dd")
-        ).isNotNull()
+        return F.regexp_like(value, F.lit(r"^\d{4}-\d{2}-\d{2}$")) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
     if type_name == "timestamp":
         return F.try_to_timestamp(value).isNotNull()
     return F.lit(True)
@@ -178,9 +176,9 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
         if t == "string":
             continue
         if t == "date":
-            exprs[c] = F.try_to_date(F.col(c), F.lit("yyyy-MM-dd"))
+            exprs[c] = F.try_to_date(F.col(c), "yyyy-MM-dd")
         elif t == "timestamp":
             exprs[c] = F.try_to_timestamp(F.col(c))
         else:
-            exprs[c] = F.try_cast(F.col(c), t)
+            exprs[c] = F.col(c).try_cast(t)
     return df.withColumns(exprs) if exprs else df

@@ -72,8 +72,8 @@ def partition_columns(files: DataFrame) -> list[tuple[str, str]]:
     rows = (
         pv.groupBy("k")
         .agg(
-            F.bool_and(is_int & F.try_cast("v", "int").isNotNull()).alias("as_int"),
-            F.bool_and(is_int & F.try_cast("v", "bigint").isNotNull()).alias("as_long"),
+            F.bool_and(is_int & F.col("v").try_cast("int").isNotNull()).alias("as_int"),
+            F.bool_and(is_int & F.col("v").try_cast("bigint").isNotNull()).alias("as_long"),
         )
         .collect()
     )
@@ -97,7 +97,7 @@ def read_parquet(zone: LandingZone, files: DataFrame, with_partitions: bool = Fa
     if with_partitions:
         pv = partition_values(F.col("relative_path"))
         for name, typ in partition_columns(files):
-            out.append(F.try_cast(pv.getItem(name), typ).alias(name))
+            out.append(pv.getItem(name).try_cast(typ).alias(name))
     return rows.select(*out, F.col("path").alias("_source_file"))
 
 

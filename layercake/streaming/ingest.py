@@ -51,7 +51,6 @@ def stream_tag(checkpoint: str) -> str:
 class StreamRun:
     run_id: str
     batches: list[int] = field(default_factory=list)
-    files_loaded: int = 0
 
 
 def _json_schema_for(store: TableStore, bronze: str, lines: DataFrame) -> list[tuple[str, str]]:
@@ -80,10 +79,11 @@ def _load_batch(
     first = LandingZone.pick_listing(listings, latest=False)
     rel = relative_path(F.col("path"), params.source_path)
     candidates = first.withColumn("relative_path", rel).where(is_data_path(F.col("relative_path")))
+    candidates = candidates.persist()
+    new_files = candidates
     if store.exists(ledger):
         seen = store.read(ledger, with_batch=True).where(F.col(BATCH_COLUMN) != batch)
-        candidates = candidates.join(seen.select("path").distinct(), "path", "left_anti")
-    new_files = candidates.persist()
+        new_files = candidates.join(seen.select("path").distinct(), "path", "left_anti")
     try:
         fmt = reader_format(resolved_format)
         if fmt == "json":
@@ -92,13 +92,14 @@ def _load_batch(
         else:
             rows = read_format(zone, new_files, fmt)
         store.write_bronze(stamp_lineage(rows, run.run_id, ingest_ts), bronze, batch)
+        # every candidate of this batch is recorded; a path already loaded earlier stays
+        # excluded by the anti-join above, and this write does not read the ledger itself
         store.write_bronze(
-            new_files.select("path", "file_id", "listed_ts", "modified_ts"), ledger, batch
+            candidates.select("path", "file_id", "listed_ts", "modified_ts"), ledger, batch
         )
-        run.files_loaded += new_files.count()
         run.batches.append(batch_id)
     finally:
-        new_files.unpersist()
+        candidates.unpersist()
 
 
 def listing_stream(
