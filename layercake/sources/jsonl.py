@@ -113,22 +113,23 @@ def parse_lines(lines: DataFrame, schema: list[tuple[str, str]], keep: list[str]
     """Parse non-blank lines with a schema; non-object lines go to `_corrupt_record`.
 
     Blank lines give no row. A valid object gives its top-level values (missing keys null);
-    any other line gives nulls and its exact text in `_corrupt_record`. A number read into a
-    string column keeps its JSON text.
+    any other line gives nulls, and its exact text in `_corrupt_record` when the schema has
+    that column. A number read into a string column keeps its JSON text.
     """
     names = [n for n, _ in schema if n != CORRUPT]
     fields = [(n, t) for n, t in schema if n != CORRUPT]
+    keep_corrupt = any(n == CORRUPT for n, _ in schema)
     nonblank = lines.where(~is_blank_line(F.col("line")))
     obj_ok = parsed_object(F.col("line")).isNotNull()
-    corrupt = F.when(~obj_ok, F.col("line")).alias(CORRUPT)
+    corrupt = [F.when(~obj_ok, F.col("line")).alias(CORRUPT)] if keep_corrupt else []
     if not fields:
-        return nonblank.select(corrupt, *[F.col(k) for k in keep])
+        return nonblank.select(*corrupt, *[F.col(k) for k in keep])
     parsed = F.from_json(F.col("line"), schema_ddl(fields), {"mode": "PERMISSIVE"})
     staged = nonblank.select(
-        F.when(obj_ok, parsed).alias("__parsed"), corrupt, *[F.col(k) for k in keep]
+        F.when(obj_ok, parsed).alias("__parsed"), *corrupt, *[F.col(k) for k in keep]
     )
     return staged.select(
         *[F.col("__parsed").getField(n).alias(n) for n in names],
-        CORRUPT,
+        *([CORRUPT] if keep_corrupt else []),
         *[F.col(k) for k in keep],
     )
