@@ -177,3 +177,118 @@ def _profile_select(name: str, is_string: bool) -> str:
 COLUMN_NULL_PROFILE_SQL = _ACCOUNTS_ROWS + "\nUNION ALL\n".join(
     _profile_select(name, is_string) for name, is_string in _PROFILE_COLUMNS
 )
+
+
+def _files_cte(dataset: str, before: str | None = None, pick: str = "current") -> str:
+    """CTE `files` (file_id, path, modified_ts, listed_ts) of a dataset's data files.
+
+    `pick` is 'current' (latest listing of each path) or 'first' (earliest); `before` keeps
+    only listings made before that time.
+    """
+    order = "DESC" if pick == "current" else "ASC"
+    cutoff = f"AND d.listed_ts < TIMESTAMPTZ '{before}+00'" if before else ""
+    return f"""
+listed AS (
+  SELECT * FROM (
+    SELECT d.*, row_number() OVER (PARTITION BY path ORDER BY listed_ts {order}, file_id {order}) AS rn
+    FROM drop_files d WHERE d.dataset = '{dataset}' {cutoff}) WHERE rn = 1),
+files AS (
+  SELECT c.file_id, c.path, c.modified_ts, c.listed_ts FROM listed c JOIN datasets s ON c.dataset = s.dataset
+  WHERE starts_with(c.path, s.source_path) AND length(c.path) > length(s.source_path)
+    AND NOT regexp_matches(substr(c.path, length(s.source_path) + 1), '(^|/)[_.]'))"""
+
+
+LINEAGE_COLUMNS_SQL = "WITH" + _files_cte("accounts") + """
+SELECT f.path AS _source_file, count(*)::BIGINT AS "rows", 1::BIGINT AS run_ids, 1::BIGINT AS load_times
+FROM raw_rows r JOIN files f USING (file_id) GROUP BY f.path
+"""
+
+SINK_FULL_REFRESH_SQL = "WITH" + _files_cte("accounts") + """
+SELECT f.path AS _source_file, count(*)::BIGINT AS "rows", 1::BIGINT AS runs
+FROM raw_rows r JOIN files f USING (file_id) GROUP BY f.path
+"""
+
+BATCH_INCREMENTAL_RERUN_SQL = "WITH" + _files_cte("accounts") + """
+SELECT f.path AS _source_file, (2 * count(*))::BIGINT AS bronze_rows, 2::BIGINT AS bronze_runs
+FROM raw_rows r JOIN files f USING (file_id) GROUP BY f.path
+"""
+
+SINK_APPEND_SQL = (
+    "WITH first_load AS (WITH" + _files_cte("accounts", before="2026-02-15 00:00:00") + """
+  SELECT f.path AS _source_file, 1 AS load, count(*)::BIGINT AS "rows"
+  FROM raw_rows r JOIN files f USING (file_id) GROUP BY f.path),
+second_load AS (WITH""" + _files_cte("accounts") + """
+  SELECT f.path AS _source_file, 2 AS load, count(*)::BIGINT AS "rows"
+  FROM raw_rows r JOIN files f USING (file_id) GROUP BY f.path)
+SELECT _source_file, CAST(load AS INTEGER) AS load, "rows" FROM first_load
+UNION ALL SELECT _source_file, CAST(load AS INTEGER), "rows" FROM second_load
+"""
+)
+
+FILE_QUALITY_REPORT_SQL = "WITH" + _files_cte("accounts") + """,
+acc AS (SELECT r.*, f.path AS _source_file FROM raw_rows r JOIN files f USING (file_id)),
+dist AS (
+  SELECT _source_file, count(*) AS d FROM (
+    SELECT DISTINCT _source_file, id, name, region, amount, qty, priority, price, updated_ts,
+                    tags, address, _export_seq, note, fax FROM acc) GROUP BY _source_file)
+SELECT a._source_file, count(*)::BIGINT AS "rows",
+  count(*) FILTER (WHERE id IS NULL)::BIGINT AS null_ids,
+  count(*) FILTER (WHERE name IS NOT NULL AND trim(name, ' ') = '')::BIGINT AS blank_names,
+  (count(*) - any_value(d))::BIGINT AS repeated_rows
+FROM acc a JOIN dist USING (_source_file) GROUP BY a._source_file
+"""
+
+KEY_CONFLICTS_SQL = "WITH" + _files_cte("accounts") + """,
+acc AS (
+  SELECT id, nullif(trim(name, ' '), '') AS name, nullif(trim(region, ' '), '') AS region,
+    amount, qty, priority, price, updated_ts, tags, address,
+    nullif(trim(note, ' '), '') AS note, nullif(trim(fax, ' '), '') AS fax
+  FROM raw_rows r JOIN files f USING (file_id) WHERE id IS NOT NULL),
+versions AS (
+  SELECT id, count(*) AS n FROM acc
+  GROUP BY id, name, region, amount, qty, priority, price, updated_ts, tags, address, note, fax)
+SELECT id, sum(n)::BIGINT AS "rows", count(*)::BIGINT AS versions
+FROM versions GROUP BY id HAVING count(*) >= 2
+"""
+
+SCAN_PARQUET_SQL = "WITH" + _files_cte("finance_daily") + """
+SELECT r.* EXCLUDE (file_id, line_no),
+  CAST(regexp_extract(f.path, '/year=([^/]*)/', 1) AS INTEGER) AS year,
+  CAST(regexp_extract(f.path, '/month=([^/]*)/', 1) AS INTEGER) AS month,
+  CAST(regexp_extract(f.path, '/day=([^/]*)/', 1) AS INTEGER) AS day
+FROM raw_rows r JOIN files f USING (file_id)
+"""
+
+STREAM_LATE_FILES_SQL = "WITH" + _files_cte("accounts", pick="first") + """
+SELECT f.path AS _source_file, f.modified_ts, f.listed_ts,
+  (SELECT count(*) FROM raw_rows r WHERE r.file_id = f.file_id)::BIGINT AS "rows"
+FROM files f
+WHERE epoch_us(f.listed_ts) - epoch_us(f.modified_ts) >= 30 * 86400000000
+"""
+
+STREAM_RESTART_RESUME_SQL = "WITH" + _files_cte("accounts", pick="first") + """
+SELECT f.path AS _source_file, count(*)::BIGINT AS bronze_rows
+FROM raw_rows r JOIN files f USING (file_id) GROUP BY f.path
+"""
+
+STREAM_REPLAY_IDEMPOTENT_SQL = "WITH" + _files_cte("orders", pick="first") + r"""
+SELECT f.path AS _source_file, count(*)::BIGINT AS bronze_rows
+FROM json_lines j JOIN files f USING (file_id)
+WHERE NOT regexp_matches(j.line, '^\s*$') GROUP BY f.path
+"""
+
+STREAM_CHECKPOINT_APPEND_SQL = "WITH" + _files_cte("orders", pick="first") + r"""
+SELECT f.path AS _source_file,
+  CAST(CASE WHEN any_value(f.listed_ts) < TIMESTAMPTZ '2026-02-15 00:00:00+00' THEN 1 ELSE 2 END AS INTEGER) AS load,
+  count(*)::BIGINT AS "rows"
+FROM json_lines j JOIN files f USING (file_id)
+WHERE NOT regexp_matches(j.line, '^\s*$') GROUP BY f.path
+"""
+
+BRONZE_MIXED_FOLDER_SQL = "WITH" + _files_cte("partner_mix") + r"""
+SELECT f.path AS _source_file, lower(regexp_extract(f.path, '\.([^./]*)$', 1)) AS file_format,
+  lower(regexp_extract(f.path, '\.([^./]*)$', 1)) = 'parquet' AS loaded,
+  CASE WHEN lower(regexp_extract(f.path, '\.([^./]*)$', 1)) = 'parquet'
+       THEN (SELECT count(*) FROM raw_rows r WHERE r.file_id = f.file_id) ELSE 0 END::BIGINT AS "rows"
+FROM files f
+"""

@@ -122,8 +122,8 @@ class TableStore:
 
     # -- replace (Silver, Gold, run tables) ------------------------------------------------
 
-    def overwrite(self, df: DataFrame, name: str) -> None:
-        """Replace the table's rows and schema."""
+    def overwrite(self, df: DataFrame, name: str, keep_schema: bool = False) -> None:
+        """Replace the table's rows and schema (optionally keeping a schema artifact)."""
         self.ensure_namespace(name)
         (
             df.write.mode("overwrite")
@@ -131,7 +131,8 @@ class TableStore:
             .option("path", self.location(name))
             .saveAsTable(self.ident(name).sql)
         )
-        self._save_schema(name, df.schema)
+        if keep_schema:
+            self._save_schema(name, df.schema)
 
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows by name to a table whose schema does not change (e.g. a runs log)."""

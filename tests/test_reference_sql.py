@@ -4,6 +4,7 @@ import datetime
 import decimal
 import math
 import os
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -25,6 +26,14 @@ CASES = {
     "primary_key_parse": (jobs.primary_key_parse, oracle.PRIMARY_KEY_PARSE_SQL),
     "delta_protocol_check": (jobs.delta_protocol_check, oracle.DELTA_PROTOCOL_CHECK_SQL),
     "column_null_profile": (jobs.column_null_profile, oracle.COLUMN_NULL_PROFILE_SQL),
+    "lineage_columns": (jobs.lineage_columns, oracle.LINEAGE_COLUMNS_SQL),
+    "sink_full_refresh": (jobs.sink_full_refresh, oracle.SINK_FULL_REFRESH_SQL),
+    "batch_incremental_rerun": (jobs.batch_incremental_rerun, oracle.BATCH_INCREMENTAL_RERUN_SQL),
+    "sink_append": (jobs.sink_append, oracle.SINK_APPEND_SQL),
+    "file_quality_report": (jobs.file_quality_report, oracle.FILE_QUALITY_REPORT_SQL),
+    "key_conflicts": (jobs.key_conflicts, oracle.KEY_CONFLICTS_SQL),
+    "scan_parquet": (jobs.scan_parquet, oracle.SCAN_PARQUET_SQL),
+    "bronze_mixed_folder": (jobs.bronze_mixed_folder, oracle.BRONZE_MIXED_FOLDER_SQL),
 }
 
 
@@ -37,6 +46,8 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
@@ -52,7 +63,7 @@ def _duck(folder):
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, name, folder_name):
-    folder = str(__import__("pathlib").Path(os.environ["TEST_DATA_DIR"]) / folder_name)
+    folder = str(Path(os.environ["TEST_DATA_DIR"]) / folder_name)
     job, sql = CASES[name]
     got = sorted(repr(tuple(_norm(x) for x in r)) for r in job(spark, folder).collect())
     want = sorted(repr(tuple(_norm(x) for x in r)) for r in _duck(folder).sql(sql).fetchall())
