@@ -25,7 +25,7 @@ from layercake.config import (
 from layercake.operators.quality import PK_FLAG
 from layercake.plans.layers import build_silver, numeric_summary, stamp_lineage
 from layercake.sinks.tables import TableStore
-from layercake.sources.discovery import detect_format
+from layercake.sources.discovery import detect_dataset_format, detect_format
 from layercake.sources.landing import LandingZone
 from layercake.sources.readers import read_format
 
@@ -77,12 +77,9 @@ def runs_table(params: RunParams) -> str:
 
 def resolve_format(zone: LandingZone, params: RunParams) -> str:
     """The dataset's format as detected from its declared value and folder listing."""
-    datasets = zone.spark.createDataFrame(
-        [(params.dataset, params.source_path, params.source_format)],
-        "dataset string, source_path string, source_format string",
+    return detect_dataset_format(
+        zone.listings(params.dataset), params.source_path, params.source_format
     )
-    row = detect_format(datasets, zone.listings(params.dataset)).first()
-    return row["resolved_format"]
 
 
 def load_bronze_batch(

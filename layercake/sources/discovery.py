@@ -87,6 +87,25 @@ def detect_format(datasets: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def detect_dataset_format(listing: DataFrame, source_path: str, declared: str | None) -> str:
+    """The resolved format of one dataset, from its own listing rows.
+
+    A declared format needs no Spark job; otherwise one aggregation over the listing finds
+    the best-ranked format among the folder's direct children.
+    """
+    if declared is not None and declared not in ("", "auto"):
+        return declared
+    fmt = _child_format(top_level_children(F.col("path"), F.lit(source_path)))
+    rank = F.array_position(F.array(*[F.lit(f) for f in FORMAT_PRECEDENCE]), fmt)
+    row = (
+        listing.select(fmt.alias("fmt"), rank.alias("rank"))
+        .where("rank > 0")
+        .agg(F.min_by("fmt", "rank").alias("sniffed"))
+        .first()
+    )
+    return row["sniffed"] or DEFAULT_FORMAT
+
+
 def reader_format(resolved: str) -> str:
     """The reader to use for a resolved format name: trimmed and lower-cased."""
     return resolved.strip().lower()

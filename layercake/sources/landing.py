@@ -18,7 +18,6 @@ hidden files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,17 +56,38 @@ def is_data_path(relative: Column) -> Column:
     return relative.isNotNull() & (relative != "") & ~hidden
 
 
-@dataclass
 class LandingZone:
-    """Tables that describe a landing zone; any content table may be absent."""
-
-    listing: DataFrame
-    parquet_rows: DataFrame | None = None
-    json_lines: DataFrame | None = None
-    csv_lines: DataFrame | None = None
-    delta_log: DataFrame | None = None
-    datasets: DataFrame | None = None
-    launch_requests: DataFrame | None = None
+    """Tables that describe a landing zone; any content table may be absent.
+
+    Tables may be given as DataFrames, or as zero-argument callables that open them on first
+    use, so a job pays only for the tables it reads.
+    """
+
+    ROLES = ("listing", "parquet_rows", "json_lines", "csv_lines", "delta_log", "datasets",
+             "launch_requests")
+
+    def __init__(self, listing, parquet_rows=None, json_lines=None, csv_lines=None,
+                 delta_log=None, datasets=None, launch_requests=None):
+        self._sources = {
+            "listing": listing, "parquet_rows": parquet_rows, "json_lines": json_lines,
+            "csv_lines": csv_lines, "delta_log": delta_log, "datasets": datasets,
+            "launch_requests": launch_requests,
+        }
+        self._opened: dict[str, DataFrame | None] = {}
+
+    def _table(self, role: str) -> DataFrame | None:
+        if role not in self._opened:
+            source = self._sources[role]
+            self._opened[role] = source() if callable(source) else source
+        return self._opened[role]
+
+    listing = property(lambda self: self._table("listing"))
+    parquet_rows = property(lambda self: self._table("parquet_rows"))
+    json_lines = property(lambda self: self._table("json_lines"))
+    csv_lines = property(lambda self: self._table("csv_lines"))
+    delta_log = property(lambda self: self._table("delta_log"))
+    datasets = property(lambda self: self._table("datasets"))
+    launch_requests = property(lambda self: self._table("launch_requests"))
 
     @classmethod
     def from_folder(
@@ -75,16 +95,21 @@ class LandingZone:
     ) -> LandingZone:
         """Open an export folder holding one Parquet table per role (see DEFAULT_TABLES)."""
         names = {**DEFAULT_TABLES, **(tables or {})}
-        frames = {}
-        for role, name in names.items():
-            path = f"{folder.rstrip('/')}/{name}.parquet"
-            try:
-                frames[role] = spark.read.parquet(path)
-            except Exception as exc:  # a missing content table simply stays absent
-                if role == "listing":
-                    raise FileNotFoundError(f"cannot list the landing zone: {path}") from exc
-                frames[role] = None
-        return cls(**frames)
+        root = folder.rstrip("/")
+
+        def opener(role: str, name: str):
+            def open_table():
+                path = f"{root}/{name}.parquet"
+                try:
+                    return spark.read.parquet(path)
+                except Exception as exc:  # a missing content table simply stays absent
+                    if role == "listing":
+                        raise FileNotFoundError(f"cannot list the landing zone: {path}") from exc
+                    return None
+
+            return open_table
+
+        return cls(**{role: opener(role, name) for role, name in names.items()})
 
     @property
     def spark(self) -> SparkSession:
