@@ -58,4 +58,4 @@ def strip_trailing_cr(col: Column) -> Column:
 
 def strip_bom(col: Column) -> Column:
     """Drop a leading U+FEFF byte-order mark."""
-    return F.regexp_replace(col, "^﻿", "")
+    return F.regexp_replace(col, "^\ufeff", "")

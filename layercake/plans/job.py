@@ -77,6 +77,8 @@ def runs_table(params: RunParams) -> str:
 
 def resolve_format(zone: LandingZone, params: RunParams) -> str:
     """The dataset's format as detected from its declared value and folder listing."""
+    if hasattr(zone, "resolve_format"):
+        return zone.resolve_format(params.dataset, params.source_path, params.source_format)
     return detect_dataset_format(
         zone.listings(params.dataset), params.source_path, params.source_format
     )
@@ -96,7 +98,8 @@ def load_bronze_batch(
     files = files if files is not None else zone.data_files(
         params.dataset, params.source_path, before
     )
-    rows = stamp_lineage(read_format(zone, files, resolved_format), run_id, ingest_ts)
+    rows = read_format(zone, files, resolved_format, source_path=params.source_path)
+    rows = stamp_lineage(rows, run_id, ingest_ts)
     batch = f"b{run_id}-{uuid.uuid4().hex[:8]}"
     store.write_bronze(
         rows, params.tables.bronze, batch, replace_all=params.write_mode == MODE_FULL_REFRESH
@@ -147,7 +150,7 @@ def run_job(
     run_id = run_id or new_run_id(ingest_ts)
     resolved = resolve_format(zone, params)
     files = zone.data_files(params.dataset, params.source_path, before)
-    if files.limit(1).count() == 0:
+    if files.limit(1).count() == 0 and resolved.strip().lower() != "delta":
         raise NoDataFiles(f"{params.dataset}: no data file under {params.source_path}")
     t = params.tables
     for name in (t.bronze, t.silver, t.gold):
@@ -157,8 +160,9 @@ def run_job(
     else:
         from layercake.streaming.ingest import stream_bronze
 
-        if not feed_path or not checkpoint:
-            raise ValueError("the stream engine needs a listing feed and a checkpoint folder")
+        if not checkpoint or (not feed_path and isinstance(zone, LandingZone)):
+            raise ValueError("the stream engine needs a checkpoint folder (and, for a "
+                             "table-described zone, a listing feed)")
         stream_bronze(
             spark, zone, params, store, feed_path, checkpoint, resolved, run_id, ingest_ts,
             max_files_per_trigger=max_files_per_trigger,

@@ -48,6 +48,18 @@ def relative_path(path: Column, folder: str | Column) -> Column:
     )
 
 
+def relative_to_folder(path: Column, folder: str) -> Column:
+    """The part of a qualified path below `folder`, which may be given unqualified.
+
+    Storage listings return qualified paths (``file:/data/x/a.csv``, ``hdfs://nn/data/x/...``)
+    while a folder is often written without scheme; the folder is located inside the path.
+    """
+    folder_slash = folder if folder.endswith("/") else folder + "/"
+    bare = folder_slash.split(":", 1)[1] if folder_slash.startswith("file:") else folder_slash
+    at = F.instr(path, F.lit(bare))
+    return F.when(at > 0, F.substring(path, at + F.lit(len(bare)), 1 << 30))
+
+
 def is_data_path(relative: Column) -> Column:
     """True when no segment of a relative path starts with '_' or '.'."""
     hidden = F.exists(

@@ -139,9 +139,18 @@ def read_text(zone: LandingZone, files: DataFrame) -> DataFrame:
     return lines.select(F.col("line").alias("value"), F.col("path").alias("_source_file"))
 
 
-def read_format(zone: LandingZone, files: DataFrame, resolved_format: str, **options) -> DataFrame:
-    """Dispatch on a resolved or declared format name (trimmed, case-insensitive)."""
+def read_format(
+    zone, files: DataFrame, resolved_format: str, source_path: str | None = None, **options
+) -> DataFrame:
+    """Dispatch on a resolved or declared format name (trimmed, case-insensitive).
+
+    `zone` is a table-described :class:`LandingZone` or a storage folder zone
+    (:class:`layercake.sources.files.StorageZone`), which reads with Spark's file sources.
+    """
     fmt = reader_format(resolved_format)
+    if hasattr(zone, "read_parquet") and not isinstance(zone, LandingZone):
+        selected = files if fmt in ("delta",) else files_for_format(files, fmt)
+        return zone.read(selected, fmt, source_path=source_path, **options)
     if fmt == "parquet":
         return read_parquet(zone, files_for_format(files, fmt), **options)
     if fmt == "json":

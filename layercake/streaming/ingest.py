@@ -32,7 +32,13 @@ from layercake.plans.layers import stamp_lineage
 from layercake.sinks.tables import BATCH_COLUMN, TableStore
 from layercake.sources import jsonl
 from layercake.sources.discovery import reader_format
-from layercake.sources.landing import LISTING_COLUMNS, LandingZone, is_data_path, relative_path
+from layercake.sources.landing import (
+    LISTING_COLUMNS,
+    LandingZone,
+    is_data_path,
+    relative_path,
+    relative_to_folder,
+)
 from layercake.sources.readers import files_for_format, read_format
 
 
@@ -77,7 +83,11 @@ def _load_batch(
     bronze, ledger = params.tables.bronze, ledger_name(params)
     listings = batch_df.where(F.col("dataset") == params.dataset)
     first = LandingZone.pick_listing(listings, latest=False)
-    rel = relative_path(F.col("path"), params.source_path)
+    rel = (
+        relative_path(F.col("path"), params.source_path)
+        if isinstance(zone, LandingZone)
+        else relative_to_folder(F.col("path"), params.source_path)
+    )
     candidates = first.withColumn("relative_path", rel).where(is_data_path(F.col("relative_path")))
     candidates = candidates.persist()
     new_files = candidates
@@ -86,12 +96,20 @@ def _load_batch(
         new_files = candidates.join(seen.select("path").distinct(), "path", "left_anti")
     try:
         fmt = reader_format(resolved_format)
-        if fmt == "json":
+        if not isinstance(zone, LandingZone):
+            # storage readers need at least one path; an empty batch only updates the ledger
+            rows = (
+                read_format(zone, new_files, fmt, source_path=params.source_path)
+                if new_files.limit(1).count() > 0
+                else None
+            )
+        elif fmt == "json":
             lines = zone.lines_of(files_for_format(new_files, fmt), "json", keep=["path"])
             rows = read_format(zone, new_files, fmt, schema=_json_schema_for(store, bronze, lines))
         else:
             rows = read_format(zone, new_files, fmt)
-        store.write_bronze(stamp_lineage(rows, run.run_id, ingest_ts), bronze, batch)
+        if rows is not None:
+            store.write_bronze(stamp_lineage(rows, run.run_id, ingest_ts), bronze, batch)
         # every candidate of this batch is recorded; a path already loaded earlier stays
         # excluded by the anti-join above, and this write does not read the ledger itself
         store.write_bronze(
@@ -117,23 +135,35 @@ def stream_bronze(
     zone: LandingZone,
     params: RunParams,
     store: TableStore,
-    feed_path: str,
+    feed_path: str | None,
     checkpoint: str,
     resolved_format: str,
     run_id: str | None = None,
     ingest_ts: datetime | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamRun:
-    """Drain the listing feed once (available-now trigger) into Bronze, then stop."""
+    """Drain the listing feed once (available-now trigger) into Bronze, then stop.
+
+    With a storage zone and no `feed_path`, the feed is the dataset folder itself, seen
+    through a ``binaryFile`` stream. Commit-log (delta) folders are loaded in batch only.
+    """
+    if reader_format(resolved_format) == "delta":
+        raise ValueError(f"{params.dataset}: table folders with a commit log load in batch only")
     ingest_ts = ingest_ts or datetime.now(timezone.utc)
     run = StreamRun(run_id or new_run_id(ingest_ts))
     for name in (params.tables.bronze, ledger_name(params)):
         store.ensure_namespace(name)
         store.register(name)
-    schema = zone.listing.select(*LISTING_COLUMNS).schema
     tag = stream_tag(checkpoint)
+    if feed_path is None and not isinstance(zone, LandingZone):
+        from layercake.sources.files import listing_stream as folder_stream
+
+        feed = folder_stream(spark, params.source_path, params.dataset, max_files_per_trigger)
+    else:
+        schema = zone.listing.select(*LISTING_COLUMNS).schema
+        feed = listing_stream(spark, feed_path, schema, max_files_per_trigger)
     query = (
-        listing_stream(spark, feed_path, schema, max_files_per_trigger)
+        feed
         .writeStream.foreachBatch(
             lambda df, bid: _load_batch(
                 df, bid, zone, params, store, resolved_format, run, ingest_ts, tag
