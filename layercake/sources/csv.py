@@ -117,6 +117,11 @@ def read_csv_lines(
     content = lines.join(files.select("file_id", *keep), "file_id")
     headers = header_lines(content, [])
     width, names = header_plan(headers, files.select("file_id", "listed_ts"))
+    if width == 0:
+        raise ValueError(
+            "none of the files has a CSV header line: their content is not CSV text "
+            "(check the declared or detected format)"
+        )
     records = assemble_records(content, keep)
     return parse_records(records, headers, width, columns or names, keep)
 
