@@ -9,6 +9,7 @@ Silver and Gold are always rebuilt in full from the stored Bronze table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -107,11 +108,16 @@ def load_bronze_batch(
 
 
 def rebuild_silver_gold(
-    store: TableStore, params: RunParams, run_id: str, keep_null_keys: bool = False
+    store: TableStore,
+    params: RunParams,
+    run_id: str,
+    keep_null_keys: bool = False,
+    gold_mart: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[int, int]:
     """Rebuild Silver from all of Bronze and Gold from Silver; returns Silver's counts.
 
-    The counts are observed while Silver is written, so Silver is not scanned again.
+    The counts are observed while Silver is written, so Silver is not scanned again. Gold is
+    the generic one-row summary, or `gold_mart(silver)` when a custom mart is given.
     """
     t = params.tables
     bronze = store.read(t.bronze)
@@ -123,7 +129,9 @@ def rebuild_silver_gold(
     )
     store.overwrite(observed, t.silver)
     counts = obs.get
-    store.overwrite(numeric_summary(store.read(t.silver), run_id), t.gold)
+    stored = store.read(t.silver)
+    gold = gold_mart(stored) if gold_mart is not None else numeric_summary(stored, run_id)
+    store.overwrite(gold, t.gold)
     return int(counts["silver_rows"]), int(counts["dq_flagged"])
 
 
@@ -139,6 +147,7 @@ def run_job(
     checkpoint: str | None = None,
     keep_null_keys: bool = False,
     max_files_per_trigger: int | None = None,
+    gold_mart: Callable[[DataFrame], DataFrame] | None = None,
 ) -> RunResult:
     """Run the three-layer job for one dataset and append its audit row.
 
@@ -168,7 +177,7 @@ def run_job(
             max_files_per_trigger=max_files_per_trigger,
         )
     bronze_cols = store.read(t.bronze).columns
-    silver_rows, flagged = rebuild_silver_gold(store, params, run_id, keep_null_keys)
+    silver_rows, flagged = rebuild_silver_gold(store, params, run_id, keep_null_keys, gold_mart)
     result = RunResult(run_id, params, resolved, bronze_cols, silver_rows, flagged)
     store.append(spark.createDataFrame([result.audit_row], AUDIT_SCHEMA), runs_table(params))
     return result

@@ -26,7 +26,7 @@ from layercake.operators.quality import (
     layer_counts as count_layer,
 )
 from layercake.plans.job import load_bronze_batch, rebuild_silver_gold, resolve_format, run_job
-from layercake.plans.layers import build_silver, numeric_summary, row_count, stamp_lineage
+from layercake.plans.layers import build_silver, numeric_summary
 from layercake.plans import reports
 from layercake.plans.runs import Workspace
 from layercake.sources.readers import read_csv, read_format, read_json, read_parquet
@@ -213,18 +213,21 @@ def gold_selected_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ws.store.read(params.tables.gold)
 
 
-def gold_custom_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-region mart over archive_dump Silver in place of the generic summary."""
-    ws = Workspace.open(spark, folder)
-    params, _ = _bronze_then_silver(ws, "archive_dump", write_mode=MODE_FULL_REFRESH)
-    silver = ws.store.read(params.tables.silver)
-    mart = silver.groupBy("region").agg(
+def region_mart(silver: DataFrame) -> DataFrame:
+    """Per region (exact value, null its own group): rows, distinct accounts, amount totals."""
+    return silver.groupBy("region").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("id").alias("accounts"),
         F.sum("amount").cast("double").alias("amount_total"),
         F.avg("amount").cast("double").alias("amount_avg"),
     )
-    ws.store.overwrite(mart, params.tables.gold)
+
+
+def gold_custom_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-region mart over archive_dump Silver in place of the generic summary."""
+    ws = Workspace.open(spark, folder)
+    params = ws.params("archive_dump").with_(engine=ENGINE_BATCH, write_mode=MODE_FULL_REFRESH)
+    run_job(spark, ws.zone, params, ws.store, ingest_ts=ws.ingest_ts, gold_mart=region_mart)
     return ws.store.read(params.tables.gold)
 
 

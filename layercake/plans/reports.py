@@ -179,7 +179,7 @@ def overwritten_paths(listing: DataFrame) -> DataFrame:
 
 
 def launch_validation(requests: DataFrame) -> DataFrame:
-    """Judge each discovery record: 'no_files', 'bad_scheme' or accepted."""
+    """Check each discovery record: 'no_files', 'bad_scheme' or accepted."""
     found = F.col("files_found")
     path = F.col("abfss_path")
     reason = F.when(found.isNull() | (found <= 0), F.lit("no_files")).when(
