@@ -34,19 +34,20 @@ def _orderable(dt: T.DataType) -> bool:
 
 
 def survivor_ordering(df: DataFrame, columns: Sequence[str]) -> Column:
-    """Ordering used to pick one row of a group: newest load first, then columns ascending.
+    """Ordering used to pick one row of a group: newest load first, then a row hash.
 
     ``_ingest_ts`` (when present) is compared newest first, so a later load of a key beats
-    an earlier one. Remaining columns follow in schema order; maps and variants are compared
-    through their comparable form.
+    an earlier one. Ties are broken by a 64-bit hash of the remaining columns (maps and
+    variants through their comparable form): the pick is deterministic, and the shuffle
+    carries the row once instead of a second copy of every column for ordering.
     """
+    names = [n for n in columns if n != "_ingest_ts"]
     parts: list[Column] = []
-    names = list(columns)
-    if "_ingest_ts" in names:
+    if "_ingest_ts" in columns:
         parts.append((-F.unix_micros(col("_ingest_ts"))).alias("_o_ts"))
-    for i, name in enumerate(names):
-        dt = df.schema[name].dataType
-        parts.append((col(name) if _orderable(dt) else comparable(name, dt)).alias(f"_o{i}"))
+    if names:
+        forms = [comparable(n, df.schema[n].dataType) for n in names]
+        parts.append(F.xxhash64(*forms).alias("_o_hash"))
     return F.struct(*parts) if parts else F.struct(F.lit(0).alias("_o"))
 
 
@@ -94,10 +95,10 @@ def dedup_by_key(
 ) -> DataFrame:
     """Keep exactly one row per key value across the whole input.
 
-    With ``keep_null_keys=False`` all rows whose keys are null form one group each key
-    combination, as in a plain ``dropDuplicates(keys)``. With ``keep_null_keys=True`` rows
-    with any null key part are instead deduplicated on their full business tuple, so
-    distinct null-key rows are kept (and later flagged).
+    With ``keep_null_keys=False`` null compares equal to null, as in ``dropDuplicates(keys)``:
+    all rows with a null key fall into one group per key combination. With
+    ``keep_null_keys=True`` rows with any null key part are instead deduplicated on their
+    full business tuple, so distinct null-key rows are kept (and later flagged).
     """
     keys = list(keys)
     missing = [k for k in keys if k not in df.columns]
