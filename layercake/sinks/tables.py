@@ -205,10 +205,14 @@ class TableStore:
         micro-batch leaves no duplicates.
         """
         self.ensure_namespace(name)
-        if not self.exists(name):
+        created = not self.exists(name)
+        if created:
             self._create_bronze(name, df.schema)
+        before = self.read(name).schema
         aligned = self._merge_schema(df, name)
-        self._save_schema(name, self.read(name).schema)
+        if created or len(aligned.schema.fields) != len(before.fields):
+            # the stored schema lets a new process register the table again
+            self._save_schema(name, self.read(name).schema)
         # the load may come from another session (a stream micro-batch); its temp view and
         # the insert must run in that session
         session = aligned.sparkSession

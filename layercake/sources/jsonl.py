@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from layercake.functions.strings import is_blank_line
 
 CORRUPT = "_corrupt_record"
+# Name of the parser's own corrupt-text field while a line is parsed.
+_BAD = "__malformed_line"
 
 
 def parsed_object(line: Column) -> Column:
@@ -120,16 +122,16 @@ def parse_lines(lines: DataFrame, schema: list[tuple[str, str]], keep: list[str]
     fields = [(n, t) for n, t in schema if n != CORRUPT]
     keep_corrupt = any(n == CORRUPT for n, _ in schema)
     nonblank = lines.where(~is_blank_line(F.col("line")))
-    obj_ok = parsed_object(F.col("line")).isNotNull()
-    corrupt = [F.when(~obj_ok, F.col("line")).alias(CORRUPT)] if keep_corrupt else []
-    if not fields:
-        return nonblank.select(*corrupt, *[F.col(k) for k in keep])
-    parsed = F.from_json(F.col("line"), schema_ddl(fields), {"mode": "PERMISSIVE"})
-    staged = nonblank.select(
-        F.when(obj_ok, parsed).alias("__parsed"), *corrupt, *[F.col(k) for k in keep]
-    )
-    return staged.select(
-        *[F.col("__parsed").getField(n).alias(n) for n in names],
-        *([CORRUPT] if keep_corrupt else []),
-        *[F.col(k) for k in keep],
+    keep_cols = [F.col(k) for k in keep]
+    # from_json marks malformed text in its own corrupt field; a line must also have the
+    # shape of one object, so arrays, scalars and trailing text count as corrupt too
+    ddl = schema_ddl([*fields, (_BAD, "string")])
+    parsed = F.from_json(
+        F.col("line"), ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
     )
+    shaped = F.ltrim(F.col("line")).startswith("{") & F.rtrim(F.col("line")).endswith("}")
+    staged = nonblank.select(F.col("line"), parsed.alias("__parsed"), *keep_cols)
+    ok = F.col(f"__parsed.{_BAD}").isNull() & F.col("__parsed").isNotNull() & shaped
+    values = [F.when(ok, F.col("__parsed").getField(n)).alias(n) for n in names]
+    corrupt = [F.when(~ok, F.col("line")).alias(CORRUPT)] if keep_corrupt else []
+    return staged.select(*values, *corrupt, *keep_cols)
