@@ -749,3 +749,20 @@ def etl_all_datasets(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace.open(spark, folder)
     outcomes = run_all(spark, ws.zone, ws.store, f"{ws.folder}/checkpoints", ingest_ts=ws.ingest_ts)
     return outcomes.drop("error")
+
+
+def silver_survivor_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Which load each Silver row of accounts comes from after two appends.
+
+    Load 1 sees the folder before a cutoff, load 2 at the end. Silver keeps the newest load
+    of every key, so each key present in load 2 survives from load 2, and only keys that
+    load 2 no longer has survive from load 1. One row per load that keeps any key, with the
+    number of keys kept from it.
+    """
+    ws = Workspace.open(spark, folder)
+    params = ws.params("accounts").with_(engine=ENGINE_BATCH, write_mode=MODE_INCREMENTAL)
+    runs = [_load(ws, params, 1, before=FIRST_LOAD_CUTOFF), _load(ws, params, 2)]
+    rebuild_silver_gold(ws.store, params, runs[-1])
+    silver = ws.store.read(params.tables.silver)
+    load = F.array_position(F.array(*[F.lit(r) for r in runs]), F.col("_ingest_run_id"))
+    return silver.groupBy(load.cast("int").alias("load")).agg(F.count(F.lit(1)).alias("keys"))

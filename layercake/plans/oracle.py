@@ -292,3 +292,17 @@ SELECT f.path AS _source_file, lower(regexp_extract(f.path, '\.([^./]*)$', 1)) A
        THEN (SELECT count(*) FROM raw_rows r WHERE r.file_id = f.file_id) ELSE 0 END::BIGINT AS "rows"
 FROM files f
 """
+
+SILVER_SURVIVOR_ORDER_SQL = (
+    "WITH first_ids AS (WITH" + _files_cte("accounts", before="2026-02-15 00:00:00") + """
+  SELECT DISTINCT r.id FROM raw_rows r JOIN files f USING (file_id)),
+second_ids AS (WITH""" + _files_cte("accounts") + """
+  SELECT DISTINCT r.id FROM raw_rows r JOIN files f USING (file_id))
+SELECT * FROM (
+  SELECT CAST(2 AS INTEGER) AS load, count(*)::BIGINT AS keys FROM second_ids
+  UNION ALL
+  SELECT CAST(1 AS INTEGER), count(*)::BIGINT FROM first_ids a
+  WHERE NOT EXISTS (SELECT 1 FROM second_ids b WHERE b.id IS NOT DISTINCT FROM a.id))
+WHERE keys > 0
+"""
+)

@@ -34,6 +34,7 @@ CASES = {
     "key_conflicts": (jobs.key_conflicts, oracle.KEY_CONFLICTS_SQL),
     "scan_parquet": (jobs.scan_parquet, oracle.SCAN_PARQUET_SQL),
     "bronze_mixed_folder": (jobs.bronze_mixed_folder, oracle.BRONZE_MIXED_FOLDER_SQL),
+    "silver_survivor_order": (jobs.silver_survivor_order, oracle.SILVER_SURVIVOR_ORDER_SQL),
 }
 
 
