@@ -119,3 +119,51 @@ def test_batch_append_full_refresh_and_job(spark, scratch):
     assert result.resolved_format == "json"
     gold = store.read(params.tables.gold).first()
     assert gold.k__count == 4 and gold._run_id == "r4"
+
+
+RESUME_SCRIPT = r"""
+import sys
+from datetime import datetime, timezone
+from pyspark.sql import SparkSession
+sys.path.insert(0, {repo!r})
+from layercake.config import RunParams
+from layercake.sinks.tables import TableStore
+from layercake.sources.landing import LandingZone
+from layercake.streaming.ingest import stream_bronze
+
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2")
+         .config("spark.sql.warehouse.dir", {scratch!r} + "/wh2").getOrCreate())
+zone = LandingZone(listing=spark.read.parquet({scratch!r} + "/listing"),
+                   json_lines=spark.read.parquet({scratch!r} + "/lines"))
+params = RunParams(dataset="d", source_path={root!r}, primary_keys=("k",), catalog="lake",
+                   schema_prefix="t", table_name="d", engine="auto_loader")
+store = TableStore(spark, {scratch!r} + "/wh", namespace_prefix="p1_")
+stream_bronze(spark, zone, params, store, {scratch!r} + "/feed", {scratch!r} + "/chk", "json",
+              ingest_ts=datetime(2026, 2, 2, tzinfo=timezone.utc), max_files_per_trigger=1)
+print("ROWS", store.read(params.tables.bronze).count())
+spark.stop()
+"""
+
+
+def test_stream_resumes_in_a_new_process(spark, scratch):
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    zone = _zone(spark)
+    zone.listing.write.parquet(f"{scratch}/listing")
+    zone.json_lines.write.parquet(f"{scratch}/lines")
+    params = _params()
+    store = TableStore(spark, f"{scratch}/wh", namespace_prefix="p1_")
+    feed, chk = f"{scratch}/feed", f"{scratch}/chk"
+    _deliver(zone, feed, "2026-01-01", "2026-01-06")
+    stream_bronze(spark, zone, params, store, feed, chk, "json",
+                  ingest_ts=datetime(2026, 2, 1, tzinfo=timezone.utc), max_files_per_trigger=1)
+    assert store.read(params.tables.bronze).count() == 4
+    _deliver(zone, feed, "2026-01-06", "2026-02-01")
+    repo = str(Path(__file__).resolve().parents[1])
+    script = RESUME_SCRIPT.format(repo=repo, scratch=scratch, root=ROOT)
+    out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
+    rows = [line for line in out.stdout.splitlines() if line.startswith("ROWS")]
+    assert rows == ["ROWS 5"], out.stderr[-2000:]
