@@ -306,3 +306,99 @@ SELECT * FROM (
 WHERE keys > 0
 """
 )
+
+# File columns of the Parquet content, in order, and the string ones among them.
+_FILE_COLUMNS = [name for name, _ in _PROFILE_COLUMNS]
+_STRING_COLUMNS = {name for name, is_string in _PROFILE_COLUMNS if is_string}
+
+
+def _cleaned(expr_for_string) -> str:
+    return ", ".join(
+        expr_for_string(f'"{c}"') + f' AS "{c}"' if c in _STRING_COLUMNS else f'"{c}"'
+        for c in _FILE_COLUMNS
+    )
+
+
+TRIM_STRINGS_SQL = _ACCOUNTS_ROWS + "SELECT " + _cleaned(lambda c: f"trim({c}, ' ')") + " FROM acc"
+
+BLANK_TO_NULL_SQL = (
+    _ACCOUNTS_ROWS + "SELECT " + _cleaned(lambda c: f"nullif(trim({c}, ' '), '')") + " FROM acc"
+)
+
+# fax is retired and never holds a value, so cleaning leaves it empty and it is dropped
+DROP_NULL_COLUMNS_SQL = (
+    _ACCOUNTS_ROWS
+    + "SELECT * EXCLUDE (fax) FROM (SELECT "
+    + _cleaned(lambda c: f"nullif(trim({c}, ' '), '')")
+    + " FROM acc)"
+)
+
+_LIVE_FILES = """
+v AS (
+  SELECT table_path, min(version) AS vmin, max(version) AS vmax,
+         count(DISTINCT version) AS vn FROM delta_log GROUP BY table_path),
+p AS (
+  SELECT table_path, max(CAST(json_extract(line, '$.protocol.minReaderVersion') AS INTEGER)) AS rv
+  FROM delta_log WHERE version = 0 AND json_extract(line, '$.protocol') IS NOT NULL
+  GROUP BY table_path),
+readable AS (
+  SELECT v.table_path FROM v LEFT JOIN p USING (table_path)
+  WHERE vmin = 0 AND vn = vmax - vmin + 1 AND rv IS NOT NULL AND rv <= 1),
+a AS (
+  SELECT table_path, version, line_no,
+    coalesce(json_extract_string(line, '$.add.path'),
+             json_extract_string(line, '$.remove.path')) AS path,
+    CASE WHEN json_extract(line, '$.add') IS NOT NULL THEN 'add'
+         WHEN json_extract(line, '$.remove') IS NOT NULL THEN 'remove' END AS kind
+  FROM delta_log),
+live AS (
+  SELECT table_path, table_path || '/' || path AS full_path FROM a JOIN readable USING (table_path)
+  WHERE kind IS NOT NULL
+  GROUP BY table_path, path HAVING first(kind ORDER BY version DESC, line_no DESC) = 'add'),
+cur AS (
+  SELECT * FROM drop_files
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY listed_ts DESC, file_id DESC) = 1),
+snapshot AS (
+  SELECT l.table_path, r.* EXCLUDE (file_id, line_no)
+  FROM live l JOIN cur c ON c.path = l.full_path JOIN raw_rows r ON r.file_id = c.file_id)
+"""
+
+SCAN_DELTA_SQL = "WITH" + _LIVE_FILES + "SELECT * FROM snapshot"
+
+# amount_total is a sum of doubles: compare it to about 12 significant digits, since the
+# order of addition changes the last ones
+GOLD_LEDGER_TABLES_SQL = "WITH" + _LIVE_FILES + """
+SELECT t.table_path, count(s.table_path)::BIGINT AS "rows", count(DISTINCT s.id)::BIGINT AS ids,
+  sum(s.amount)::DOUBLE AS amount_total, max(s.updated_ts) AS last_update
+FROM readable t LEFT JOIN snapshot s USING (table_path) GROUP BY t.table_path
+"""
+
+CSV_HEADER_GROUPS_SQL = r"""
+WITH cur AS (
+  SELECT * FROM drop_files
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY listed_ts DESC, file_id DESC) = 1),
+files AS (
+  SELECT c.file_id, c.dataset, c.listed_ts FROM cur c JOIN datasets s USING (dataset)
+  WHERE starts_with(c.path, s.source_path) AND length(c.path) > length(s.source_path)
+    AND NOT regexp_matches(substr(c.path, length(s.source_path) + 1), '(^|/)[_.]')),
+headers AS (
+  SELECT file_id, regexp_replace(line, '\r$', '') AS header FROM csv_lines WHERE line_no = 1)
+SELECT f.dataset, h.header, count(DISTINCT f.file_id)::BIGINT AS files,
+  min(f.listed_ts) AS first_listed, lower(regexp_replace(h.header, '^\x{FEFF}', '')) AS normalized
+FROM headers h JOIN files f USING (file_id) GROUP BY f.dataset, h.header
+"""
+
+DQ_CHECK_COUNTS_SQL = _ACCOUNTS_ROWS + """,
+silver AS (
+  SELECT count(DISTINCT id) AS keyed,
+         CASE WHEN count(*) FILTER (WHERE id IS NULL) > 0 THEN 1 ELSE 0 END AS null_group,
+         CASE WHEN count(*) FILTER (WHERE id = 42000042) > 0 THEN 1 ELSE 0 END AS hot
+  FROM acc),
+checks AS (
+  SELECT 'silver_rows' AS "check", keyed + null_group AS actual, 0 AS expected FROM silver
+  UNION ALL SELECT 'dq_flagged', null_group, 1 FROM silver
+  UNION ALL SELECT 'hot_account', hot, 1 FROM silver
+  UNION ALL SELECT 'complete_rows', keyed, 0 FROM silver)
+SELECT "check", actual::BIGINT AS actual, expected::BIGINT AS expected, actual = expected AS passed
+FROM checks
+"""

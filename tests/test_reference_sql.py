@@ -35,14 +35,22 @@ CASES = {
     "scan_parquet": (jobs.scan_parquet, oracle.SCAN_PARQUET_SQL),
     "bronze_mixed_folder": (jobs.bronze_mixed_folder, oracle.BRONZE_MIXED_FOLDER_SQL),
     "silver_survivor_order": (jobs.silver_survivor_order, oracle.SILVER_SURVIVOR_ORDER_SQL),
+    "trim_strings": (jobs.trim_strings_job, oracle.TRIM_STRINGS_SQL),
+    "blank_to_null": (jobs.blank_to_null_job, oracle.BLANK_TO_NULL_SQL),
+    "drop_null_columns": (jobs.drop_null_columns_job, oracle.DROP_NULL_COLUMNS_SQL),
+    "scan_delta": (jobs.scan_delta, oracle.SCAN_DELTA_SQL),
+    "gold_ledger_tables": (jobs.gold_ledger_tables, oracle.GOLD_LEDGER_TABLES_SQL),
+    "csv_header_groups": (jobs.csv_header_groups, oracle.CSV_HEADER_GROUPS_SQL),
+    "dq_check_counts": (jobs.dq_check_counts, oracle.DQ_CHECK_COUNTS_SQL),
 }
 
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        # sums of doubles differ in the last digits with the order of addition
+        return "nan" if math.isnan(v) else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.12g}")
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (list, tuple)):
