@@ -402,3 +402,33 @@ checks AS (
 SELECT "check", actual::BIGINT AS actual, expected::BIGINT AS expected, actual = expected AS passed
 FROM checks
 """
+
+# A JSON line counts as one object when it parses and is shaped `{...}`; blank lines are
+# no record at all.
+_JSON_OBJECT = (
+    "(json_valid(line) AND starts_with(ltrim(line), '{') AND ends_with(rtrim(line), '}'))"
+)
+
+JSON_CORRUPT_RECORDS_SQL = r"""
+WITH cur AS (
+  SELECT * FROM drop_files WHERE dataset IN ('orders', 'sensor_feed')
+  QUALIFY row_number() OVER (PARTITION BY path ORDER BY listed_ts DESC, file_id DESC) = 1),
+files AS (
+  SELECT c.file_id, c.path FROM cur c JOIN datasets s USING (dataset)
+  WHERE starts_with(c.path, s.source_path) AND length(c.path) > length(s.source_path)
+    AND NOT regexp_matches(substr(c.path, length(s.source_path) + 1), '(^|/)[_.]'))
+SELECT f.path AS _source_file,
+  count(*) FILTER (WHERE NOT """ + _JSON_OBJECT + r""")::BIGINT AS corrupt_lines,
+  count(*)::BIGINT AS total_lines
+FROM json_lines j JOIN files f USING (file_id)
+WHERE NOT regexp_matches(line, '^\s*$')
+GROUP BY f.path HAVING count(*) FILTER (WHERE NOT """ + _JSON_OBJECT + """) > 0
+"""
+
+STREAM_SCHEMA_EVOLUTION_SQL = "WITH" + _files_cte("orders", pick="first") + r"""
+SELECT f.path AS _source_file, count(*)::BIGINT AS "rows",
+  count(*) FILTER (WHERE CASE WHEN """ + _JSON_OBJECT + """
+                   THEN json_extract_string(line, '$.coupon') END IS NOT NULL)::BIGINT AS with_coupon
+FROM json_lines j JOIN files f USING (file_id)
+WHERE NOT regexp_matches(j.line, '^\\s*$') GROUP BY f.path
+"""

@@ -42,6 +42,7 @@ CASES = {
     "gold_ledger_tables": (jobs.gold_ledger_tables, oracle.GOLD_LEDGER_TABLES_SQL),
     "csv_header_groups": (jobs.csv_header_groups, oracle.CSV_HEADER_GROUPS_SQL),
     "dq_check_counts": (jobs.dq_check_counts, oracle.DQ_CHECK_COUNTS_SQL),
+    "json_corrupt_records": (jobs.json_corrupt_records, oracle.JSON_CORRUPT_RECORDS_SQL),
 }
 
 
