@@ -82,3 +82,47 @@ def test_silver_plan_has_one_shuffle_and_no_python(spark, scratch):
         assert gold_plan.count("Exchange") == 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+# made-up field values: commas, quotes, line breaks, padding and empty text
+field_strategy = st.sampled_from(["a", " b ", "c,d", 'q"x', "two\nlines", "", "  ", "é", "x\r"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.lists(field_strategy, min_size=1, max_size=4), max_size=6),
+    st.booleans(),
+    st.booleans(),
+)
+def test_csv_records_match_python_csv(spark, records, crlf, blank_lines):
+    import csv as pycsv
+    from io import StringIO
+
+    from layercake.sources import csv as csv_source
+
+    def quote(v):
+        return '"' + v.replace('"', '""') + '"' if any(ch in v for ch in ',"\n\r') or v == "" else v
+
+    text_lines = ["c0,c1,c2,c3"]
+    for rec in records:
+        text_lines += ",".join(quote(v) for v in rec).split("\n")
+        if blank_lines:
+            text_lines.append("")
+    end = "\r" if crlf else ""
+    rows = [(1, i + 1, line + end) for i, line in enumerate(text_lines)]
+    lines = spark.createDataFrame(rows, "file_id bigint, line_no int, line string")
+    files = spark.createDataFrame([(1, "f")], "file_id bigint, path string").withColumn(
+        "listed_ts", F.current_timestamp()
+    )
+    got = [
+        tuple(r)[:4]
+        for r in csv_source.read_csv_lines(lines, files, keep=["path"]).collect()
+    ]
+    body = "\n".join(line[:-1] if line.endswith("\r") else line for _, _, line in rows[1:])
+    want = []
+    for rec in pycsv.reader(StringIO(body)):
+        if not rec:
+            continue
+        padded = [(rec[i] if i < len(rec) and rec[i] != "" else None) for i in range(4)]
+        want.append(tuple(padded))
+    assert Counter(got) == Counter(want)
