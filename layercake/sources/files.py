@@ -9,9 +9,9 @@ gives each row's file before any union):
   below the dataset folder (``basePath``).
 * JSON Lines: an inferred, possibly nested schema; malformed lines land in
   ``_corrupt_record``.
-* CSV: files are grouped by their header line and each group is read with its own header,
-  then the groups are unioned by name, so files whose headers differ stay aligned. Quoted
-  fields may span lines (``multiLine``), and '""' is an escaped quote.
+* CSV: each file is read once as text and its records are mapped to the names of its own
+  header, so files whose headers differ stay aligned. Quoted fields may span lines, and
+  '""' is an escaped quote.
 * Any other format name is passed straight to ``spark.read.format``.
 
 The same zone feeds the stream engine: :func:`listing_stream` turns a ``binaryFile`` stream
@@ -20,9 +20,10 @@ of the folder into listing rows, and each micro-batch is read with these readers
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from layercake.sources import csv as csv_source
 from layercake.sources.landing import LISTING_COLUMNS, is_data_path, relative_to_folder
 
 # Keep every file a stream sees, however old its modification time (about 100 years).
@@ -182,45 +183,38 @@ class StorageZone:
         )
         return df.withColumn("_source_file", _path_text(F.col("_metadata.file_path")))
 
-    def csv_headers(self, paths: list[str]) -> DataFrame:
-        """(path, header) of each file: its first line, found without reading whole files."""
-        lines = self._spark.read.text(paths).select(
+    def text_lines(self, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Lines of text files read once: (file_id, line_no, line) and the files' listing.
+
+        A file may be split across tasks; lines are numbered per file by split start, then
+        position within the split, which is the order they have in the file.
+        """
+        raw = self._spark.read.text(paths).select(
+            F.xxhash64(_path_text(F.col("_metadata.file_path"))).alias("file_id"),
             _path_text(F.col("_metadata.file_path")).alias("path"),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.monotonically_increasing_id().alias("pos"),
-            F.regexp_replace("value", "\r$", "").alias("line"),
-        )
-        return (
-            lines.where("start = 0")
-            .groupBy("path")
-            .agg(F.min_by("line", "pos").alias("header"))
+            F.col("_metadata.file_modification_time").alias("listed_ts"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_pos"),
+            F.col("value").alias("line"),
         )
+        order = Window.partitionBy("file_id").orderBy("_start", "_pos")
+        lines = raw.select("file_id", F.row_number().over(order).alias("line_no"), "line")
+        files = raw.select("file_id", "path", "listed_ts").distinct()
+        return lines, files
 
     def read_csv(self, paths: list[str], infer_types: bool = False) -> DataFrame:
-        """CSV files read per distinct header and unioned by lower-cased column name."""
-        groups = (
-            self.csv_headers(paths)
-            .groupBy("header")
-            .agg(F.collect_list("path").alias("paths"))
-            .collect()
-        )
-        out = None
-        for g in groups:
-            df = (
-                self._spark.read.option("header", "true")
-                .option("multiLine", "true")
-                .option("escape", '"')
-                .option("inferSchema", str(infer_types).lower())
-                .csv(g["paths"])
-            )
-            renamed = df.select(
-                *[F.col(f"`{c}`").alias(c.lstrip("\ufeff").lower()) for c in df.columns],
-                _path_text(F.col("_metadata.file_path")).alias("_source_file"),
-            )
-            out = renamed if out is None else out.unionByName(renamed, allowMissingColumns=True)
-        if out is None:
-            raise FileNotFoundError("no CSV file with a header line")
-        return out
+        """CSV files with a header per file, aligned by lower-cased column name.
+
+        Each file is read once as text; records are assembled across quoted line breaks and
+        split with the same code as landed CSV lines (see :mod:`layercake.sources.csv`).
+        """
+        lines, files = self.text_lines(paths)
+        rows = csv_source.read_csv_lines(lines, files, keep=["path"])
+        rows = rows.withColumnRenamed("path", "_source_file")
+        if infer_types:
+            cols = [c for c in rows.columns if c != "_source_file"]
+            rows = csv_source.apply_types(rows, csv_source.infer_types(rows, cols))
+        return rows
 
 
 def listing_stream(spark: SparkSession, source_path: str, dataset: str,

@@ -52,7 +52,7 @@ def test_scan_csv_matches_python_csv(spark):
         lines = [ln[:-1] if ln.endswith("\r") else ln for ln in _lines(con, "csv_lines", file_id)]
         if not lines:
             continue
-        names = [n.lower() for n in lines[0].lstrip("﻿").split(",")]
+        names = [n.lower() for n in lines[0].lstrip("\ufeff").split(",")]
         for rec in csv.reader(io.StringIO("\n".join(lines[1:]))):
             if not rec:
                 continue

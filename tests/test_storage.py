@@ -31,7 +31,7 @@ def test_csv_folder_with_header_drift_and_marker(spark, scratch):
     # made-up CSV drops: a second header order with an extra column, a quoted line break,
     # and a marker file that must not be read
     _write(f"{folder}/a.csv", 'id,name,region\n1, Ann ,EU\n2,"Bo, ""B""",US\n')
-    _write(f"{folder}/b.csv", '﻿ID,Region,Name,Reason\n3,EU,"two\nlines",late\n')
+    _write(f"{folder}/b.csv", '\ufeffID,Region,Name,Reason\n3,EU,"two\nlines",late\n')
     _write(f"{folder}/_SUCCESS", "")
     zone = StorageZone(spark)
     store = TableStore(spark, f"{scratch}/wh", namespace_prefix="c1_")
