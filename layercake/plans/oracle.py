@@ -279,7 +279,8 @@ WHERE NOT regexp_matches(j.line, '^\s*$') GROUP BY f.path
 
 STREAM_CHECKPOINT_APPEND_SQL = "WITH" + _files_cte("orders", pick="first") + r"""
 SELECT f.path AS _source_file,
-  CAST(CASE WHEN any_value(f.listed_ts) < TIMESTAMPTZ '2026-02-15 00:00:00+00' THEN 1 ELSE 2 END AS INTEGER) AS load,
+  CAST(CASE WHEN any_value(f.listed_ts) < TIMESTAMPTZ '2026-02-15 00:00:00+00'
+            THEN 1 ELSE 2 END AS INTEGER) AS load,
   count(*)::BIGINT AS "rows"
 FROM json_lines j JOIN files f USING (file_id)
 WHERE NOT regexp_matches(j.line, '^\s*$') GROUP BY f.path

@@ -47,9 +47,8 @@ def assemble_records(lines: DataFrame, keep: list[str]) -> DataFrame:
         F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
     starts = body.withColumn("_starts", (prior % 2) == 0)
-    numbered = starts.withColumn(
-        "record_no", F.sum(F.col("_starts").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    numbered = starts.withColumn("record_no", F.sum(F.col("_starts").cast("int")).over(running))
     records = numbered.groupBy("file_id", "record_no").agg(
         F.array_join(
             F.transform(
@@ -140,7 +139,8 @@ def _fits(value, type_name: str):
     if type_name == "boolean":
         return F.lower(value).isin("true", "false")
     if type_name == "date":
-        return F.regexp_like(value, F.lit(r"^\d{4}-\d{2}-\d{2}$")) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
+        iso = F.regexp_like(value, F.lit(r"^\d{4}-\d{2}-\d{2}$"))
+        return iso & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
     if type_name == "timestamp":
         return F.try_to_timestamp(value).isNotNull()
     return F.lit(True)

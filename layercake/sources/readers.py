@@ -45,7 +45,8 @@ def skipped_files(files: DataFrame, fmt: str) -> DataFrame:
 
 def partition_values(relative_path) -> F.Column:
     """`key=value` folder segments of a relative path as a map of strings."""
-    folders = F.slice(F.split(relative_path, "/"), 1, F.greatest(F.size(F.split(relative_path, "/")) - 1, F.lit(0)))
+    segments = F.split(relative_path, "/")
+    folders = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
     kv = F.filter(folders, lambda s: F.instr(s, "=") > 0)
     return F.map_from_entries(
         F.transform(
