@@ -42,6 +42,11 @@ from layercake.sources.landing import (
 from layercake.sources.readers import files_for_format, read_format
 
 
+# Largest number of files in one micro-batch whose listing rows are broadcast to the join
+# with file content (a few hundred bytes per file).
+MAX_BROADCAST_FILES = 200_000
+
+
 def ledger_name(params: RunParams) -> str:
     """Table that records which files the dataset's stream has loaded, per micro-batch."""
     t = params.tables
@@ -94,6 +99,10 @@ def _load_batch(
     if store.exists(ledger):
         seen = store.read(ledger, with_batch=True).where(F.col(BATCH_COLUMN) != batch)
         new_files = candidates.join(seen.select("path").distinct(), "path", "left_anti")
+    # adaptive execution is off inside micro-batches, so the file side of the content join is
+    # broadcast here when its measured size allows it; a larger batch keeps the shuffle join
+    if candidates.count() <= MAX_BROADCAST_FILES:
+        new_files = F.broadcast(new_files)
     try:
         fmt = reader_format(resolved_format)
         if not isinstance(zone, LandingZone):
