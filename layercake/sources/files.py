@@ -24,7 +24,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layercake.sources import csv as csv_source
-from layercake.sources.landing import LISTING_COLUMNS, is_data_path, relative_to_folder
+from layercake.sources.landing import (
+    LISTING_COLUMNS,
+    is_data_path,
+    relative_to_folder,
+    utc_instant,
+)
 
 # Keep every file a stream sees, however old its modification time (about 100 years).
 MAX_FILE_AGE = "36500d"
@@ -79,7 +84,7 @@ class StorageZone:
     def data_files(self, dataset: str, source_path: str, before=None, listing=None) -> DataFrame:
         rows = listing if listing is not None else self.listing_of(dataset, source_path)
         if before is not None:
-            rows = rows.where(F.col("modified_ts") < F.lit(before).cast("timestamp"))
+            rows = rows.where(F.col("modified_ts") < utc_instant(before))
         rel = relative_to_folder(F.col("path"), source_path)
         return rows.withColumn("relative_path", rel).where(is_data_path(F.col("relative_path")))
 

@@ -18,7 +18,7 @@ hidden files.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,17 @@ DEFAULT_TABLES = {
 }
 
 
+def utc_instant(value: datetime | str) -> Column:
+    """A timestamp literal for a UTC time, whatever the session time zone.
+
+    Strings such as '2026-02-15 00:00:00' are read as UTC; naive datetimes are taken as UTC.
+    """
+    when = datetime.fromisoformat(value) if isinstance(value, str) else value
+    if when.tzinfo is None:
+        when = when.replace(tzinfo=timezone.utc)
+    return F.lit(when).cast("timestamp")
+
+
 def relative_path(path: Column, folder: str | Column) -> Column:
     """The part of `path` below `folder` (null when the path is outside it)."""
     folder_col = F.lit(folder) if isinstance(folder, str) else folder
@@ -139,7 +150,7 @@ class LandingZone:
         if dataset is not None:
             rows = rows.where(F.col("dataset") == dataset)
         if before is not None:
-            rows = rows.where(F.col("listed_ts") < F.lit(before).cast("timestamp"))
+            rows = rows.where(F.col("listed_ts") < utc_instant(before))
         return rows
 
     @staticmethod
