@@ -124,3 +124,25 @@ def test_detect_format_and_inventory(spark):
     assert inv["d1"].files_found == 3 and inv["d1"].detected_formats == ["csv", "json"]
     assert inv["d4"].detected_formats == ["gz", "parquet"]
     assert (inv["d5"].files_found, inv["d5"].detected_formats, inv["d5"].runnable) == (0, [], False)
+
+
+def test_listing_cutoff_is_utc_in_any_session_time_zone(spark):
+    from layercake.sources.landing import LandingZone
+
+    # two made-up listings one hour apart around a UTC midnight
+    listing = spark.createDataFrame(
+        [(1, "d", "s://x/d/a.csv", 1, "2026-02-14 23:30:00", "2026-02-14 23:30:00"),
+         (2, "d", "s://x/d/b.csv", 1, "2026-02-15 00:30:00", "2026-02-15 00:30:00")],
+        "file_id bigint, dataset string, path string, size_bytes bigint, modified_ts string, listed_ts string",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        listing = listing.withColumns({c: F.to_timestamp(c) for c in ("modified_ts", "listed_ts")})
+        zone = LandingZone(listing=listing.cache())
+        for tz in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got = [r.path for r in zone.current_listing("d", before="2026-02-15 00:00:00").collect()]
+            assert got == ["s://x/d/a.csv"], tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
