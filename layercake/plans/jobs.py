@@ -252,7 +252,7 @@ def _accounts_rows(ws: Workspace) -> DataFrame:
     return _file_rows(ws, "accounts")
 
 
-def _file_columns(ws: Workspace, rows: DataFrame) -> list[str]:
+def _file_columns(rows: DataFrame) -> list[str]:
     return [c for c in rows.columns if c != "_source_file"]
 
 
@@ -260,21 +260,21 @@ def trim_strings_job(spark: SparkSession, folder: str) -> DataFrame:
     """U+0020 spaces stripped from both ends of the top-level business strings of accounts."""
     ws = Workspace.open(spark, folder)
     rows = _accounts_rows(ws)
-    return trim_strings(rows.select(*[col(c) for c in _file_columns(ws, rows)]))
+    return trim_strings(rows.select(*[col(c) for c in _file_columns(rows)]))
 
 
 def blank_to_null_job(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts rows with top-level business strings cleaned (trimmed, '' to null)."""
     ws = Workspace.open(spark, folder)
     rows = _accounts_rows(ws)
-    return clean_strings(rows.select(*[col(c) for c in _file_columns(ws, rows)]))
+    return clean_strings(rows.select(*[col(c) for c in _file_columns(rows)]))
 
 
 def dedup_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned accounts row per id; all null ids form one group."""
     ws = Workspace.open(spark, folder)
     rows = _accounts_rows(ws)
-    cleaned = clean_strings(rows.select(*[col(c) for c in _file_columns(ws, rows)]))
+    cleaned = clean_strings(rows.select(*[col(c) for c in _file_columns(rows)]))
     return dedup_by_key(cleaned, ["id"])
 
 
@@ -282,7 +282,7 @@ def dedup_keep_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts deduplicated by id, keeping distinct null-id rows, with the key flag."""
     ws = Workspace.open(spark, folder)
     rows = _accounts_rows(ws)
-    cleaned = clean_strings(rows.select(*[col(c) for c in _file_columns(ws, rows)]))
+    cleaned = clean_strings(rows.select(*[col(c) for c in _file_columns(rows)]))
     return flag_pk_complete(dedup_by_key(cleaned, ["id"], keep_null_keys=True), ["id"])
 
 
@@ -290,14 +290,14 @@ def dedup_full_row_job(spark: SparkSession, folder: str) -> DataFrame:
     """archive_dump without keys: one cleaned row per distinct tuple of business columns."""
     ws = Workspace.open(spark, folder)
     rows = _file_rows(ws, "archive_dump")
-    return dedup_full_row(clean_strings(rows.select(*[col(c) for c in _file_columns(ws, rows)])))
+    return dedup_full_row(clean_strings(rows.select(*[col(c) for c in _file_columns(rows)])))
 
 
 def drop_null_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned accounts rows without the business columns that hold no value at all."""
     ws = Workspace.open(spark, folder)
     rows = _accounts_rows(ws)
-    return drop_null_columns(clean_strings(rows.select(*[col(c) for c in _file_columns(ws, rows)])))
+    return drop_null_columns(clean_strings(rows.select(*[col(c) for c in _file_columns(rows)])))
 
 
 def _returns_records(ws: Workspace) -> DataFrame:
@@ -338,14 +338,14 @@ def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per accounts file column: nulls, blanks after trimming, and whether all are null."""
     ws = Workspace.open(spark, folder)
     rows = _accounts_rows(ws)
-    return reports.column_null_profile(rows, _file_columns(ws, rows))
+    return reports.column_null_profile(rows, _file_columns(rows))
 
 
 def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per accounts data file: rows, null ids, blank names and whole-row repeats."""
     ws = Workspace.open(spark, folder)
     rows = _accounts_rows(ws)
-    return reports.file_quality(rows, _file_columns(ws, rows), "id", "name")
+    return reports.file_quality(rows, _file_columns(rows), "id", "name")
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,7 +358,7 @@ def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Account ids whose cleaned rows disagree in any other business column."""
     ws = Workspace.open(spark, folder)
     rows = clean_strings(_accounts_rows(ws))
-    others = [c for c in _file_columns(ws, rows) if c != "id" and not c.startswith("_")]
+    others = [c for c in _file_columns(rows) if c != "id" and not c.startswith("_")]
     return reports.key_conflicts(rows, "id", others)
 
 
