@@ -220,12 +220,12 @@ def run_all(
             "error": None,
         }
         try:
-            run_job(
+            result = run_job(
                 spark, zone, params, store, run_id=run_id, ingest_ts=ingest_ts,
                 checkpoint=f"{checkpoint_base}/{safe_name(params.resolved_checkpoint_root)}",
             )
             bronze_rows = store.read(t.bronze).count()
-            silver_rows = store.read(t.silver).count()
+            silver_rows = result.silver_rows
             outcomes.append(
                 {**base, "status": "loaded", "bronze_table": t.bronze, "silver_table": t.silver,
                  "gold_table": t.gold, "bronze_rows": bronze_rows, "silver_rows": silver_rows}
