@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm import decontamination, language, mixing, sharding, simhash
+from layercake.llm import (
+    decontamination,
+    language,
+    main_text as pages,
+    mixing,
+    personal_data as pii,
+    sharding,
+    simhash,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +79,43 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         ),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").where("toxic is not null").select("doc_id", "toxic")
+    held_out = _fold("doc_id", 4) == 2
+    model = toxicity.fit(docs.join(labels.where(~held_out), "doc_id"))
+    scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "score", predicted)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and credentials in every document: counts by kind and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit(docs)).select("doc_id", "found")
+    names = F.array(*map(F.lit, pii.KINDS))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+    base = F.filter("found", lambda s: s["kind"] < 4)
+    return found.select(
+        "doc_id",
+        *(count(i).alias(f"n_{kind}") for i, kind in enumerate(pii.KINDS)),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, found by the vote of its host's pages."""
+    found = pages.extract_main_text(_table(spark, folder, "pages"))
+    text = F.col("main_text").alias("text")
+    return found.select("page_id", "url", text, F.length("main_text").cast("long").alias("n_chars"))
