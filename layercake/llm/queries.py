@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from layercake.llm import (
     decontamination,
+    embeddings,
     language,
     main_text as pages,
     mixing,
@@ -119,3 +120,8 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
     found = pages.extract_main_text(_table(spark, folder, "pages"))
     text = F.col("main_text").alias("text")
     return found.select("page_id", "url", text, F.length("main_text").cast("long").alias("n_chars"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every embedding: cosine of 0.95 or more."""
+    return embeddings.embedding_groups(_table(spark, folder, "embeddings"), least=0.95)
