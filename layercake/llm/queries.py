@@ -12,6 +12,7 @@ from layercake.llm import (
     main_text as pages,
     mixing,
     personal_data as pii,
+    repeated_passages as repeats,
     sharding,
     simhash,
     toxicity,
@@ -125,3 +126,16 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every embedding: cosine of 0.95 or more."""
     return embeddings.embedding_groups(_table(spark, folder, "embeddings"), least=0.95)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without strings of 50 bytes that an earlier one holds."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    lengths = F.transform("removed", lambda s: (s[1] - s[0]).cast("long"))
+    return repeats.remove_repeats(docs, length=50).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
