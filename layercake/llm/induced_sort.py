@@ -118,8 +118,9 @@ def _sort_seeds(text: np.ndarray, seeds: np.ndarray, depth: int) -> np.ndarray:
     for offset in range(0, depth, 8):
         if not len(open_):
             break
-        at = order[open_, None] + offset + np.arange(8)
-        word = text[np.minimum(at, len(text) - 1)].view(">u8").ravel().astype(np.uint64)
+        at, word = order[open_] + offset, np.zeros(len(open_), dtype=np.uint64)
+        for k in range(8):
+            word = (word << np.uint64(8)) | text[np.minimum(at + k, len(text) - 1)]
         by = np.lexsort((word, group[open_]))
         order[open_], word = order[open_][by], word[by]
         same_group = np.zeros(len(open_), dtype=bool)
@@ -157,9 +158,9 @@ def sorted_suffixes(data: bytes, depth: int) -> Iterator[np.ndarray]:
     text[:n] = np.frombuffer(data, np.uint8) + 1
     if not n:
         return
-    step = np.sign(np.diff(text.astype(np.int16)))
-    turn = np.where(step != 0, np.arange(n), n)
-    rising = np.append(step[np.minimum.accumulate(turn[::-1])[::-1]] > 0, True)
+    # Whether the next different byte is larger; each place looks at the end of its run.
+    ends = np.flatnonzero(text[1:] != text[:-1]).astype(np.int64)
+    rising = np.append(np.repeat(text[ends + 1] > text[ends], np.diff(ends, prepend=-1)), True)
     seeds = _sort_seeds(text, np.flatnonzero(rising[1:] & ~rising[:-1]) + 1, depth)
     heads = np.searchsorted(text[seeds["at"]], np.arange(257))
 

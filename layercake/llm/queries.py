@@ -132,10 +132,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without strings of 50 bytes that an earlier one holds."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     lengths = F.transform("removed", lambda s: (s[1] - s[0]).cast("long"))
-    return repeats.remove_repeats(docs, length=50).select(
+    n_removed = F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b)
+    return repeats.remove_repeats(docs, length=50, columns=["doc_id"]).select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        (F.octet_length("kept_bytes") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )

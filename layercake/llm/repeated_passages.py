@@ -17,14 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from layercake.llm.common import broadcast_if_small, materialize
 from layercake.llm.induced_sort import sorted_suffixes
 
 MARK = 12  # bytes of the short strings whose least hash decides a cut
 CHUNK = 4 << 20  # bytes of text cut at a time; a longer text is cut whole
 BLOCK = 1 << 15  # bytes hashed at a time, so that they stay in the processor's cache
-SHARD = 32 << 20  # bytes of pieces that a shard holds, on average
+SHARD = 16 << 20  # bytes of pieces that a shard holds, on average
 GROWTH = 4  # bytes of pieces for each byte of text, as neighbouring pieces overlap
 NO_ID = np.iinfo(np.int64).max  # a null id comes after all others
 
@@ -82,13 +83,32 @@ def _cover(ids, sums, starts, ends) -> pa.RecordBatch:
     )
 
 
+def _zip(data: bytes) -> bytes:
+    return pa.Codec("zstd", compression_level=9).compress(data, asbytes=True)
+
+
+def _unzip(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, codec="zstd", asbytes=True)
+
+
 def _pack(values: np.ndarray, kind: type) -> bytes:
-    return pa.compress(values.astype(kind).tobytes(), codec="zstd", asbytes=True)
+    return _zip(values.astype(kind).tobytes())
+
+
+def _pack_marks(marks: np.ndarray) -> bytes:
+    """Three bytes of each mark: enough to rule out most pieces that match nothing."""
+    return marks.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3].tobytes()
+
+
+def _unpack_marks(data: bytes) -> np.ndarray:
+    marks = np.zeros((len(data) // 3, 4), dtype=np.uint8)
+    marks[:, :3] = np.frombuffer(data, np.uint8).reshape(-1, 3)
+    return marks.view("<u4").ravel()
 
 
 def _unpack(data: bytes, count: int, kind: type) -> np.ndarray:
     size = count * np.dtype(kind).itemsize
-    return np.frombuffer(pa.decompress(data, size, codec="zstd", asbytes=True), kind)
+    return np.frombuffer(_unzip(data, size), kind)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[list, list, list]]:
@@ -119,8 +139,11 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterato
         sizes = np.array([len(t) for t in texts])
         ends = np.cumsum(sizes)
         marks = _marks(np.frombuffer(data, np.uint8), length)
-        doc = np.repeat(np.arange(len(texts)), sizes)
-        whole = np.flatnonzero(np.arange(len(data)) + length <= ends[doc])
+        doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+        inside = np.ones(len(data), dtype=bool)
+        for end in ends.tolist():
+            inside[end - length + 1 : end] = False
+        whole = np.flatnonzero(inside)
         new = np.ones(len(whole), dtype=bool)
         new[1:] = (marks[whole[1:]] != marks[whole[:-1]]) | (doc[whole[1:]] != doc[whole[:-1]])
         at = np.flatnonzero(new)
@@ -142,15 +165,15 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterato
             part = order[low:high]
             blob = b"".join([pieces[i] for i in part.tolist()])
             rows.append((
-                int(shard[part[0]]), len(blob), pa.compress(blob, codec="zstd", asbytes=True),
-                _pack(id[part], np.int64), _pack(sum_[part], np.int32), _pack(start[part], np.int32),
-                _pack(counts[part], np.int32), (mark[part] & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes(),
+                int(shard[part[0]]), len(blob), _zip(blob),
+                _pack(np.diff(id[part], prepend=0), np.int64), _pack(sum_[part], np.int32), _pack(start[part], np.int32),
+                _pack(counts[part], np.int32), _pack_marks(mark[part]),
             ))
         if known.num_rows:
             k = [c.to_numpy() for c in known.columns]
             rows.append((
-                int(k[0][0] % shards), -1, b"", _pack(k[0], np.int64), _pack(k[1], np.int32),
-                _pack(k[2], np.int32), _pack(k[3], np.int32), bytes(4 * len(k[0])),
+                int(k[0][0] % shards), -1, b"", _pack(np.diff(k[0], prepend=0), np.int64), _pack(k[1], np.int32),
+                _pack(k[2], np.int32), _pack(k[3], np.int32), bytes(3 * len(k[0])),
             ))
         names = ["shard", "size", "data", "ids", "sums", "starts", "counts", "marks"]
         types = [pa.int32(), pa.int32()] + [pa.binary()] * 6
@@ -163,9 +186,9 @@ def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
     for batch in batches:
         for row in batch.to_pylist():
             if row["size"] < 0:
-                n = len(row["marks"]) // 4
+                n = len(row["marks"]) // 3
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_unpack(row["ids"], n, np.int64)),
+                    [pa.array(np.cumsum(_unpack(row["ids"], n, np.int64))),
                      *(pa.array(_unpack(row[c], n, np.int32)) for c in ("sums", "starts", "counts"))],
                     ["id", "sum", "start", "end"],
                 )
@@ -187,18 +210,18 @@ def _shared(marks: np.ndarray) -> np.ndarray:
 
 def _repeats(rows: list[dict], length: int) -> Iterator[pa.RecordBatch]:
     """The stretches of one shard's pieces that a smaller id holds too."""
-    marks = np.concatenate([np.frombuffer(r["marks"], np.uint32) for r in rows])
+    marks = np.concatenate([_unpack_marks(r["marks"]) for r in rows])
     shared = _shared(marks)
     pieces: list[bytes] = []
     kept, seen = [], 0
     for r in rows:
-        n = len(r["marks"]) // 4
-        id, sum_ = _unpack(r["ids"], n, np.int64), _unpack(r["sums"], n, np.int32)
+        n = len(r["marks"]) // 3
+        id, sum_ = np.cumsum(_unpack(r["ids"], n, np.int64)), _unpack(r["sums"], n, np.int32)
         start, count = (_unpack(r[c], n, np.int32).astype(np.int64) for c in ("starts", "counts"))
         use = np.flatnonzero(shared[seen : seen + n])
         seen += n
         if len(use):
-            data = pa.decompress(r["data"], r["size"], codec="zstd", asbytes=True)
+            data = _unzip(r["data"], r["size"])
             stop = np.cumsum(count + length - 1)
             begin = stop - count - length + 1
             pieces += [data[a:b] for a, b in zip(begin[use].tolist(), stop[use].tolist())]
@@ -239,7 +262,8 @@ def _sorted_repeats(pieces: list[bytes], owners: np.ndarray, length: int) -> tup
     offsets = np.cumsum(sizes) - sizes
     owner = np.repeat(owners, sizes)
     # A string that runs over the end of its piece belongs to nobody.
-    owner[np.arange(len(data)) + length > np.repeat(offsets + sizes, sizes)] = NO_ID
+    for end in (offsets + sizes).tolist():
+        owner[end - length + 1 : end] = NO_ID
     covered = np.zeros(len(data), dtype=bool)
     held: list[np.ndarray] = []  # the last run of equal strings, which may go on in the next part
 
@@ -263,66 +287,85 @@ def _sorted_repeats(pieces: list[bytes], owners: np.ndarray, length: int) -> tup
     return covered, offsets
 
 
-def find_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
-    """Add `repeated` to each document: [start, end) byte stretches that an earlier one holds.
-
-    Earlier means a smaller id; a null id comes last. Strings are judged on the texts as given,
-    overlaps count, and matches never cross documents. Null and short texts have no repeats;
-    rows of one id don't repeat each other. `length` is at least 20. A column named repeated is
-    replaced.
-    """
-    kept = [c for c in docs.columns if c != "repeated"]
-    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    keyed = docs.select(
-        F.struct(*kept).alias("doc"),
+def _keyed(docs: DataFrame, id: str, text: str, columns: list[str]) -> DataFrame:
+    """(doc, id, sum, text): sum tells apart the texts of a repeated id, and is 0 for others."""
+    rows = docs.select(
+        F.struct(*columns).alias("doc"),
         F.coalesce(F.col(id).cast("long"), F.lit(int(NO_ID))).alias("id"),
-        F.hash(data).alias("sum"),
-        data.alias("text"),
+        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
     )
-    size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+    repeated = rows.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1")
+    rows = rows.join(broadcast_if_small(materialize(repeated)), "id", "left")
+    sum_ = F.when(F.col("rows").isNull(), 0).otherwise(F.hash("text"))
+    return rows.select("doc", "id", sum_.alias("sum"), "text")
+
+
+def _stretches(keyed: DataFrame, length: int) -> DataFrame:
+    """(id, sum, repeated): the stretches of each document that an earlier one holds."""
+    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-size * GROWTH // SHARD))
     pieces = keyed.select("id", "sum", "text").mapInArrow(
         partial(_cut, length=length, shards=shards), SHARD_SCHEMA
     )
-    sorted_pieces = pieces.repartition(shards, "shard").sortWithinPartitions("shard")
-    cover = sorted_pieces.mapInArrow(partial(_match, length=length), COVER_SCHEMA)
-    stretches = cover.groupBy("id", "sum").agg(
+    by_shard = pieces.repartition(shards, "shard").sortWithinPartitions("shard")
+    cover = by_shard.mapInArrow(partial(_match, length=length), COVER_SCHEMA)
+    return cover.groupBy("id", "sum").agg(
         F.array_sort(F.collect_list(F.array("start", "end"))).alias("repeated")
     )
-    none = F.array().cast("array<array<int>>")
-    joined = keyed.drop("text").join(stretches, ["id", "sum"], "left")
-    return joined.select("doc.*", F.coalesce("repeated", none).alias("repeated"))
-
-
-def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
-    """Add `kept_bytes`, the text without its repeated bytes, and `removed`, the merged stretches."""
-    marked = find_repeats(docs.drop("kept_bytes", "removed"), id, text, length)
-    rows = marked.select(
-        F.struct(*(c for c in marked.columns if c != "repeated")).alias("doc"),
-        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("kept_bytes"),
-        F.col("repeated").alias("removed"),
-    )
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, removed = [], []
-            for data, stretches in zip(batch.column("kept_bytes"), batch.column("removed")):
-                data, merged = data.as_py(), []
-                for start, end in stretches.as_py():
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(end, merged[-1][1])
-                    else:
-                        merged.append([start, end])
-                edges = [0, *(e for m in merged for e in m), len(data)]
-                texts.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                removed.append(merged)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(texts, pa.binary()), pa.array(removed, batch.column("removed").type)],
-                ["doc", "kept_bytes", "removed"],
-            )
-
-    schema = StructType(
-        [rows.schema["doc"], rows.schema["kept_bytes"],
-         StructField("removed", ArrayType(ArrayType(IntegerType())))]
+
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge each document's stretches and cut them out of its text."""
+    for batch in batches:
+        texts, removed = [], []
+        for data, size, stretches in zip(*(batch.column(c) for c in ("text", "size", "repeated"))):
+            data, merged = _unzip(data.as_py(), size.as_py()), []
+            for start, end in stretches.as_py() or ():
+                if merged and start <= merged[-1][1]:
+                    merged[-1][1] = max(end, merged[-1][1])
+                else:
+                    merged.append([start, end])
+            edges = [0, *(e for m in merged for e in m), len(data)]
+            texts.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            removed.append(merged)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc"), pa.array(texts, pa.binary()), pa.array(removed, batch.column("repeated").type)],
+            ["doc", "kept_bytes", "removed"],
+        )
+
+
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts for the shuffle."""
+    for batch in batches:
+        texts = batch.column("text")
+        sizes = pa.array([len(t.as_py()) for t in texts], pa.int32())
+        small = pa.array([_zip(t.as_py()) for t in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], small, sizes], [*batch.schema.names, "size"])
+
+
+def remove_repeats(
+    docs: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    length: int = 50,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Add kept_bytes, the text without its repeated bytes, and removed, their stretches.
+
+    A byte is repeated if it lies in a string of `length` bytes (20 at least) that also starts
+    in an earlier document, one with a smaller id; a null id comes last. Strings are judged on
+    the texts as given, overlaps count, and matches never cross documents. removed lists
+    merged [start, end) byte offsets. Null and short texts lose nothing; rows of one id don't
+    repeat each other. The added columns replace columns of those names. `columns` names those
+    to return besides (all by default).
+    """
+    kept = [c for c in columns or docs.columns if c not in ("kept_bytes", "removed")]
+    keyed = _keyed(docs, id, text, kept)
+    schema = StructType([*keyed.schema.fields, StructField("size", IntegerType())])
+    joined = keyed.mapInArrow(_shrink, schema).join(_stretches(keyed, length), ["id", "sum"], "left")
+    stretches = ArrayType(ArrayType(IntegerType()))
+    added = [StructField("kept_bytes", BinaryType()), StructField("removed", stretches)]
+    rows = joined.select("doc", "text", "size", "repeated")
+    return rows.mapInArrow(_remove, StructType([keyed.schema["doc"], *added])).select(
+        "doc.*", "kept_bytes", "removed"
     )
-    return rows.mapInArrow(cut, schema).select("doc.*", "kept_bytes", "removed")
