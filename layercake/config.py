@@ -109,6 +109,7 @@ class RunParams:
     schema_prefix: str = "medallion"
     table_name: str = "dataset"
     checkpoint_root: str | None = None
+    infer_types: bool = True  # of CSV columns in batch loads; else they stay text
 
     @classmethod
     def from_row(cls, row) -> RunParams:

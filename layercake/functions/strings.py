@@ -9,10 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that cleaning leaves in place at the ends of a value: tab, newline,
-# carriage return and the no-break space U+00A0.
-OTHER_WHITESPACE = "\t\n\r "
-
 
 def trim_spaces(col: Column) -> Column:
     """Remove U+0020 spaces from both ends only."""
@@ -53,7 +49,7 @@ def extension(path: Column) -> Column:
 
 def strip_trailing_cr(col: Column) -> Column:
     """Drop one trailing carriage return, as left by files written with CRLF line ends."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def strip_bom(col: Column) -> Column:

@@ -691,7 +691,9 @@ def sink_merge_schema(spark: SparkSession, folder: str) -> DataFrame:
 def batch_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Two full_refresh runs of returns: Bronze holds only the second run's rows."""
     ws = Workspace.open(spark, folder)
-    params = ws.params("returns").with_(engine=ENGINE_BATCH, write_mode=MODE_FULL_REFRESH)
+    params = ws.params("returns").with_(
+        engine=ENGINE_BATCH, write_mode=MODE_FULL_REFRESH, infer_types=False
+    )
     _load(ws, params, 1, before=FIRST_LOAD_CUTOFF)
     run_id = _load(ws, params, 2)
     rebuild_silver_gold(ws.store, params, run_id)

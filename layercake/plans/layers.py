@@ -10,12 +10,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from layercake.config import LINEAGE_COLUMNS
 from layercake.functions.columns import GOLD_SUMMARY_TYPES, col, summary_columns
@@ -48,8 +47,13 @@ def build_silver(
     return dedup_full_row(cleaned, order_by=order_by)
 
 
-def _avg(c: Column, dt: T.DataType) -> Column:
-    return F.avg(c) if isinstance(dt, T.DecimalType) else F.avg(c).cast("double")
+# Statistics of the Gold summary by the suffix of their column names.
+STATISTICS: dict[str, Callable[[Column], Column]] = {
+    "count": F.count,
+    "avg": F.avg,
+    "min": F.min,
+    "max": F.max,
+}
 
 
 def numeric_summary(
@@ -57,28 +61,22 @@ def numeric_summary(
     run_id: str,
     columns: Sequence[str] | None = None,
     types=GOLD_SUMMARY_TYPES,
+    statistics: Sequence[str] = tuple(STATISTICS),
 ) -> DataFrame:
-    """One row: `<c>__count`, `__avg`, `__min`, `__max` per summarised column, then `_run_id`.
+    """One row: `<column>__<statistic>` for each summarised column, then `_run_id`.
 
     By default the int, bigint, float and double business columns are summarised, in
     schema order; pass `columns` to choose (any numeric type; a decimal mean stays
     decimal). Without any such column the result is :func:`row_count`. All statistics come
     from one aggregation, whose partial form runs before the single-partition exchange.
     """
-    names = list(columns) if columns is not None else summary_columns(silver, types)
-    if not names:
+    chosen = summary_columns(silver, types) if columns is None else columns
+    wanted = {f"{c}__{s}": STATISTICS[s](col(c)) for c in chosen for s in statistics}
+    if not wanted:
         return row_count(silver, run_id)
-    aggs = []
-    for name in names:
-        dt = silver.schema[name].dataType
-        c = col(name)
-        aggs += [
-            F.count(c).alias(f"{name}__count"),
-            _avg(c, dt).alias(f"{name}__avg"),
-            F.min(c).alias(f"{name}__min"),
-            F.max(c).alias(f"{name}__max"),
-        ]
-    return silver.agg(*aggs).withColumn("_run_id", F.lit(run_id))
+    return silver.agg(*(value.alias(name) for name, value in wanted.items())).select(
+        "*", F.lit(run_id).alias("_run_id")
+    )
 
 
 def row_count(silver: DataFrame, run_id: str) -> DataFrame:

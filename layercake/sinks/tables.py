@@ -19,6 +19,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -157,13 +158,16 @@ class TableStore:
     def register(self, name: str) -> bool:
         """Register an existing Bronze folder in this session's catalog (after a restart).
 
-        Returns False when there is nothing stored yet.
+        Returns False when there is nothing stored yet. Any other failure to read the stored
+        schema is raised: taking it for an empty folder would hide the rows already loaded.
         """
         if self.exists(name):
             return True
         try:
             schema = self.saved_schema(name)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
         self.ensure_namespace(name)
         self._create_bronze(name, schema)
@@ -202,10 +206,11 @@ class TableStore:
         """Write one load into its own `_ingest_batch` partition, or replace all rows.
 
         Writing the same batch again replaces that partition only, so a replayed stream
-        micro-batch leaves no duplicates.
+        micro-batch leaves no duplicates. A table that is stored but not in this session's
+        catalog is registered first, so earlier loads stay.
         """
         self.ensure_namespace(name)
-        created = not self.exists(name)
+        created = not self.register(name)
         if created:
             self._create_bronze(name, df.schema)
         before = self.read(name).schema

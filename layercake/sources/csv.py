@@ -19,6 +19,9 @@ from layercake.functions.strings import strip_bom, strip_trailing_cr
 
 FIELD_PREFIX = "_c"
 
+# Fields beyond the widest header that the parser itself leaves out.
+SPARE_FIELDS = 16
+
 
 def header_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     """Line 1 of each file without one trailing '\\r' (U+FEFF and case kept)."""
@@ -66,12 +69,21 @@ def parse_records(
 ) -> DataFrame:
     """Split records into fields and map each to its file's header name.
 
-    Values stay text exactly as written (spaces kept); an empty unquoted field is null; a
+    Values stay text exactly as written (spaces kept); an empty unquoted field is null, a
+    quoted one ("") an empty string; a
     field the header does not name is dropped, and a name without a field is null.
     """
     schema = ", ".join(f"{FIELD_PREFIX}{i} string" for i in range(width))
-    opts = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": str(max(width, 1) + 16)}
-    fields = F.from_csv(F.col("record"), schema, opts)
+    # Only an unquoted empty field is null; U+FFFF, which text never holds, stands for it.
+    opts = {"escape": '"', "mode": "PERMISSIVE", "nullValue": "\uffff", "emptyValue": ""}
+    # The parser's table of fields is small; of a record with far more, the first ones are cut out.
+    opts["maxColumns"] = str(width + SPARE_FIELDS + 1)
+    commas = F.length("record") - F.length(F.replace("record", F.lit(","), F.lit("")))
+    first = rf'^(?:(?:"(?:[^"]|"")*+"|[^,]*+)(?:,|\z)){{0,{width}}}+'
+    record = F.when(
+        commas > width + SPARE_FIELDS - 1, F.regexp_extract("record", first, 0)
+    ).otherwise(F.col("record"))
+    fields = F.from_csv(record, schema, opts)
     names = headers.select("file_id", header_names(F.col("header")).alias("_names"))
     joined = records.select("file_id", "record_no", fields.alias("_f"), *keep).join(
         names, "file_id"
@@ -130,12 +142,12 @@ INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp", "st
 
 
 def _fits(value, type_name: str):
-    if type_name == "int":
-        return F.regexp_like(value, F.lit(r"^[+-]?[0-9]+$")) & value.try_cast("int").isNotNull()
-    if type_name == "bigint":
-        return F.regexp_like(value, F.lit(r"^[+-]?[0-9]+$")) & value.try_cast("bigint").isNotNull()
+    """Whether a text can take a type without losing anything, such as a leading zero."""
+    if type_name in ("int", "bigint"):
+        return F.coalesce(value.try_cast(type_name).cast("string") == value, F.lit(False))
     if type_name == "double":
-        return value.try_cast("double").isNotNull()
+        plain = F.regexp_like(value, F.lit(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"))
+        return plain & (F.length(F.regexp_replace(value, "[^0-9]", "")) <= 15)
     if type_name == "boolean":
         return F.lower(value).isin("true", "false")
     if type_name == "date":
@@ -151,27 +163,19 @@ def infer_types(records: DataFrame, columns: list[str]) -> dict[str, str]:
 
     Integers that fit give int, larger ones bigint, other numbers double, true/false
     boolean, ISO dates date, other timestamps timestamp; anything else, or a column with no
-    value, is string. A padded number does not fit int, bigint or double.
+    value, is string. So is a column with a number that a cast would change: padded with
+    spaces or zeros, signed with +, or of more digits than a double keeps.
     """
     if not columns:
         return {}
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c)
-        for t in INFERRED_TYPES[:-1]:
-            aggs.append(F.bool_and(F.when(v.isNotNull(), _fits(v, t))).alias(f"{i}_{t}"))
-        aggs.append(F.count(v).alias(f"{i}_n"))
-    row = records.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(columns):
-        chosen = "string"
-        if row[f"{i}_n"]:
-            for t in INFERRED_TYPES[:-1]:
-                if row[f"{i}_{t}"]:
-                    chosen = t
-                    break
-        out[c] = chosen
-    return out
+    cells = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in columns))
+    fits = [F.bool_and(_fits(F.col("value"), t)).alias(t) for t in INFERRED_TYPES[:-1]]
+    found = (
+        records.select(F.explode(cells).alias("cell")).select("cell.*")
+        .where("value is not null").groupBy("name").agg(*fits).collect()
+    )
+    types = {r["name"]: next((t for t in INFERRED_TYPES[:-1] if r[t]), "string") for r in found}
+    return {c: types.get(c, "string") for c in columns}
 
 
 def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:

@@ -27,9 +27,10 @@ _BAD = "__malformed_line"
 
 def parsed_object(line: Column) -> Column:
     """The line as a variant when it is exactly one JSON object, else null."""
-    v = F.try_parse_json(line)
-    looks_like_object = F.ltrim(line).startswith("{") & F.rtrim(line).endswith("}")
-    return F.when(looks_like_object & v.isNotNull(), v)
+    # As an array, the line must have one element; two objects side by side don't parse.
+    values = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).cast("array<variant>")
+    single = F.regexp_like(line, F.lit(r"^\s*\{")) & (F.size(values) == 1)
+    return F.when(single, values[0])
 
 
 def is_corrupt(line: Column) -> Column:
@@ -40,11 +41,13 @@ def is_corrupt(line: Column) -> Column:
 # Variant type names and the SQL type a JSON reader infers for them. Fractional numbers
 # are decimals in a variant but doubles for a JSON reader; mixed kinds (VARIANT) and
 # values never seen other than null (VOID) read as string.
+# A type stands at the start, after a key's colon or within ARRAY<; keys stay as they are.
+_PLACE = r"(?:^|(?<=: )|(?<=ARRAY<))"
 _VARIANT_TO_SQL = [
-    (re.compile(r"DECIMAL\(\d+,\s*\d+\)"), "DOUBLE"),
-    (re.compile(r"\bOBJECT<"), "STRUCT<"),
-    (re.compile(r"\bFLOAT\b"), "DOUBLE"),
-    (re.compile(r"\b(VOID|VARIANT|DATE|TIMESTAMP_NTZ|TIMESTAMP|BINARY)\b"), "STRING"),
+    (re.compile(_PLACE + r"DECIMAL\(\d+,\s*\d+\)"), "DOUBLE"),
+    (re.compile(_PLACE + r"FLOAT\b"), "DOUBLE"),
+    (re.compile(_PLACE + r"(VOID|VARIANT|DATE|TIMESTAMP_NTZ|TIMESTAMP|BINARY)\b"), "STRING"),
+    (re.compile(_PLACE + r"OBJECT<"), "STRUCT<"),
 ]
 
 
@@ -116,22 +119,25 @@ def parse_lines(lines: DataFrame, schema: list[tuple[str, str]], keep: list[str]
 
     Blank lines give no row. A valid object gives its top-level values (missing keys null);
     any other line gives nulls, and its exact text in `_corrupt_record` when the schema has
-    that column. A number read into a string column keeps its JSON text.
+    that column. A number read into a string column keeps its JSON text. A value that doesn't
+    fit its column's type is null, the other values stay, and the text is kept as well.
     """
     names = [n for n, _ in schema if n != CORRUPT]
     fields = [(n, t) for n, t in schema if n != CORRUPT]
     keep_corrupt = any(n == CORRUPT for n, _ in schema)
     nonblank = lines.where(~is_blank_line(F.col("line")))
     keep_cols = [F.col(k) for k in keep]
-    # from_json marks malformed text in its own corrupt field; a line must also have the
-    # shape of one object, so arrays, scalars and trailing text count as corrupt too
+    # from_json marks text with a malformed value in its own corrupt field; whether the line
+    # is one object at all is judged apart from that
     ddl = schema_ddl([*fields, (_BAD, "string")])
     parsed = F.from_json(
         F.col("line"), ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
     )
-    shaped = F.ltrim(F.col("line")).startswith("{") & F.rtrim(F.col("line")).endswith("}")
-    staged = nonblank.select(F.col("line"), parsed.alias("__parsed"), *keep_cols)
-    ok = F.col(f"__parsed.{_BAD}").isNull() & F.col("__parsed").isNotNull() & shaped
-    values = [F.when(ok, F.col("__parsed").getField(n)).alias(n) for n in names]
-    corrupt = [F.when(~ok, F.col("line")).alias(CORRUPT)] if keep_corrupt else []
+    shaped = parsed_object(F.col("line")).isNotNull()
+    staged = nonblank.select(
+        F.col("line"), parsed.alias("__parsed"), shaped.alias("__object"), *keep_cols
+    )
+    whole = F.col("__object") & F.col(f"__parsed.{_BAD}").isNull()
+    values = [F.when(F.col("__object"), F.col("__parsed").getField(n)).alias(n) for n in names]
+    corrupt = [F.when(~whole, F.col("line")).alias(CORRUPT)] if keep_corrupt else []
     return staged.select(*values, *corrupt, *keep_cols)

@@ -42,11 +42,6 @@ from layercake.sources.landing import (
 from layercake.sources.readers import files_for_format, read_format
 
 
-# Largest number of files in one micro-batch whose listing rows are broadcast to the join
-# with file content (a few hundred bytes per file).
-MAX_BROADCAST_FILES = 200_000
-
-
 def ledger_name(params: RunParams) -> str:
     """Table that records which files the dataset's stream has loaded, per micro-batch."""
     t = params.tables
@@ -65,12 +60,21 @@ class StreamRun:
 
 
 def _json_schema_for(store: TableStore, bronze: str, lines: DataFrame) -> list[tuple[str, str]]:
-    """Known Bronze columns keep their stored types; keys seen for the first time are inferred."""
+    """Known Bronze columns keep their stored types; keys seen for the first time are inferred.
+
+    If a known key now has values of another type, lines that don't fit keep their text in
+    `_corrupt_record`, so no value is lost.
+    """
     inferred = jsonl.infer_schema(lines)
     if not store.exists(bronze):
         return inferred
     stored = {f.name: f.dataType.simpleString() for f in store.read(bronze).schema.fields}
-    return [(n, stored.get(n, t)) for n, t in inferred]
+    now = jsonl.simple_type_names(store.spark, inferred)
+    drifted = any(stored.get(n, now[n]) not in (now[n], "string") for n, _ in inferred)
+    schema = [(n, stored.get(n, t)) for n, t in inferred]
+    if drifted and all(n != jsonl.CORRUPT for n, _ in schema):
+        schema.append((jsonl.CORRUPT, "string"))
+    return schema
 
 
 def _load_batch(
@@ -99,10 +103,8 @@ def _load_batch(
     if store.exists(ledger):
         seen = store.read(ledger, with_batch=True).where(F.col(BATCH_COLUMN) != batch)
         new_files = candidates.join(seen.select("path").distinct(), "path", "left_anti")
-    # adaptive execution is off inside micro-batches, so the file side of the content join is
-    # broadcast here when its measured size allows it; a larger batch keeps the shuffle join
-    if candidates.count() <= MAX_BROADCAST_FILES:
-        new_files = F.broadcast(new_files)
+    # once cached, the files have a measured size, by which Spark picks the join with their content
+    candidates.count()
     try:
         fmt = reader_format(resolved_format)
         if not isinstance(zone, LandingZone):

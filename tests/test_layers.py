@@ -21,34 +21,40 @@ from layercake.operators import (
 from layercake.plans.layers import build_silver, numeric_summary
 
 
-def six_rows(spark):
-    # the six-row account sample: padding, an exact duplicate, a blank name, a null key
-    return spark.createDataFrame(
-        [
-            (1, " Alice ", " EU", 100.5),
-            (2, "Bob", "US", 200.0),
-            (2, "Bob", "US", 200.0),
-            (3, "  ", "EU", None),
-            (None, "Ghost", "APAC", 50.0),
-            (4, "Dana", "US", 300.25),
-        ],
-        "id int, name string, region string, amount double",
-    ).withColumn("_ingest_ts", F.lit("2026-03-01 00:00:00").cast("timestamp"))
-
-
-def test_six_row_sample_matches_expected_silver_and_gold(spark):
-    silver = build_silver(six_rows(spark), ["id"])
-    rows = {r["id"]: r for r in silver.collect()}
-    assert len(rows) == 5
-    assert silver.where(~F.col(PK_FLAG)).count() == 1
-    assert silver.where(F.col("name") == "Alice").count() == 1
-    assert rows[3]["name"] is None and rows[1]["region"] == "EU"
-    gold = numeric_summary(silver, "r1").first()
-    assert gold["amount__count"] == 4
-    assert gold["amount__avg"] == pytest.approx(162.6875)
-    assert (gold["amount__min"], gold["amount__max"]) == (50.0, 300.25)
-    assert (gold["id__count"], gold["id__avg"], gold["id__min"], gold["id__max"]) == (4, 2.5, 1, 4)
-    assert gold["_run_id"] == "r1"
+def stock(spark):
+    # made up for the test: padded text, a row sent twice, blank text, nulls, a missing key
+    rows = [
+        (11, "bolt  ", "shelf 4", 8.0),
+        (12, "nut", "  shelf 4", 2.5),
+        (None, "washer", "floor", 1.0),
+        (13, "", "floor", None),
+        (12, "nut", "  shelf 4", 2.5),
+        (14, "    ", None, 9.5),
+        (15, " screw", "shelf 1", 0.0),
+    ]
+    stock = spark.createDataFrame(rows, "item long, label string, place string, weight double")
+    return stock.withColumn("_ingest_ts", F.lit("2026-02-02 10:00:00").cast("timestamp"))
+
+
+def test_stock_is_cleaned_deduplicated_flagged_and_summed_up(spark):
+    silver = build_silver(stock(spark), ["item"])
+    got = {r["item"]: (r["label"], r["place"], r[PK_FLAG]) for r in silver.collect()}
+    assert got == {
+        None: ("washer", "floor", False),
+        11: ("bolt", "shelf 4", True),
+        12: ("nut", "shelf 4", True),
+        13: (None, "floor", True),
+        14: (None, None, True),
+        15: ("screw", "shelf 1", True),
+    }
+    gold = numeric_summary(silver, "run").first().asDict()
+    assert gold == {
+        "item__count": 5, "item__avg": 13.0, "item__min": 11, "item__max": 15,
+        "weight__count": 5, "weight__avg": 4.2, "weight__min": 0.0, "weight__max": 9.5,
+        "_run_id": "run",
+    }
+    few = numeric_summary(silver, "run", columns=["weight"], statistics=["max"])
+    assert few.columns == ["weight__max", "_run_id"]
 
 
 def test_null_keys_collapse_or_are_kept(spark):
@@ -124,15 +130,15 @@ def test_nan_makes_mean_nan_and_is_the_maximum(spark):
 
 
 def test_checks_counts_and_incomplete_rows(spark):
-    silver = build_silver(six_rows(spark), ["id"])
+    silver = build_silver(stock(spark), ["item"])
     checks = {r.check: r for r in check_counts(silver, {
-        "rows": (F.lit(True), 5),
+        "rows": (F.lit(True), 6),
         "flagged": (~F.col(PK_FLAG), 1),
         "null_pred": (F.lit(None).cast("boolean"), 0),
     }).collect()}
     assert all(r.passed for r in checks.values())
-    assert layer_counts(silver).first().asDict() == {"silver_rows": 5, "dq_flagged": 1}
-    assert [r.name for r in incomplete_rows(silver, ["name"]).collect()] == ["Ghost"]
+    assert layer_counts(silver).first().asDict() == {"silver_rows": 6, "dq_flagged": 1}
+    assert [r.label for r in incomplete_rows(silver, ["label"]).collect()] == ["washer"]
 
 
 def test_drop_null_columns_after_cleaning(spark):
@@ -141,15 +147,15 @@ def test_drop_null_columns_after_cleaning(spark):
 
 
 def test_silver_is_idempotent_and_keys_unique(spark):
-    df = six_rows(spark)
-    once = build_silver(df, ["id"])
-    twice = build_silver(once.drop(PK_FLAG), ["id"])
+    df = stock(spark)
+    once = build_silver(df, ["item"])
+    twice = build_silver(once.drop(PK_FLAG), ["item"])
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
-    assert once.groupBy("id").count().where("count > 1").count() == 0
+    assert once.groupBy("item").count().where("count > 1").count() == 0
 
 
 def test_silver_does_not_depend_on_partitioning(spark):
-    df = six_rows(spark).drop("_ingest_ts")
-    a = build_silver(df.repartition(1), ["id"]).collect()
-    b = build_silver(df.repartition(7, "name"), ["id"]).collect()
+    df = stock(spark).drop("_ingest_ts")
+    a = build_silver(df.repartition(1), ["item"]).collect()
+    b = build_silver(df.repartition(7, "label"), ["item"]).collect()
     assert sorted(map(str, a)) == sorted(map(str, b))
