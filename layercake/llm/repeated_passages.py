@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 from layercake.llm.common import broadcast_if_small, materialize
 from layercake.llm.induced_sort import sorted_suffixes
 
-MARK = 12  # bytes of the short strings whose least hash decides a cut
+MARK = 16  # bytes of the short strings whose least hash decides a cut
 CHUNK = 4 << 20  # bytes of text cut at a time; a longer text is cut whole
 BLOCK = 1 << 15  # bytes hashed at a time, so that they stay in the processor's cache
 SHARD = 16 << 20  # bytes of pieces that a shard holds, on average
@@ -42,7 +42,7 @@ def _marks(text: np.ndarray, length: int) -> np.ndarray:
 def _block_marks(text: np.ndarray, length: int) -> np.ndarray:
     h, size = text.astype(np.uint64) + np.uint64(1), 1
     factor = np.uint64(0x9E3779B97F4A7C15)
-    for step in (1, 2, 4, 4):
+    for step in (1, 2, 4, 8):
         h = h[:-step] * factor + h[step:]
         h ^= h >> np.uint64(29)
         size += step
@@ -84,7 +84,7 @@ def _cover(ids, sums, starts, ends) -> pa.RecordBatch:
 
 
 def _zip(data: bytes) -> bytes:
-    return pa.Codec("zstd", compression_level=9).compress(data, asbytes=True)
+    return pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
 
 
 def _unzip(data: bytes, size: int) -> bytes:
