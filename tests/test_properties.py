@@ -123,6 +123,7 @@ def test_csv_records_match_python_csv(spark, records, crlf, blank_lines):
     for rec in pycsv.reader(StringIO(body)):
         if not rec:
             continue
-        padded = [(rec[i] if i < len(rec) and rec[i] != "" else None) for i in range(4)]
+        # every empty text was quoted, so only missing fields are null
+        padded = [(rec[i] if i < len(rec) else None) for i in range(4)]
         want.append(tuple(padded))
     assert Counter(got) == Counter(want)
