@@ -70,7 +70,3 @@ def comparable(name: str, dt: T.DataType) -> Column:
     if isinstance(dt, T.VariantType) or _contains_map_or_variant(dt):
         return F.to_json(c)
     return c
-
-
-def field_type(df: DataFrame, name: str) -> T.DataType:
-    return df.schema[name].dataType

@@ -13,6 +13,8 @@ Spark's grouping. Maps and variants are grouped by a comparable form (see
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,12 +109,29 @@ def dedup_by_key(
     carried = [c for c in df.columns if c not in keys]
     if not keep_null_keys:
         return _group_and_pick(df, keys, carried, order_by)
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & col(k).isNotNull()
-    with_key = _group_and_pick(df.where(complete), keys, carried, order_by)
-    without_key = dedup_full_row(df.where(~complete), order_by=order_by)
-    return with_key.unionByName(without_key)
+    # One grouping serves both kinds of row: the other business columns take part in it only
+    # where the key is incomplete, and are null elsewhere.
+    incomplete = reduce(or_, (col(k).isNull() for k in keys))
+    others = [c for c in _tuple_columns(df) if c not in keys]
+    groups = [comparable(k, df.schema[k].dataType) for k in keys]
+    groups += [F.when(incomplete, comparable(c, df.schema[c].dataType)) for c in others]
+    ordering = order_by if order_by is not None else survivor_ordering(df, df.columns)
+    row = F.struct(*[col(c) for c in df.columns])
+    picked = df.groupBy(*[g.alias(f"__g{i}") for i, g in enumerate(groups)]).agg(
+        F.min_by(row, ordering).alias(_SURVIVOR)
+    )
+    return picked.select(f"{_SURVIVOR}.*")
+
+
+def _tuple_columns(df: DataFrame) -> list[str]:
+    """The business columns, which must exist for rows to be told apart without a key."""
+    business = business_columns(df)
+    if not business:
+        raise ValueError(
+            "no business column: every column starts with '_', so keyless dedup would "
+            "collapse all rows into one"
+        )
+    return business
 
 
 def dedup_full_row(df: DataFrame, order_by: Column | None = None) -> DataFrame:
@@ -121,11 +140,6 @@ def dedup_full_row(df: DataFrame, order_by: Column | None = None) -> DataFrame:
     Raises when the input has no business column, since every row would then collapse
     into one.
     """
-    business = business_columns(df)
-    if not business:
-        raise ValueError(
-            "no business column: every column starts with '_', so keyless dedup would "
-            "collapse all rows into one"
-        )
+    business = _tuple_columns(df)
     carried = [c for c in df.columns if not is_business(c)]
     return _group_and_pick(df, business, carried, order_by)

@@ -243,8 +243,8 @@ def retried_uploads(rows: DataFrame, files: DataFrame, columns: Sequence[str]) -
 
     Each file gets a fingerprint (row count and two independent sums of row hashes over
     line_no and all columns); files sharing one form a candidate group whose original is the
-    earliest listed (then least file_id). Each candidate is then checked row by row against
-    its original only, so no all-pairs comparison is made.
+    earliest listed (then least file_id). Only the rows of such groups are read again. Each is
+    compared with the original's row of the same line_no, which sorts first among them.
     """
     cols = [col(c) for c in columns]
     per_file = rows.groupBy("file_id").agg(
@@ -257,23 +257,22 @@ def retried_uploads(rows: DataFrame, files: DataFrame, columns: Sequence[str]) -
         F.min(F.struct("listed_ts", "file_id", "path")).alias("orig"),
         F.count(F.lit(1)).alias("members"),
     ).where("members > 1")
-    pairs = fp.join(originals, ["n", "h1", "h2"]).where(F.col("file_id") != F.col("orig.file_id"))
-    pairs = pairs.select(
+    members = fp.join(originals, ["n", "h1", "h2"]).select(
         "file_id", "path", "dataset", "n",
         F.col("orig.file_id").alias("orig_id"), F.col("orig.path").alias("copy_of"),
     )
-    copy_rows = rows.select(F.col("file_id"), "line_no", *[col(c).alias(f"c_{c}") for c in columns])
-    orig_rows = rows.select(
-        F.col("file_id").alias("orig_id"), "line_no", *[col(c).alias(f"o_{c}") for c in columns]
-    ).distinct()
-    same = F.lit(True)
-    for c in columns:
-        same = same & F.col(f"c_{c}").eqNullSafe(F.col(f"o_{c}"))
+    is_copy = F.col("file_id") != F.col("orig_id")
+    line = Window.partitionBy("orig_id", "line_no").orderBy(is_copy)
+    same = (F.first("file_id").over(line) == F.col("orig_id")) & F.first("row").over(line).eqNullSafe(
+        F.col("row")
+    )
     checked = (
-        pairs.join(copy_rows, "file_id")
-        .join(orig_rows, ["orig_id", "line_no"], "left")
+        rows.select("file_id", "line_no", F.struct(*cols).alias("row"))
+        .join(members, "file_id")
+        .withColumn("same", same)
+        .where(is_copy)
         .groupBy("file_id", "path", "dataset", "copy_of", "n")
-        .agg(F.count_if(same).alias("matched"))
+        .agg(F.count_if("same").alias("matched"))
         .where(F.col("matched") == F.col("n"))
     )
     return checked.select("path", "dataset", "copy_of")

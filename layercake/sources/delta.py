@@ -43,16 +43,40 @@ def actions(log: DataFrame) -> DataFrame:
         kind.alias("kind"),
         F.coalesce(F.col("a.add.path"), F.col("a.remove.path")).alias("path"),
         F.col("a.protocol.minReaderVersion").alias("reader_version"),
+        F.col("a.add.partitionValues").alias("partition_values"),
+        F.col("a.metaData").alias("metadata"),
     )
 
 
 def live_files(log: DataFrame) -> DataFrame:
-    """(table_path, path) of files whose last add/remove action is an add."""
+    """(table_path, path, partition_values) of files whose last add/remove action is an add."""
     acts = actions(log).where(F.col("kind").isin("add", "remove"))
+    order = F.struct("version", "line_no")
     last = acts.groupBy("table_path", "path").agg(
-        F.max_by("kind", F.struct("version", "line_no")).alias("last_kind")
+        F.max_by("kind", order).alias("last_kind"),
+        F.max_by("partition_values", order).alias("partition_values"),
     )
-    return last.where(F.col("last_kind") == "add").select("table_path", "path")
+    return last.where(F.col("last_kind") == "add").drop("last_kind")
+
+
+def partition_columns(log: DataFrame) -> dict[str, str]:
+    """Partition columns and their types, as the tables' latest metadata declares them.
+
+    A column is text where tables disagree on its type, or declare none.
+    """
+    latest = (
+        actions(log).where(F.col("kind") == "metaData").groupBy("table_path")
+        .agg(F.max_by("metadata", F.struct("version", "line_no")).alias("m"))
+    )
+    fields = F.from_json("m.schemaString", "fields array<struct<name:string, type:string>>")["fields"]
+    named = latest.select(F.explode("m.partitionColumns").alias("name"), fields.alias("fields"))
+    declared = F.filter("fields", lambda f: f["name"] == F.col("name"))
+    rows = (
+        named.groupBy("name")
+        .agg(F.collect_set(F.coalesce(F.get(declared, F.lit(0))["type"], F.lit("string"))).alias("types"))
+        .orderBy("name").collect()
+    )
+    return {r["name"]: r["types"][0] if len(r["types"]) == 1 else "string" for r in rows}
 
 
 def protocol_check(log: DataFrame) -> DataFrame:
@@ -99,10 +123,9 @@ class UnreadableTableError(ValueError):
     """A table folder whose log cannot be replayed safely."""
 
 
-def require_readable(log: DataFrame, table_path: str) -> None:
-    """Raise :class:`UnreadableTableError` naming the table when its log is not readable."""
-    row = protocol_check(log.where(F.col("table_path") == table_path)).first()
-    if row is None:
-        raise UnreadableTableError(f"{table_path}: no commit log found")
-    if not row["readable"]:
-        raise UnreadableTableError(f"{table_path}: log not readable ({row['reason']})")
+def require_readable(log: DataFrame) -> None:
+    """Raise :class:`UnreadableTableError` naming every table whose log is not readable."""
+    bad = protocol_check(log).where("not readable").orderBy("table_path").collect()
+    if bad:
+        named = ", ".join(f"{r['table_path']} ({r['reason']})" for r in bad)
+        raise UnreadableTableError(f"commit logs that can't be read: {named}")

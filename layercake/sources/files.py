@@ -20,10 +20,13 @@ of the folder into listing rows, and each micro-batch is read with these readers
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from layercake.functions.columns import col
 from layercake.sources import csv as csv_source
+from layercake.sources.delta import live_files, partition_columns, require_readable
 from layercake.sources.landing import (
     LISTING_COLUMNS,
     is_data_path,
@@ -108,14 +111,21 @@ class StorageZone:
         ).select("table_path", "version", (F.col("pos") + 1).alias("line_no"), "line")
 
     def _log_folders(self, root: str) -> list[str]:
-        """Glob patterns of the commit-log folders at or one level below `root`."""
+        """Glob patterns of the commit-log folders at or below `root`.
+
+        A table folder lies above its data files, so the deepest file bounds the search.
+        """
+        inside = relative_to_folder(F.col("path"), f"{root}/")
+        depth = self.listing_of("", root).agg(F.max(F.size(F.split(inside, "/")))).first()[0]
         found = []
-        for pattern in (f"{root}/_delta_log", f"{root}/*/_delta_log"):
+        for level in range(depth or 1):
+            pattern = f"{root}{'/*' * level}/_delta_log"
             try:
                 self._spark.read.format("binaryFile").load(pattern).select("path").limit(1).count()
                 found.append(pattern)
-            except Exception:
-                continue
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
         return found
 
     def resolve_format(self, dataset: str, source_path: str, declared: str | None) -> str:
@@ -159,19 +169,27 @@ class StorageZone:
         )
 
     def read_delta(self, source_path: str) -> DataFrame:
-        """Rows of the live files of every readable table under `source_path`."""
-        from layercake.sources.delta import live_files, protocol_check
+        """Rows of the live files of every table under `source_path`, with partition columns.
 
+        Data files don't hold the partition columns; their values come from the commit log. A
+        table whose log can't be read is refused by name, so that no rows go missing unnoticed.
+        """
         log = self.commit_log(source_path)
-        readable = protocol_check(log).where("readable").select("table_path")
-        live = live_files(log).join(readable, "table_path")
-        paths = [
-            f"{r['table_path']}/{r['path']}"
-            for r in live.select("table_path", F.url_decode("path").alias("path")).collect()
-        ]
+        require_readable(log)
+        live = live_files(log).select(
+            F.concat("table_path", F.lit("/"), F.url_decode("path")).alias("_source_file"),
+            F.col("partition_values").alias("_partition"),
+        )
+        paths = [r[0] for r in live.select("_source_file").collect()]
         if not paths:
-            raise FileNotFoundError(f"no live file in the readable tables under {source_path}")
-        return self.read_parquet(paths)
+            raise FileNotFoundError(f"no live file in the tables under {source_path}")
+        rows = self.read_parquet(paths)
+        partitions = partition_columns(log)
+        if not partitions:
+            return rows
+        stored = [c for c in rows.columns if c not in partitions and c != "_source_file"]
+        values = [F.col("_partition")[name].cast(kind).alias(name) for name, kind in partitions.items()]
+        return rows.join(live, "_source_file").select(*map(col, stored), *values, "_source_file")
 
     def read_parquet(self, paths: list[str], source_path: str | None = None) -> DataFrame:
         reader = self._spark.read.option("mergeSchema", "true")

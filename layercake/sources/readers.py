@@ -2,8 +2,7 @@
 
 Each reader returns the rows of the given files with the file's path in `_source_file`,
 taken before any union so that lineage is exact. Files whose extension belongs to a known
-format other than the resolved one are left out (they would not parse), and can be listed
-with :func:`skipped_files`.
+format other than the resolved one are left out, as they would not parse.
 """
 
 from __future__ import annotations
@@ -37,12 +36,6 @@ def files_for_format(files: DataFrame, fmt: str) -> DataFrame:
     return files.where(~F.coalesce(_other_format(ext, fmt), F.lit(False)))
 
 
-def skipped_files(files: DataFrame, fmt: str) -> DataFrame:
-    """Data files left out because their extension belongs to another known format."""
-    ext = extension(F.col("path"))
-    return files.where(F.coalesce(_other_format(ext, fmt), F.lit(False)))
-
-
 def partition_values(relative_path) -> F.Column:
     """`key=value` folder segments of a relative path as a map of strings."""
     segments = F.split(relative_path, "/")

@@ -4,11 +4,13 @@ import json
 import os
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from layercake.config import RunParams
 from layercake.plans.job import run_job
 from layercake.sinks.tables import TableStore
+from layercake.sources.delta import UnreadableTableError
 from layercake.sources.files import StorageZone
 from layercake.streaming.ingest import stream_bronze
 
@@ -85,6 +87,31 @@ def test_parquet_partitions_json_corrupt_and_commit_log(spark, scratch):
     assert [r.id for r in store.read(params.tables.bronze).collect()] == [2]
 
 
+def test_commit_logs_restore_partitions_at_any_depth_and_refuse_by_name(spark, scratch):
+    # tables made up for the test: one lies two levels below the folder, one at its top
+    root = f"{scratch}/tables"
+
+    def table(path, reader_version):
+        rows = spark.createDataFrame([(1, 20), (2, 21)], "id bigint, day int")
+        rows.repartition(1).write.partitionBy("day").parquet(path)
+        schema = {"type": "struct", "fields": [{"name": "id", "type": "long"}, {"name": "day", "type": "integer"}]}
+        log = [{"protocol": {"minReaderVersion": reader_version, "minWriterVersion": 2}},
+               {"metaData": {"schemaString": json.dumps(schema), "partitionColumns": ["day"]}}]
+        for day in ("20", "21"):
+            name = next(f for f in os.listdir(f"{path}/day={day}") if f.endswith(".parquet"))
+            log.append({"add": {"path": f"day={day}/{name}", "partitionValues": {"day": day}}})
+        _write(f"{path}/_delta_log/{0:020d}.json", "\n".join(map(json.dumps, log)))
+
+    table(f"{root}/north/stock", 1)
+    table(f"{root}/sales", 1)
+    rows = StorageZone(spark).read_delta(root)
+    assert rows.dtypes[:2] == [("id", "bigint"), ("day", "int")]
+    assert sorted((r.id, r.day) for r in rows.collect()) == [(1, 20), (1, 20), (2, 21), (2, 21)]
+    table(f"{root}/locked", 3)
+    with pytest.raises(UnreadableTableError, match="tables/locked"):
+        StorageZone(spark).read_delta(root)
+
+
 def test_folder_stream_loads_new_files_once(spark, scratch):
     folder = f"{scratch}/st"
     _write(f"{folder}/a.json", '{"k": 1}\n{"k": 2}\n')
