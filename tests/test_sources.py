@@ -40,11 +40,14 @@ def test_csv_records_quotes_headers_and_crlf(spark):
 
 def test_csv_type_inference(spark):
     df = spark.createDataFrame(
-        [("007", "1.5", "2026-01-02", "x", "true"), ("12", "2", "03/02/2026", None, "false")],
-        "a string, b string, c string, d string, e string",
+        [("007", "1.5", "2026-01-02", "x", "true", "7"), ("12", "2", "03/02/2026", None, "false", "12")],
+        "a string, b string, c string, d string, e string, f string",
     )
     types = csv_source.infer_types(df, df.columns)
-    assert types == {"a": "int", "b": "double", "c": "string", "d": "string", "e": "boolean"}
+    assert types == {
+        "a": "string",  # a cast would lose the zeros of 007
+        "b": "double", "c": "string", "d": "string", "e": "boolean", "f": "int",
+    }
 
 
 def test_json_inference_and_corrupt_lines(spark):

@@ -42,12 +42,12 @@ def test_csv_folder_with_header_drift_and_marker(spark, scratch):
     assert result.resolved_format == "csv"
     bronze = store.read(params.tables.bronze)
     rows = {r.id: r for r in bronze.collect()}
-    assert set(rows) == {"1", "2", "3"}
-    assert rows["1"].name == " Ann " and rows["3"].name == "two\nlines" and rows["3"].reason == "late"
-    assert rows["2"].name == 'Bo, "B"'
+    assert set(rows) == {1, 2, 3}  # ids fit int without a change
+    assert rows[1].name == " Ann " and rows[3].name == "two\nlines" and rows[3].reason == "late"
+    assert rows[2].name == 'Bo, "B"'
     assert {r._source_file.rsplit("/", 1)[1] for r in bronze.collect()} == {"a.csv", "b.csv"}
     silver = {r.id: r for r in store.read(params.tables.silver).collect()}
-    assert silver["1"].name == "Ann"
+    assert silver[1].name == "Ann"
 
 
 def test_parquet_partitions_json_corrupt_and_commit_log(spark, scratch):
