@@ -35,8 +35,10 @@ COVER_SCHEMA = "id long, sum int, start int, end int"
 
 def _marks(text: np.ndarray, length: int) -> np.ndarray:
     """For each string of `length` bytes, the least hash of any MARK bytes within it."""
-    starts = range(0, len(text) - length + 1, BLOCK)
-    return np.concatenate([_block_marks(text[i : i + BLOCK + length - 1], length) for i in starts])
+    marks = np.empty(len(text) - length + 1, dtype=np.uint64)
+    for i in range(0, len(marks), BLOCK):
+        marks[i : i + BLOCK] = _block_marks(text[i : i + BLOCK + length - 1], length)
+    return marks
 
 
 def _block_marks(text: np.ndarray, length: int) -> np.ndarray:
@@ -139,20 +141,21 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterato
         sizes = np.array([len(t) for t in texts])
         ends = np.cumsum(sizes)
         marks = _marks(np.frombuffer(data, np.uint8), length)
-        doc = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
-        inside = np.ones(len(data), dtype=bool)
-        for end in ends.tolist():
+        # A piece starts where the mark changes, and at the start of a document.
+        inside = np.ones(len(marks), dtype=bool)
+        for end in ends[:-1].tolist():
             inside[end - length + 1 : end] = False
-        whole = np.flatnonzero(inside)
-        new = np.ones(len(whole), dtype=bool)
-        new[1:] = (marks[whole[1:]] != marks[whole[:-1]]) | (doc[whole[1:]] != doc[whole[:-1]])
-        at = np.flatnonzero(new)
-        counts, first = np.diff(np.append(at, len(whole))), whole[at]
-        stops = first + counts + length - 1
+        new = inside.copy()
+        new[1:] &= (marks[1:] != marks[:-1]) | ~inside[:-1]
+        first = np.flatnonzero(new)
+        owner = np.searchsorted(ends, first, side="right")
+        stops = np.minimum(np.append(first[1:], len(marks)), ends[owner] - length + 1) + length - 1
+        counts, mark = stops - first - length + 1, marks[first]
+        del marks, inside, new  # they are as long as the text
         pieces = [data[a:b] for a, b in zip(first.tolist(), stops.tolist())]
-        groups, owner = _groups(pieces), doc[first]
+        groups = _groups(pieces)
         id, sum_ = np.array(ids, dtype=np.int64)[owner], np.array(sums, dtype=np.int32)[owner]
-        start, mark = first - (ends - sizes)[owner], marks[first]
+        start = first - (ends - sizes)[owner]
         repeat = id > _least(id, groups)[groups]
         shard = (mark >> np.uint64(32)).astype(np.int64) % shards
         # Stretches known already go to any shard; together, as there are few once joined.
