@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 from layercake.llm.common import broadcast_if_small, materialize
 from layercake.llm.induced_sort import sorted_suffixes
 
-MARK = 16  # bytes of the short strings whose least hash decides a cut
+MARK = 14  # bytes of the short strings whose least hash decides a cut
 CHUNK = 4 << 20  # bytes of text cut at a time; a longer text is cut whole
 BLOCK = 1 << 15  # bytes hashed at a time, so that they stay in the processor's cache
 SHARD = 16 << 20  # bytes of pieces that a shard holds, on average
@@ -44,7 +44,7 @@ def _marks(text: np.ndarray, length: int) -> np.ndarray:
 def _block_marks(text: np.ndarray, length: int) -> np.ndarray:
     h, size = text.astype(np.uint64) + np.uint64(1), 1
     factor = np.uint64(0x9E3779B97F4A7C15)
-    for step in (1, 2, 4, 8):
+    for step in (1, 2, 4, 6):  # MARK bytes in all, with the first
         h = h[:-step] * factor + h[step:]
         h ^= h >> np.uint64(29)
         size += step
@@ -86,7 +86,7 @@ def _cover(ids, sums, starts, ends) -> pa.RecordBatch:
 
 
 def _zip(data: bytes) -> bytes:
-    return pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
+    return pa.Codec("zstd", compression_level=5).compress(data, asbytes=True)
 
 
 def _unzip(data: bytes, size: int) -> bytes:
@@ -312,9 +312,13 @@ def _stretches(keyed: DataFrame, length: int) -> DataFrame:
     )
     by_shard = pieces.repartition(shards, "shard").sortWithinPartitions("shard")
     cover = by_shard.mapInArrow(partial(_match, length=length), COVER_SCHEMA)
-    return cover.groupBy("id", "sum").agg(
-        F.array_sort(F.collect_list(F.array("start", "end"))).alias("repeated")
+    # Start and end travel as one number, which also sorts by start.
+    both = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    found = cover.groupBy("id", "sum").agg(F.array_sort(F.collect_list(both)).alias("both"))
+    parts = F.transform(
+        "both", lambda b: F.array(F.shiftright(b, 32).cast("int"), b.bitwiseAND(0xFFFFFFFF).cast("int"))
     )
+    return found.select("id", "sum", parts.alias("repeated"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
