@@ -87,7 +87,9 @@ def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Reco
         for left, right in zip(batch.column("left"), batch.column("right")):
             a = left.values.to_numpy(zero_copy_only=False)
             b = right.values.to_numpy(zero_copy_only=False)
-            i, j = np.nonzero(np.bitwise_count(a[:, None] ^ b[None, :]) <= radius)
+            # Unsigned, as the bits of a negative number's absolute value would be counted.
+            differ = a.view(np.uint64)[:, None] ^ b.view(np.uint64)[None, :]
+            i, j = np.nonzero(np.bitwise_count(differ) <= radius)
             if (other := a[i] != b[j]).any():
                 found.append(spanning_stars(a[i[other]], b[j[other]]))
         if found:

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,8 +57,8 @@ def test_components_of_a_chain_and_a_loop(spark):
 def test_simhash_finds_every_pair_within_the_radius(docs, empty):
     got = simhash.simhash_groups(docs, radius=6).collect()
     rows = [(r.doc_id, simhash.fingerprint((r.text or "").encode())) for r in docs.collect()]
-    bits = np.array([v for _, v in rows])
-    near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= 6
+    bits = [v & (1 << 64) - 1 for _, v in rows]
+    near = np.array([[(a ^ b).bit_count() <= 6 for b in bits] for a in bits])
     group = np.array([1 << 60 if i is None else i for i, _ in rows])
     place = np.arange(len(rows))
     for _ in rows:
@@ -70,6 +71,15 @@ def test_simhash_finds_every_pair_within_the_radius(docs, empty):
     assert simhash.simhash_groups(empty).count() == 0
 
 
+def test_fingerprints_that_differ_in_their_highest_bit_are_linked():
+    base = 0x0123456789ABCDE0
+    near, far = base ^ (1 << 63 | 1), base ^ (15 << 60 | 6)  # 2 and 6 bits from base
+    block = [[v - (1 << 64) if v >> 63 else v for v in (base, near, far)]]
+    pairs = pa.RecordBatch.from_pydict({"left": block, "right": block})
+    links = [set(r.values()) for found in simhash._compare([pairs], 3) for r in found.to_pylist()]
+    assert links == [set(block[0][:2])]
+
+
 def test_leaks_match_a_direct_search(spark, docs, empty):
     texts = made_up_texts()
     items = [(1, texts[2]), (2, "stone river"), (3, None), (4, ""), (5, texts[2]), (6, texts[20][5:90])]
