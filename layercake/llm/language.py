@@ -136,7 +136,19 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFr
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Drop the rows whose text is in no language at all; the columns stay as they are."""
+    """Drop the rows whose text is in no language at all; the columns stay as they are.
+
+    If the model knows no language, every text with a letter stays.
+    """
+    if not model.labels:
+        at = docs.columns.index(text)
+
+        def lettered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [any(map(str.isalpha, t.as_py() or "")) for t in batch.column(at)]
+                yield batch.filter(pa.array(found, pa.bool_()))
+
+        return docs.mapInArrow(lettered, docs.schema)
     name = "_text"
     while name in docs.columns:
         name += "_"

@@ -152,6 +152,13 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert language.predict(docs, language.fit(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_with_letters_stay_when_no_language_is_known(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(unlabelled, language.fit(unlabelled))
+    want = [r for r in unlabelled.collect() if re.search("[a-zé]", r.text or "")]
+    assert sorted(map(str, kept.collect())) == sorted(map(str, want)) and kept.columns == docs.columns
+
+
 def test_lexicon_matches_like_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
