@@ -30,7 +30,7 @@ GROWTH = 4  # bytes of pieces for each byte of text, as neighbouring pieces over
 NO_ID = np.iinfo(np.int64).max  # a null id comes after all others
 
 SHARD_SCHEMA = "shard int, size int, data binary, ids binary, sums binary, starts binary, counts binary, marks binary"
-COVER_SCHEMA = "id long, sum int, start int, end int"
+COVER_SCHEMA = "id long, sum long, start int, end int"
 
 
 def _marks(text: np.ndarray, length: int) -> np.ndarray:
@@ -79,7 +79,7 @@ def _cover(ids, sums, starts, ends) -> pa.RecordBatch:
     first = np.flatnonzero(new)
     ends = np.maximum.reduceat(ends, first) if len(first) else ends
     columns = (ids[first], sums[first], starts[first], ends)
-    types = (np.int64, np.int32, np.int32, np.int32)
+    types = (np.int64, np.int64, np.int32, np.int32)
     return pa.RecordBatch.from_arrays(
         [pa.array(c.astype(t)) for c, t in zip(columns, types)], ["id", "sum", "start", "end"]
     )
@@ -154,7 +154,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterato
         del marks, inside, new  # they are as long as the text
         pieces = [data[a:b] for a, b in zip(first.tolist(), stops.tolist())]
         groups = _groups(pieces)
-        id, sum_ = np.array(ids, dtype=np.int64)[owner], np.array(sums, dtype=np.int32)[owner]
+        id, sum_ = np.array(ids, dtype=np.int64)[owner], np.array(sums, dtype=np.int64)[owner]
         start = first - (ends - sizes)[owner]
         repeat = id > _least(id, groups)[groups]
         shard = (mark >> np.uint64(32)).astype(np.int64) % shards
@@ -169,13 +169,13 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterato
             blob = b"".join([pieces[i] for i in part.tolist()])
             rows.append((
                 int(shard[part[0]]), len(blob), _zip(blob),
-                _pack(np.diff(id[part], prepend=0), np.int64), _pack(sum_[part], np.int32), _pack(start[part], np.int32),
+                _pack(np.diff(id[part], prepend=0), np.int64), _pack(sum_[part], np.int64), _pack(start[part], np.int32),
                 _pack(counts[part], np.int32), _pack_marks(mark[part]),
             ))
         if known.num_rows:
             k = [c.to_numpy() for c in known.columns]
             rows.append((
-                int(k[0][0] % shards), -1, b"", _pack(np.diff(k[0], prepend=0), np.int64), _pack(k[1], np.int32),
+                int(k[0][0] % shards), -1, b"", _pack(np.diff(k[0], prepend=0), np.int64), _pack(k[1], np.int64),
                 _pack(k[2], np.int32), _pack(k[3], np.int32), bytes(3 * len(k[0])),
             ))
         names = ["shard", "size", "data", "ids", "sums", "starts", "counts", "marks"]
@@ -192,7 +192,8 @@ def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
                 n = len(row["marks"]) // 3
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.cumsum(_unpack(row["ids"], n, np.int64))),
-                     *(pa.array(_unpack(row[c], n, np.int32)) for c in ("sums", "starts", "counts"))],
+                     pa.array(_unpack(row["sums"], n, np.int64)),
+                     *(pa.array(_unpack(row[c], n, np.int32)) for c in ("starts", "counts"))],
                     ["id", "sum", "start", "end"],
                 )
                 continue
@@ -219,7 +220,7 @@ def _repeats(rows: list[dict], length: int) -> Iterator[pa.RecordBatch]:
     kept, seen = [], 0
     for r in rows:
         n = len(r["marks"]) // 3
-        id, sum_ = np.cumsum(_unpack(r["ids"], n, np.int64)), _unpack(r["sums"], n, np.int32)
+        id, sum_ = np.cumsum(_unpack(r["ids"], n, np.int64)), _unpack(r["sums"], n, np.int64)
         start, count = (_unpack(r[c], n, np.int32).astype(np.int64) for c in ("starts", "counts"))
         use = np.flatnonzero(shared[seen : seen + n])
         seen += n
@@ -299,7 +300,7 @@ def _keyed(docs: DataFrame, id: str, text: str, columns: list[str]) -> DataFrame
     )
     repeated = rows.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1")
     rows = rows.join(broadcast_if_small(materialize(repeated)), "id", "left")
-    sum_ = F.when(F.col("rows").isNull(), 0).otherwise(F.hash("text"))
+    sum_ = F.when(F.col("rows").isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64("text"))
     return rows.select("doc", "id", sum_.alias("sum"), "text")
 
 

@@ -227,6 +227,15 @@ def test_repeats_match_a_direct_search(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_texts_without_ids_lose_only_what_they_repeat(spark):
+    repeated = "a passage that an earlier document already holds, word for word: "
+    own = "this text repeats nothing, so that it has to stay as it was given: "
+    # The numbers are chosen so that both texts have the same 32-bit hash.
+    rows = [(1, repeated), (None, repeated + "3580"), (None, own + "155471")]
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {bytes(r.kept_bytes).decode() for r in got.collect()} == {repeated, "3580", own + "155471"}
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(60, 16))
