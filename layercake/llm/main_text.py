@@ -123,8 +123,8 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     return found
 
 
-def container_scores(page: list[tuple[tuple[str, ...], str, int]]) -> dict[str, float]:
-    """How well each path of a page fits as its article: holds nearly all text, and lies deep."""
+def container_scores(page: list[tuple[tuple[str, ...], str, int]]) -> dict[str, tuple[float, int]]:
+    """How well each path of a page fits as its article, and how many letters it leaves out."""
     held: dict[str, int] = defaultdict(int)
     total = 0
     for paths, text, linked in page:
@@ -132,7 +132,7 @@ def container_scores(page: list[tuple[tuple[str, ...], str, int]]) -> dict[str,
         total += size
         for path in set(paths):
             held[path] += size
-    return {p: (n / total) ** 4 * (1 + 0.1 * p.count("/")) for p, n in held.items() if n}
+    return {p: ((n / total) ** 4, total - n) for p, n in held.items() if n}
 
 
 def article(html: str | None, path: str | None) -> str:
@@ -140,20 +140,24 @@ def article(html: str | None, path: str | None) -> str:
     page = blocks(html)
     if not any(path in paths for paths, _, _ in page):
         scores = container_scores(page)
-        path = max(sorted(scores), key=scores.get) if scores else None
+        # Of containers that hold the same text, the deepest.
+        path = max(sorted(scores), key=lambda p: (-scores[p][1], p.count("/")), default=None)
     return "\n".join(text for paths, text, _ in page if path is None or path in paths)
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         votes: dict[tuple, float] = defaultdict(float)
+        missing: dict[tuple, int] = defaultdict(int)
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
-            for path, score in container_scores(blocks(html.as_py())).items():
+            for path, (score, left_out) in container_scores(blocks(html.as_py())).items():
                 votes[host, path] += score
+                missing[host, path] += left_out
         yield pa.RecordBatch.from_pydict(
             {"host": pa.array([h for h, _ in votes], pa.string()),
              "path": pa.array([p for _, p in votes], pa.string()),
-             "score": pa.array(list(votes.values()), pa.float64())}
+             "score": pa.array(list(votes.values()), pa.float64()),
+             "missing": pa.array([missing[k] for k in votes], pa.int64())}
         )
 
 
@@ -165,10 +169,14 @@ def host_of(url: Column) -> Column:
 def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """The path that wins on each host: (host, path)."""
     votes = pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html"))
-    votes = votes.mapInArrow(_vote, "host string, path string, score double")
+    votes = votes.mapInArrow(_vote, "host string, path string, score double, missing long")
     # Rounded, so that the order in which scores are added can't decide a tie.
-    sums = votes.groupBy("host", "path").agg(F.round(F.sum("score"), 6).alias("score"))
-    return sums.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path"))
+    sums = votes.groupBy("host", "path").agg(
+        F.round(F.sum("score"), 6).alias("score"), F.sum("missing").alias("missing")
+    )
+    # Depth decides only between containers that hold the same text, so none is left out for it.
+    order = F.struct("score", -F.col("missing"), F.size(F.split("path", "/")), "path")
+    return sums.groupBy("host").agg(F.max_by("path", order).alias("path"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

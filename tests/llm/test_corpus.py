@@ -199,6 +199,15 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert texts == {1: "T & x\none\ntwo\nlong text 1 b", 2: "T & x\none\ntwo\nlong text 2 b", 3: "", 4: ""}
 
 
+def test_main_text_keeps_headlines_outside_the_body_of_long_articles(spark):
+    page = "<body><nav>n</nav><article><h1>Title {0}</h1><div class=body><p>{1}</div></article>"
+    long = " ".join(["word"] * 2000)
+    rows = [(f"http://a.b/{i}", page.format(i, long)) for i in range(3)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "url string, html string"))
+    assert sorted(r.main_text for r in found.collect()) == [f"Title {i}\n{long}" for i in range(3)]
+    assert main_text.article(rows[0][1], None) == f"Title 0\n{long}"
+
+
 def test_suffixes_are_in_order_with_their_common_prefixes(monkeypatch):
     monkeypatch.setattr(induced_sort, "BUFFER", 5)  # so that queues move to disk
     draw = random.Random(1)
