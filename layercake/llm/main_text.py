@@ -10,7 +10,7 @@ own best one.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -56,10 +56,44 @@ def _names(attributes: str) -> dict[str, str]:
     return {name.lower(): (a or b or c).lower() for name, a, b, c in found}
 
 
-def _is_aside(tag: str, names: dict[str, str], within_article: bool) -> bool:
-    if tag in ASIDE or (tag == "header" and not within_article):
-        return True
-    return tag != "body" and any(w in ASIDE_WORDS for w in re.findall("[a-z]+", " ".join(names.values())))
+def _named_aside(tag: str, names: dict[str, str]) -> bool:
+    if tag in ("html", "body", "main"):
+        return False
+    return any(w in ASIDE_WORDS for w in re.findall("[a-z]+", " ".join(names.values())))
+
+
+def _asides(
+    named: list[tuple[tuple[int, ...], int]],
+    articles: list[tuple[int, ...]],
+    texts: list[tuple[tuple[int, ...], int]],
+) -> set[int]:
+    """Which of the elements that are named like asides are asides.
+
+    A name such as has-sidebar can also stand on a wrapper of the article. An element is no
+    aside if it holds an article or main element, or most of the page's running text; if
+    another article stands beside it, it must hold both. Text of asides within doesn't count.
+
+    `named` gives the named elements around each one and the number of articles around it;
+    `articles` and `texts` give the named elements around each article and text, and its size.
+    """
+    held, total = [0] * len(named), 0
+    for around, size in texts:
+        total += size
+        for i in around:
+            held[i] += size
+    holds = {i for around in articles for i in around}
+    near = Counter(around[-1] if around else -1 for around in articles)
+    rest, found = held.copy(), set()
+    for i in sorted(range(len(named)), key=lambda i: (held[i], -i)):
+        around, above = named[i]
+        beside = sum(near[j] for j in (-1, *around)) > above
+        most = 2 * rest[i] > total
+        if (i in holds) + most <= beside:
+            found.add(i)
+            total -= rest[i]
+            for outer in around:
+                rest[outer] -= rest[i]
+    return found
 
 
 def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
@@ -68,7 +102,12 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     Character references are decoded and white space becomes single spaces.
     """
     found: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # (tag, path, is or is in an aside)
+    stack: list[tuple[str, str, bool]] = []  # (tag, path, is or is in an aside by its tag)
+    # Elements named like asides are judged at the end, when it is known what they hold.
+    named: list[tuple[tuple[int, ...], int]] = []
+    articles: list[tuple[int, ...]] = []
+    holders: list[tuple[int, ...]] = []  # the named elements around each block
+    scopes: list[tuple[tuple[int, ...], int]] = []  # of each open element: named ones, articles
     parts: list[str] = []
     linked, in_link = 0, False
 
@@ -78,6 +117,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
             if text := " ".join("".join(parts).split()):
                 paths = tuple(p for t, p, _ in stack if t in CONTAINERS)
                 found.append((paths, text, linked))
+                holders.append(scopes[len(stack) - 1][0] if stack else ())
             parts.clear()
         linked = 0
 
@@ -115,12 +155,24 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         names = _names(attributes) if attributes else {}
         within = any(t in ("article", "main") for t, _, _ in stack)
-        aside = bool(stack and stack[-1][2]) or _is_aside(tag, names, within)
+        aside = bool(stack and stack[-1][2]) or tag in ASIDE or (tag == "header" and not within)
+        del scopes[len(stack) :]
+        around, above = scopes[-1] if scopes else ((), 0)
+        if not aside and _named_aside(tag, names):
+            named.append((around, above))
+            around = (*around, len(named) - 1)
+        elif not aside and tag in ("article", "main"):
+            articles.append(around)
+            above += 1
+        scopes.append((around, above))
         classes = ".".join(sorted(re.sub("[0-9]+", "#", names.get("class", "")).split()))
         parent = stack[-1][1] if stack else ""
         stack.append((tag, f"{parent}/{tag}.{classes}" if classes else f"{parent}/{tag}", aside))
     flush()
-    return found
+    if not named:
+        return found
+    asides = _asides(named, articles, [(a, max(0, len(t) - 2 * n)) for a, (_, t, n) in zip(holders, found)])
+    return [block for block, around in zip(found, holders) if asides.isdisjoint(around)]
 
 
 def container_scores(page: list[tuple[tuple[str, ...], str, int]]) -> dict[str, tuple[float, int]]:

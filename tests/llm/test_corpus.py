@@ -208,6 +208,21 @@ def test_main_text_keeps_headlines_outside_the_body_of_long_articles(spark):
     assert main_text.article(rows[0][1], None) == f"Title 0\n{long}"
 
 
+def test_wrappers_named_like_asides_keep_their_article():
+    story = "<h1>Title</h1><p>a story of some length that is the page's text</p>"
+    comments = "<div class=comments>" + "<div class=comment><p>a short reply to it</p></div>" * 9 + "</div>"
+    side = "<div class=sidebar><p>more to read</p></div>"
+    want = "Title\na story of some length that is the page's text"
+    for page in (
+        f"<div class='content-sidebar-wrap'><article>{story}</article>{side}</div>",
+        f"<div class='main has-sidebar'><div>{story}</div>{side}</div>",
+        f"<html class='no-ads'><body><div>{story}</div>{side}",
+        f"<div class='has-sidebar'><div>{story}</div>{comments}</div>",
+        f"<article>{story}</article><div class=ad>{'an offer ' * 50}</div>",
+    ):
+        assert "\n".join(text for _, text, _ in main_text.blocks(page)) == want, page
+
+
 def test_suffixes_are_in_order_with_their_common_prefixes(monkeypatch):
     monkeypatch.setattr(induced_sort, "BUFFER", 5)  # so that queues move to disk
     draw = random.Random(1)
