@@ -4,7 +4,8 @@ A byte goes if it lies in a string of `length` bytes that also starts in a docum
 smaller id. To find such strings across a whole corpus, every text is cut where the rarest-
 looking short string (the least hash) within reach changes. Equal passages are cut alike
 wherever they stand, so pieces with the same least hash meet in one shard, and only there can
-they match. Each shard settles equal pieces at once and puts the suffixes of the others in
+they match. Where one short string is so frequent that its pieces would overfill a shard, they
+are cut again by longer strings, in the end by whole strings of `length` bytes. Each shard settles equal pieces at once and puts the suffixes of the others in
 order by external induced sorting; equal strings are then neighbours.
 """
 
@@ -26,6 +27,8 @@ MARK = 14  # bytes of the short strings whose least hash decides a cut
 CHUNK = 4 << 20  # bytes of text cut at a time; a longer text is cut whole
 BLOCK = 1 << 15  # bytes hashed at a time, so that they stay in the processor's cache
 SHARD = 16 << 20  # bytes of pieces that a shard holds, on average
+SAMPLE = 64  # one in so many bytes is looked at to find frequent short strings
+PROBE = 1 << 12  # bytes looked at in one place
 GROWTH = 4  # bytes of pieces for each byte of text, as neighbouring pieces overlap
 NO_ID = np.iinfo(np.int64).max  # a null id comes after all others
 
@@ -33,18 +36,28 @@ SHARD_SCHEMA = "shard int, size int, data binary, ids binary, sums binary, start
 COVER_SCHEMA = "id long, sum long, start int, end int"
 
 
-def _marks(text: np.ndarray, length: int) -> np.ndarray:
-    """For each string of `length` bytes, the least hash of any MARK bytes within it."""
+def _marks(text: np.ndarray, length: int, heavy: list[np.ndarray]) -> np.ndarray:
+    """For each string of `length` bytes, the least hash of any MARK bytes within it.
+
+    Hashes in the first array of `heavy` give way to those of longer strings, and so on. A mark
+    depends on nothing but the string, so equal strings have equal marks.
+    """
     marks = np.empty(len(text) - length + 1, dtype=np.uint64)
     for i in range(0, len(marks), BLOCK):
-        marks[i : i + BLOCK] = _block_marks(text[i : i + BLOCK + length - 1], length)
+        part = text[i : i + BLOCK + length - 1]
+        found = _block_marks(part, length, MARK)
+        for size, frequent in zip(((MARK + length) // 2, length), heavy):
+            if (at := np.isin(found, frequent)).any():
+                found[at] = _block_marks(part, length, size)[at]
+        marks[i : i + BLOCK] = found
     return marks
 
 
-def _block_marks(text: np.ndarray, length: int) -> np.ndarray:
+def _block_marks(text: np.ndarray, length: int, mark: int) -> np.ndarray:
     h, size = text.astype(np.uint64) + np.uint64(1), 1
     factor = np.uint64(0x9E3779B97F4A7C15)
-    for step in (1, 2, 4, 6):  # MARK bytes in all, with the first
+    while size < mark:
+        step = min(size, mark - size)
         h = h[:-step] * factor + h[step:]
         h ^= h >> np.uint64(29)
         size += step
@@ -130,7 +143,24 @@ def _chunks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[li
         yield ids, sums, texts
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _weigh(
+    batches: Iterator[pa.RecordBatch], length: int, heavy: list[np.ndarray], sample: int
+) -> Iterator[pa.RecordBatch]:
+    """The bytes of pieces that each mark has in a sample of the text."""
+    for _, _, texts in _chunks(batches, length):
+        text = np.frombuffer(b"".join(texts), np.uint8)
+        parts = [text[i : i + PROBE + length - 1] for i in range(0, len(text) - length + 1, PROBE * sample)]
+        marks = np.concatenate([_marks(p, length, heavy) for p in parts])
+        first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
+        sizes = np.diff(np.append(first, len(marks))) + length - 1
+        found, group = np.unique(marks[first], return_inverse=True)
+        held = np.bincount(group, weights=sizes).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(held)], ["mark", "held"])
+
+
+def _cut(
+    batches: Iterator[pa.RecordBatch], length: int, shards: int, heavy: list[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces and pack them by shard.
 
     Of equal pieces in a chunk, only those of the smallest id travel as text. The others are
@@ -140,7 +170,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterato
         data = b"".join(texts)
         sizes = np.array([len(t) for t in texts])
         ends = np.cumsum(sizes)
-        marks = _marks(np.frombuffer(data, np.uint8), length)
+        marks = _marks(np.frombuffer(data, np.uint8), length, heavy)
         # A piece starts where the mark changes, and at the start of a document.
         inside = np.ones(len(marks), dtype=bool)
         for end in ends[:-1].tolist():
@@ -304,13 +334,33 @@ def _keyed(docs: DataFrame, id: str, text: str, columns: list[str]) -> DataFrame
     return rows.select("doc", "id", sum_.alias("sum"), "text")
 
 
+def _pieces(keyed: DataFrame, length: int) -> tuple[DataFrame, int]:
+    """The packed pieces of all texts, and the number of shards that they are for.
+
+    The sample only decides how texts are cut; what matches doesn't depend on it.
+    """
+    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts, held = keyed.select("id", "sum", "text"), size * GROWTH
+    heavy: list[np.ndarray] = []
+
+    def weights() -> DataFrame:
+        return texts.mapInArrow(partial(_weigh, length=length, heavy=heavy, sample=SAMPLE), "mark long, held long")
+
+    while held > SHARD and len(heavy) < 2:
+        sums = weights().groupBy("mark").agg(F.sum("held").alias("held"))
+        found = sums.where(F.col("held") > SHARD // SAMPLE).select("mark").collect()
+        if not found:
+            break
+        heavy = [*heavy, np.array([r["mark"] for r in found]).view(np.uint64)]
+    if heavy:
+        held = max(held, SAMPLE * (weights().agg(F.sum("held")).first()[0] or 0))
+    shards = max(1, -(-held // SHARD))
+    return texts.mapInArrow(partial(_cut, length=length, shards=shards, heavy=heavy), SHARD_SCHEMA), shards
+
+
 def _stretches(keyed: DataFrame, length: int) -> DataFrame:
     """(id, sum, repeated): the stretches of each document that an earlier one holds."""
-    size = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, -(-size * GROWTH // SHARD))
-    pieces = keyed.select("id", "sum", "text").mapInArrow(
-        partial(_cut, length=length, shards=shards), SHARD_SCHEMA
-    )
+    pieces, shards = _pieces(keyed, length)
     by_shard = pieces.repartition(shards, "shard").sortWithinPartitions("shard")
     cover = by_shard.mapInArrow(partial(_match, length=length), COVER_SCHEMA)
     # Start and end travel as one number, which also sorts by start.

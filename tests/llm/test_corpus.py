@@ -251,6 +251,22 @@ def test_repeats_match_a_direct_search(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_a_frequent_phrase_does_not_fill_one_shard(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD", 1 << 17)
+    monkeypatch.setattr(repeated_passages, "SAMPLE", 1)
+    draw = random.Random(6)
+    around = ["".join(draw.choices("abcdefghij ", k=60)) for _ in range(6000)]
+    texts = [f"{a}a phrase that is in every text{b}" for a, b in zip(around[::2], around[1::2])]
+    texts += [t[30:110] for t in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    keyed = repeated_passages._keyed(docs, "doc_id", "text", ["doc_id"])
+    pieces, shards = repeated_passages._pieces(keyed, 50)
+    held = [r[1] for r in pieces.where("size > 0").groupBy("shard").agg(F.sum("size")).collect()]
+    assert max(held) < 2 * sum(held) / shards
+    kept = {r.doc_id: bytes(r.kept_bytes).decode() for r in repeated_passages.remove_repeats(docs).collect()}
+    assert kept == {i: t if i < 3000 else "" for i, t in enumerate(texts)}
+
+
 def test_texts_without_ids_lose_only_what_they_repeat(spark):
     repeated = "a passage that an earlier document already holds, word for word: "
     own = "this text repeats nothing, so that it has to stay as it was given: "
