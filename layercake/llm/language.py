@@ -57,6 +57,13 @@ def _presence_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column("label"), bits], ["label", "bits"])
 
 
+def _unit_rows(packed: np.ndarray) -> np.ndarray:
+    """Rows of packed presence bits as vectors of length 1."""
+    x = np.unpackbits(packed, axis=1).astype(np.float32)
+    x /= np.sqrt(x.sum(axis=1, keepdims=True))
+    return x
+
+
 def fit(
     docs: DataFrame,
     id: str = "doc_id",
@@ -70,6 +77,7 @@ def fit(
 
     Rows without a label or a letter are ignored. Rows are drawn by a hash of their id, so
     reruns agree. The model has no label if no row is usable; it then knows no language.
+    The drawn texts reach the driver as packed bits (2 KB each) and are unpacked in blocks.
     """
     draw = F.pmod(F.xxhash64(F.col(id), F.lit(7)), F.lit(1 << 20)) / float(1 << 20)
     rows = docs.select(F.col(label).alias("label"), F.col(text).alias("text"), draw.alias("draw")).where(
@@ -86,15 +94,15 @@ def fit(
     labels = sorted({r["label"] for r in got})
     if not labels:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0))
-    x = np.unpackbits(np.array([np.frombuffer(r["bits"], np.uint8) for r in got]), axis=1)
-    x = x.astype(np.float32) / np.sqrt(x.sum(axis=1, keepdims=True, dtype=np.float32))
+    packed = np.array([np.frombuffer(r["bits"], np.uint8) for r in got])
     y = np.array([[1.0 if r["label"] == k else -1.0 for k in labels] for r in got])
-    marks = x[np.random.default_rng(0).permutation(len(x))[:landmarks]]
+    marks = _unit_rows(packed[np.random.default_rng(0).permutation(len(packed))[:landmarks]])
     # Nystroem features: similarities to the landmarks, whitened by those among the landmarks.
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     use = values > 1e-6 * values[-1]
     whiten = vectors[:, use] / np.sqrt(values[use])
-    z = (x @ marks.T) @ whiten
+    blocks = [packed[i : i + ROWS] for i in range(0, len(packed), ROWS)]
+    z = np.concatenate([_unit_rows(b) @ marks.T for b in blocks]) @ whiten
     centre, mean = z.mean(axis=0), y.mean(axis=0)
     gram = (z - centre).T @ (z - centre) + ridge * len(z) * np.eye(z.shape[1])
     alpha = np.linalg.solve(gram, (z - centre).T @ (y - mean))

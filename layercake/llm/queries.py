@@ -11,6 +11,7 @@ from layercake.llm import (
     language,
     main_text as pages,
     mixing,
+    nearest,
     personal_data as pii,
     repeated_passages as repeats,
     sharding,
@@ -140,3 +141,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product with every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
