@@ -158,32 +158,44 @@ def _calibrate(index: DataFrame, tree: ClusterTree, queries: np.ndarray, k: int,
 
 
 def _search(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
-    """Compare blocks of queries with blocks of vectors; copies of a vector share its score."""
+    """Compare blocks of queries with blocks of vectors; copies of a vector share its score.
+
+    A join gives the blocks of a leaf one after the other for each block of queries. They are
+    answered together, so a query gives k rows for a leaf of any size.
+    """
+    now, names, best = None, [], []
+
+    def answers() -> pa.RecordBatch:
+        found = [(name, c, -s) for name, pairs in zip(names, best) for s, c in pairs]
+        types = pa.int64(), pa.int64(), pa.float64()
+        columns = zip(*found) if found else ([], [], [])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, types)], ["query", "vec_id", "score"]
+        )
+
     for batch in batches:
-        for queries, block in zip(batch.column("queries"), batch.column("block")):
-            names = queries.values.field(0).to_numpy()
-            x = _matrix(block.values.field(1), width)
+        for leaf, asked, queries, block in zip(*(batch.column(i) for i in range(4))):
+            if now != (leaf.as_py(), asked.as_py()):
+                yield answers()
+                now = leaf.as_py(), asked.as_py()
+                names = queries.values.field(0).to_pylist()
+                best = [[] for _ in names]
+                x = _matrix(queries.values.field(1), width)
             copies = block.values.field(0).to_pylist()
-            out: list[tuple[int, int, float]] = []
-            for i, at, scores in _best(_matrix(queries.values.field(1), width), x, k):
+            for i, at, scores in _best(x, _matrix(block.values.field(1), width), k):
                 pairs = [(-s, c) for j, s in zip(at.tolist(), scores.tolist()) for c in copies[j]]
-                out += [(names[i], c, -s) for s, c in heapq.nsmallest(k, pairs)]
-            columns = zip(*out)
-            types = pa.int64(), pa.int64(), pa.float64()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["query", "vec_id", "score"]
-            )
+                best[i] = heapq.nsmallest(k, best[i] + pairs)
+    yield answers()
 
 
 def _blocks(rows: DataFrame, key: str, columns: list[str], name: str) -> DataFrame:
-    """Gather the rows of each leaf in blocks of about BLOCK rows: (leaf, <name>)."""
+    """Gather the rows of each leaf in blocks of about BLOCK rows: (leaf, number, <name>)."""
     sizes = rows.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     # A tree has as many leaves as its sample allows, whatever the number of rows.
     return (
         rows.join(F.broadcast(sizes), "leaf")
         .groupBy("leaf", F.pmod(F.xxhash64(key), "blocks").alias("number"))
         .agg(F.collect_list(F.struct(*columns)).alias(name))
-        .drop("number")
     )
 
 
@@ -195,6 +207,7 @@ def nearest_vectors(
     embedding: str = "embedding",
     recall: float = 0.95,
     sample: int = 10_000,
+    leaves: int = 64,
     trials: int = 200,
 ) -> DataFrame:
     """The k vectors with the largest inner product with each query: (query_id, rank, vec_id, score).
@@ -203,7 +216,7 @@ def nearest_vectors(
     first; ties go to the smaller id. A query gets fewer rows only if there are fewer candidates.
     `recall` is the share of true neighbours that `trials` of the queries meet. The tree is fitted
     on about `sample` vectors, fewer if they are long (16 million components in all), drawn by
-    hash. Every vector is indexed.
+    hash, and has about `leaves` leaves. Every vector is indexed.
 
     Vectors that are null, empty or zero or hold a null or non-finite component take no part, nor
     do rows without an id. Of rows that share an id, the one with the smallest vector counts.
@@ -231,8 +244,7 @@ def nearest_vectors(
         return _matrix(got.column("vector").combine_chunks(), width)
 
     learned = drawn(classes, "first", n, min(sample, (1 << 24) // width))
-    # Leaves of about one block, as far as the sample can tell so many apart.
-    tree = grow_tree(learned, longest or 0.0, leaf=max(8, len(learned) * BLOCK / max(1, n)))
+    tree = grow_tree(learned, longest or 0.0, leaf=max(8, len(learned) / leaves))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,9 +266,9 @@ def nearest_vectors(
     routed = kinds.select("query", "vector").mapInArrow(route, f"query long, vector {kind}, leaves array<long>")
     visits = routed.select("query", "vector", F.explode("leaves").alias("leaf"))
     pairs = _blocks(visits, "query", ["query", "vector"], "queries").join(
-        _blocks(index, "first", ["copies", "vector"], "block"), "leaf"
+        _blocks(index, "first", ["copies", "vector"], "block").drop("number"), "leaf"
     )
-    found = pairs.select("queries", "block").mapInArrow(
+    found = pairs.select("leaf", "number", "queries", "block").mapInArrow(
         lambda batches: _search(batches, width, k + 1), "query long, vec_id long, score double"
     )
     best = _top(found, k + 1).groupBy("query").agg(

@@ -53,7 +53,7 @@ def test_nearest_vectors_of_a_small_table_are_exact(spark):
 
 
 def test_tree_search_reaches_its_recall(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "BLOCK", 40)  # many leaves, and leaves of several blocks
+    monkeypatch.setattr(nearest, "BLOCK", 16)  # leaves of several blocks
     seen = []
     calibrate = nearest._calibrate
     monkeypatch.setattr(nearest, "_calibrate", lambda *a: seen.append((a[1], calibrate(*a))) or seen[-1][1])
