@@ -49,6 +49,25 @@ ASIDE_WORDS = frozenset(
     "notice alert banner popup modal newsletter subscribe signup login search share sharing social "
     "comment comments disqus respond replies complementary contentinfo".split()
 )
+# Reader comments are asides however long they are, unless a word says that it's about a wrapper.
+COMMENTS = frozenset("comment comments disqus respond replies".split())
+ABOUT = frozenset("has no with without open closed".split())
+# Words that, within an article, also name its own parts; there, only links make them asides.
+PARTS = frozenset("header masthead banner related search".split())
+
+
+def _tokens(html: str) -> Iterator[tuple[str, ...]]:
+    """The tags and texts of a page, as the groups of `_TOKEN`.
+
+    After the last `>`, no tag can end: what follows is text up to a comment. Looking for the end
+    of each of its `<` would take a time that grows with the square of their number.
+    """
+    last = html.rfind(">")
+    for token in _TOKEN.finditer(html):
+        if token.start() > last:
+            yield "", "", "", "", html[token.start() :].split("<!--")[0]
+            return
+        yield token.groups("")
 
 
 def _names(attributes: str) -> dict[str, str]:
@@ -56,38 +75,55 @@ def _names(attributes: str) -> dict[str, str]:
     return {name.lower(): (a or b or c).lower() for name, a, b, c in found}
 
 
-def _named_aside(tag: str, names: dict[str, str]) -> bool:
+def _named_aside(tag: str, names: dict[str, str], within: bool) -> str:
+    """What an element's names say: "" (nothing), "aside", "comments" or "part" (of an article).
+
+    Within an article, an id is mostly a link's target, so it counts only for comments.
+    """
     if tag in ("html", "body", "main"):
-        return False
-    return any(w in ASIDE_WORDS for w in re.findall("[a-z]+", " ".join(names.values())))
+        return ""
+    for token in " ".join(names.values()).split():
+        words = set(re.findall("[a-z]+", token))
+        if words & COMMENTS and not words & ABOUT:
+            return "comments"
+    counted = [v for k, v in names.items() if not (within and k == "id")]
+    words = ASIDE_WORDS.intersection(re.findall("[a-z]+", " ".join(counted)))
+    return "" if not words else "part" if within and words <= PARTS else "aside"
 
 
 def _asides(
-    named: list[tuple[tuple[int, ...], int]],
+    named: list[tuple[tuple[int, ...], int, str]],
     articles: list[tuple[int, ...]],
-    texts: list[tuple[tuple[int, ...], int]],
+    texts: list[tuple[tuple[int, ...], int, int]],
 ) -> set[int]:
     """Which of the elements that are named like asides are asides.
 
     A name such as has-sidebar can also stand on a wrapper of the article. An element is no
     aside if it holds an article or main element, or most of the page's running text; if
     another article stands beside it, it must hold both. Text of asides within doesn't count.
+    Comments are asides even if they hold most of the text, and parts of an article are none
+    unless more than half of their text is links.
 
-    `named` gives the named elements around each one and the number of articles around it;
-    `articles` and `texts` give the named elements around each article and text, and its size.
+    `named` gives the named elements around each one, the number of articles around it and what
+    its names say; `articles` gives the named elements around each article, and `texts` those
+    around each text, with its length and its letters in links.
     """
-    held, total = [0] * len(named), 0
-    for around, size in texts:
+    held, total, links = [0] * len(named), 0, [0] * len(named)
+    for around, length, linked in texts:
+        size = max(0, length - 2 * linked)
         total += size
         for i in around:
             held[i] += size
+            links[i] += 2 * linked - length
     holds = {i for around in articles for i in around}
     near = Counter(around[-1] if around else -1 for around in articles)
     rest, found = held.copy(), set()
     for i in sorted(range(len(named)), key=lambda i: (held[i], -i)):
-        around, above = named[i]
+        around, above, kind = named[i]
+        if kind == "part" and links[i] <= 0:
+            continue
         beside = sum(near[j] for j in (-1, *around)) > above
-        most = 2 * rest[i] > total
+        most = 2 * rest[i] > total and kind != "comments"
         if (i in holds) + most <= beside:
             found.add(i)
             total -= rest[i]
@@ -104,7 +140,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     found: list[tuple[tuple[str, ...], str, int]] = []
     stack: list[tuple[str, str, bool]] = []  # (tag, path, is or is in an aside by its tag)
     # Elements named like asides are judged at the end, when it is known what they hold.
-    named: list[tuple[tuple[int, ...], int]] = []
+    named: list[tuple[tuple[int, ...], int, str]] = []
     articles: list[tuple[int, ...]] = []
     holders: list[tuple[int, ...]] = []  # the named elements around each block
     scopes: list[tuple[tuple[int, ...], int]] = []  # of each open element: named ones, articles
@@ -121,7 +157,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
             parts.clear()
         linked = 0
 
-    for raw, closing, tag, attributes, text in _TOKEN.findall(html or ""):
+    for raw, closing, tag, attributes, text in _tokens(html or ""):
         if text:
             if not (stack and stack[-1][2]):
                 text = unescape(text)
@@ -158,8 +194,9 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
         aside = bool(stack and stack[-1][2]) or tag in ASIDE or (tag == "header" and not within)
         del scopes[len(stack) :]
         around, above = scopes[-1] if scopes else ((), 0)
-        if not aside and _named_aside(tag, names):
-            named.append((around, above))
+        kind = "" if aside else _named_aside(tag, names, within)
+        if kind:
+            named.append((around, above, kind))
             around = (*around, len(named) - 1)
         elif not aside and tag in ("article", "main"):
             articles.append(around)
@@ -171,7 +208,7 @@ def blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     flush()
     if not named:
         return found
-    asides = _asides(named, articles, [(a, max(0, len(t) - 2 * n)) for a, (_, t, n) in zip(holders, found)])
+    asides = _asides(named, articles, [(a, len(t), n) for a, (_, t, n) in zip(holders, found)])
     return [block for block, around in zip(found, holders) if asides.isdisjoint(around)]
 
 

@@ -12,6 +12,7 @@ Bayes span classifier trained on those likelihoods decides.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import exp, log
 
@@ -34,6 +35,7 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 # Words that announce a credential.
 GAZETTEER = ("password", "passwd", "pwd", "token", "secret", "credential", "api_key", "apikey")
+CHUNK = 128  # matches whose spans are listed at a time
 BEFORE = 24  # characters before a candidate in which they are looked for
 
 
@@ -66,7 +68,8 @@ def _spans(text: Column, kind: str, context: int = 0) -> Column:
     """Matches of a kind, in order: array of (start, kind number, end, found, before).
 
     Offsets are code points. They follow from the lengths of the matches and of the text
-    between them.
+    between them, which are added up for chunks of matches first: a list that grows match by
+    match would be copied each time.
     """
     pattern = PATTERNS[kind]
     shape = "array<struct<start:int,kind:int,end:int,found:string,before:string>>"
@@ -75,7 +78,30 @@ def _spans(text: Column, kind: str, context: int = 0) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
     )
     none = F.from_json(F.lit("[]"), shape)
-    zero = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+
+    def length(piece: Column) -> Column:
+        return F.length(piece["gap"]) + F.coalesce(F.length(piece["found"]), F.lit(0))
+
+    def chunks(pieces: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(pieces), F.lit(CHUNK))
+        return F.transform(starts, lambda at: F.slice(pieces, at, F.lit(CHUNK)))
+
+    def sized(chunk: Column) -> Column:
+        total = F.aggregate(chunk, F.lit(0), lambda n, piece: n + length(piece))
+        return F.struct(chunk.alias("pieces"), total.alias("size"))
+
+    def listed(parts: Column) -> Column:
+        def spans(part: Column, number: Column) -> Column:
+            before = F.slice(parts, F.lit(1), number)
+            at = F.aggregate(before, F.lit(0), lambda n, other: n + other["size"])
+            zero = F.struct(at.alias("at"), none.alias("spans"))
+            return F.aggregate(part["pieces"], zero, add, lambda state: state["spans"])
+
+        return F.flatten(F.transform(parts, spans))
+
+    def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+        """use(value), with the value worked out once."""
+        return F.transform(F.array(value), use)[0]
 
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["gap"])
@@ -94,7 +120,8 @@ def _spans(text: Column, kind: str, context: int = 0) -> Column:
 
     mark = "@" if kind == "email" else "+" if kind == "phone" else None
     possible = F.contains(text, F.lit(mark)) if mark else F.regexp_like(text, F.lit("[0-9]"))
-    found = F.aggregate(pieces, zero, add, lambda state: state["spans"])
+    parts = bound(pieces, lambda p: F.transform(chunks(p), sized))
+    found = bound(parts, listed)
     return F.when(possible, F.filter(found, lambda s: _valid(kind, s["found"]))).otherwise(none)
 
 

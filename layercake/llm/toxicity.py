@@ -25,7 +25,8 @@ WINDOW = 50  # words within which hits count as dense
 REMEMBERED = 500_000  # words whose match a task remembers at a time
 FEATURES = 6
 _TOKENS = re.compile(r"[^\W_]+")
-_QUOTED = re.compile(r'"[^"\n]*"|“[^”\n]*”|«[^»\n]*»|„[^“”\n]*[“”]')
+# A quotation ends where the next one opens, so that unclosed marks cost no search to the end.
+_QUOTED = re.compile(r'"[^"\n]*"|“[^“”\n]*”|«[^«»\n]*»|„[^„“”\n]*[“”]')
 
 
 def _errors_allowed(term: str) -> int:
@@ -114,7 +115,8 @@ def context_features(text: str | None, lexicon: FuzzyLexicon) -> list[float]:
     quoted: Counter[str] = Counter()
     for part in _QUOTED.findall(text):
         quoted.update(w for w in _TOKENS.findall(part) if lexicon[w] is not None)
-    cited = sum(min(n, sum(w == h[1] for h in hits)) for w, n in quoted.items())
+    hit = Counter(w for _, w, _ in hits)
+    cited = sum(min(n, hit[w]) for w, n in quoted.items())
     exact = sum(not e for _, _, e in hits)
     densest, first = 0, 0
     for last, (i, _, _) in enumerate(hits):

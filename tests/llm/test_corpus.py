@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -301,3 +302,33 @@ def test_personal_data_spans(spark, docs):
         2: ["+1 (222) 333-4444"],
         3: ["4111 1111-1111 1111"],
     }
+
+
+def test_headlines_and_sections_named_like_asides_stay_in_articles():
+    story = "<p>a story of some length that is the page's text</p>"
+    text = "a story of some length that is the page's text"
+    replies = "<div class=comment><p>a reply that is rather longer than the post itself</p></div>" * 9
+    links = "<div class=related-posts><a href=x>another story</a> <a href=y>one more</a></div>"
+    for page, want in (
+        (f"<article><header class=entry-header><h1>Title</h1></header>{story}</article>", f"Title\n{text}"),
+        (f"<article><div class=post-header><h1>Title</h1></div>{story}{links}</article>", f"Title\n{text}"),
+        (f"<article>{story}<h2 id=related-work>Others</h2><section id=search>{story}</section></article>",
+         f"{text}\nOthers\n{text}"),
+        (f"<body><div class=post>{story}</div><div id=comments>{replies}</div>", text),
+        (f"<body class='comments-open'><div class=post>{story}</div>", text),
+    ):
+        assert "\n".join(text for _, text, _ in main_text.blocks(page)) == want, page
+
+
+def test_long_texts_take_linear_time(spark):
+    # Each of these took minutes when the time grew with the square of the length.
+    start = time.monotonic()
+    assert main_text.article("<p>x</p>" + "<a " * 300_000 + "<!-- <a", None).startswith("x\n<a <a")
+    lexicon = toxicity.FuzzyLexicon(["badword"])
+    assert toxicity.context_features("badword " + "«" * 1_000_000, lexicon) is not None
+    numbers = " ".join(f"10.0.{i % 256}.1" for i in range(50_000))
+    table = spark.createDataFrame([(1, numbers)], "doc_id int, text string")
+    [row] = personal_data.find_personal_data(table, personal_data.fit(table)).collect()
+    assert len(row.found) == 50_000
+    assert all(numbers[s.start : s.end].startswith("10.0.") for s in row.found[::999])
+    assert time.monotonic() - start < 60
