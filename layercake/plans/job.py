@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +26,10 @@ from layercake.config import (
 from layercake.operators.quality import PK_FLAG
 from layercake.plans.layers import build_silver, numeric_summary, stamp_lineage
 from layercake.sinks.tables import TableStore
-from layercake.sources.csv import apply_types, infer_types
-from layercake.sources.discovery import detect_dataset_format, detect_format, reader_format
+from layercake.sources.delta import protocol_check
+from layercake.sources.discovery import detect_dataset_format, detect_format
 from layercake.sources.landing import LandingZone
-from layercake.sources.readers import read_format
+from layercake.sources.readers import read_contents
 
 
 class NoDataFiles(RuntimeError):
@@ -74,6 +73,21 @@ AUDIT_SCHEMA = (
 )
 
 
+def refused_table(params: RunParams) -> str:
+    return f"{params.catalog}.{params.schema_prefix}_audit.refused_tables"
+
+
+def report_refused(zone: LandingZone, params: RunParams, store: TableStore, run_id: str) -> None:
+    """Append (run_id, table_path, reason) for every table folder whose commit log can't be read.
+
+    The job loads the other folders; none is left out without a word.
+    """
+    checked = protocol_check(zone.delta_log).where(
+        ~F.col("readable") & F.startswith("table_path", F.lit(params.source_path))
+    )
+    store.append(checked.select(F.lit(run_id).alias("run_id"), "table_path", "reason"), refused_table(params))
+
+
 def runs_table(params: RunParams) -> str:
     return f"{params.catalog}.{params.schema_prefix}_audit.runs"
 
@@ -87,40 +101,6 @@ def resolve_format(zone: LandingZone, params: RunParams) -> str:
     )
 
 
-def read_contents(
-    zone: LandingZone, files: DataFrame, resolved_format: str, params: RunParams
-) -> DataFrame:
-    """Rows of a dataset's files, with columns for `key=value` folders of Parquet files.
-
-    Detection falls back to csv when it sees no known format at the top of the folder. Each
-    file is then read as what its own name says: Parquet, JSON Lines, or else CSV.
-    """
-    fmt = reader_format(resolved_format)
-    if not isinstance(zone, LandingZone):
-        return read_format(zone, files, fmt, source_path=params.source_path)
-    if fmt == "csv" and reader_format(params.source_format) != "csv":
-        path = F.lower("path")
-        holds = (
-            F.when(path.endswith(".parquet"), "parquet")
-            .when(F.regexp_like(path, F.lit(r"\.(json|jsonl|ndjson)(\.gz)?$")), "json")
-            .otherwise("csv")
-        )
-        formats = sorted(r[0] for r in files.select(holds).distinct().collect()) or ["csv"]
-    else:
-        holds, formats = F.lit(fmt), [fmt]
-    options = {"parquet": {"with_partitions": True}}
-    parts = [read_format(zone, files.where(holds == f), f, **options.get(f, {})) for f in formats]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def _typed(rows: DataFrame, store: TableStore, bronze: str) -> DataFrame:
-    """Give text columns the types their values fit, except those that Bronze keeps as text."""
-    stored = dict(store.read(bronze).dtypes) if store.register(bronze) else {}
-    open_ = [n for n, t in rows.dtypes if t == "string" and stored.get(n) != "string"]
-    text = [n for n in open_ if n != "_source_file"]
-    return apply_types(rows, infer_types(rows, text))
-
-
 def load_bronze_batch(
     zone: LandingZone,
     params: RunParams,
@@ -135,9 +115,10 @@ def load_bronze_batch(
     files = files if files is not None else zone.data_files(
         params.dataset, params.source_path, before
     )
-    rows = read_contents(zone, files, resolved_format, params)
-    if params.infer_types and reader_format(resolved_format) == "csv":
-        rows = _typed(rows, store, params.tables.bronze)
+    rows = read_contents(
+        zone, files, resolved_format, params.source_format, params.source_path,
+        stored=store.column_types(params.tables.bronze), infer_types=params.infer_types,
+    )
     rows = stamp_lineage(rows, run_id, ingest_ts)
     batch = f"b{run_id}-{uuid.uuid4().hex[:8]}"
     store.write_bronze(
@@ -202,6 +183,8 @@ def run_job(
     t = params.tables
     for name in (t.bronze, t.silver, t.gold):
         store.ensure_namespace(name)
+    if resolved == "delta" and isinstance(zone, LandingZone):
+        report_refused(zone, params, store, run_id)
     if params.engine == ENGINE_BATCH:
         load_bronze_batch(zone, params, store, resolved, run_id, ingest_ts, files=files)
     else:
@@ -271,7 +254,7 @@ def run_all(
         except NoDataFiles as exc:
             outcomes.append({**base, "status": "refused", "error": str(exc)})
         except Exception as exc:  # one dataset's failure must not stop the others
-            outcomes.append({**base, "status": "failed", "error": str(exc)[:500]})
+            outcomes.append({**base, "status": "failed", "error": str(exc)})
     schema = (
         "dataset string, resolved_format string, status string, bronze_table string, "
         "silver_table string, gold_table string, bronze_rows bigint, silver_rows bigint, "

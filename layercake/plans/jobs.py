@@ -17,6 +17,7 @@ from layercake.config import ENGINE_BATCH, MODE_FULL_REFRESH, MODE_INCREMENTAL,
 from layercake.functions.columns import col
 from layercake.operators.clean import clean_strings, trim_strings
 from layercake.operators.dedup import dedup_by_key, dedup_full_row
+from layercake.operators.history import value_history
 from layercake.operators.quality import (
     PK_FLAG,
     check_counts,
@@ -28,7 +29,9 @@ from layercake.operators.quality import (
 from layercake.plans.job import load_bronze_batch, rebuild_silver_gold, resolve_format, run_job
 from layercake.plans.layers import build_silver, numeric_summary
 from layercake.plans import reports
+from layercake.plans.marts import orders_and_returns
 from layercake.plans.runs import Workspace
+from layercake.sources.jsonl import CORRUPT
 from layercake.sources.readers import read_csv, read_format, read_json, read_parquet
 
 HOT_ACCOUNT = 42000042
@@ -75,6 +78,20 @@ def etl_csv_returns(spark: SparkSession, folder: str) -> DataFrame:
     return ws.store.read(params.tables.gold)
 
 
+def etl_finance_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch run of the date-partitioned finance_daily; year, month and day reach Gold."""
+    ws = Workspace.open(spark, folder)
+    params, _ = _batch_run(ws, "finance_daily")
+    return ws.store.read(params.tables.gold)
+
+
+def etl_delta_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch run of ledger: the live rows of every readable table folder; others are reported."""
+    ws = Workspace.open(spark, folder)
+    params, _ = _batch_run(ws, "ledger")
+    return ws.store.read(params.tables.gold)
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The audit row of one batch run of accounts, read back from the runs table."""
     from layercake.plans.job import runs_table
@@ -620,6 +637,28 @@ def gold_sensor_devices(spark: SparkSession, folder: str) -> DataFrame:
     return ws.store.read(params.tables.gold)
 
 
+def gold_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and returns side by side per month and region: distinct ids and amount totals."""
+    ws = Workspace.open(spark, folder)
+    orders = read_json(ws.zone, _files(ws, "orders")[1])
+    if CORRUPT in orders.columns:
+        orders = orders.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    silvers = [dedup_full_row(clean_strings(rows)) for rows in (orders, _returns_records(ws))]
+    gold = ws.params("orders").tables.gold
+    ws.store.overwrite(orders_and_returns(*silvers), gold)
+    return ws.store.read(gold)
+
+
+def account_region_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each account's region stayed the same, from all loaded rows."""
+    ws = Workspace.open(spark, folder)
+    _, files = _files(ws, "accounts")
+    rows = ws.zone.rows_of(files, keep=["listed_ts"])
+    rows = rows.select("id", "updated_ts", "region", "listed_ts", "file_id", "line_no")
+    latest = F.struct("listed_ts", "file_id", "line_no")
+    return value_history(clean_strings(rows), "id", "updated_ts", "region", latest)
+
+
 # -- Bronze loads over several runs ----------------------------------------------------------
 
 # The point in time at which the first of two loads sees the folder, in the multi-load jobs.
@@ -768,3 +807,27 @@ def silver_survivor_order(spark: SparkSession, folder: str) -> DataFrame:
     silver = ws.store.read(params.tables.silver)
     load = F.array_position(F.array(*[F.lit(r) for r in runs]), F.col("_ingest_run_id"))
     return silver.groupBy(load.cast("int").alias("load")).agg(F.count(F.lit(1)).alias("keys"))
+
+
+def bronze_partition_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows written and found again per load of accounts, after the catalog lost Bronze twice."""
+    ws = Workspace.open(spark, folder)
+    params = ws.params("accounts").with_(engine=ENGINE_BATCH, write_mode=MODE_INCREMENTAL)
+    bronze = params.tables.bronze
+    runs, written = [], []
+    for number, before in enumerate((FIRST_LOAD_CUTOFF, None), 1):
+        runs.append(_load(ws, params, number, before=before))
+        ws.store.forget(bronze)
+        read = ws.zone.rows_of(_files(ws, "accounts", before)[1])
+        written.append(read.agg(F.lit(number).alias("load"), F.count("*").alias("rows_written")))
+    ws.store.register(bronze)
+    load = F.array_position(F.array(*map(F.lit, runs)), F.col("_ingest_run_id")).cast("int")
+    found = ws.store.read(bronze).groupBy(load.alias("load")).agg(F.count("*").alias("n"))
+    counts = written[0].union(written[1]).where("rows_written > 0").join(found, "load", "left")
+    recovered = F.coalesce("n", F.lit(0))
+    return counts.select(
+        "load",
+        "rows_written",
+        recovered.alias("rows_recovered"),
+        (recovered == F.col("rows_written")).alias("recovered"),
+    )

@@ -433,3 +433,27 @@ SELECT f.path AS _source_file, count(*)::BIGINT AS "rows",
 FROM json_lines j JOIN files f USING (file_id)
 WHERE NOT regexp_matches(j.line, '^\\s*$') GROUP BY f.path
 """
+
+ACCOUNT_REGION_HISTORY_SQL = _ACCOUNTS_ROWS + """,
+one AS (
+  SELECT a.id, a.updated_ts, nullif(trim(a.region, ' '), '') AS region
+  FROM acc a JOIN drop_files d USING (file_id)
+  WHERE a.id IS NOT NULL AND a.updated_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.id, a.updated_ts
+                             ORDER BY d.listed_ts DESC, a.file_id DESC, a.line_no DESC) = 1),
+starts AS (
+  SELECT * FROM one
+  WINDOW w AS (PARTITION BY id ORDER BY updated_ts)
+  QUALIFY row_number() OVER w = 1 OR region IS DISTINCT FROM lag(region) OVER w)
+SELECT id, region, updated_ts AS valid_from,
+  lead(updated_ts) OVER (PARTITION BY id ORDER BY updated_ts) AS valid_to,
+  lead(updated_ts) OVER (PARTITION BY id ORDER BY updated_ts) IS NULL AS is_current
+FROM starts
+"""
+
+BRONZE_PARTITION_RECOVERY_SQL = " UNION ALL ".join(
+    f"SELECT {load} AS load, n AS rows_written, n AS rows_recovered, true AS recovered FROM ("
+    + "WITH" + _files_cte("accounts", before)
+    + "SELECT count(*)::BIGINT AS n FROM raw_rows r JOIN files f USING (file_id)) WHERE n > 0"
+    for load, before in ((1, "2026-02-15 00:00:00"), (2, None))
+)

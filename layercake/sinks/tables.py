@@ -9,8 +9,8 @@ rows and schema, on every run.
 
 Three-part names ``catalog.schema.table`` are used directly when the catalog is configured
 in the session; otherwise the table lives in the session catalog, in a database named
-``<catalog>_<schema>``. Each table keeps its schema as a JSON artifact in ``_schema/`` next to
-its data, which lets a new process register an existing table again.
+``<catalog>_<schema>``. Each table keeps its schemas as JSON in ``_schema/`` next to its data, one
+file for each version, which lets a new process register an existing table again.
 """
 
 from __future__ import annotations
@@ -62,6 +62,10 @@ class SchemaConflict(ValueError):
     """A load whose column type cannot be stored in the table without losing information."""
 
 
+class MissingSchema(RuntimeError):
+    """A folder that holds a table's data but no schema to read it with."""
+
+
 class TableStore:
     """Creates, writes and reads the layer tables of a warehouse folder."""
 
@@ -109,17 +113,46 @@ class TableStore:
     # -- schema artifacts ----------------------------------------------------------------
 
     def _save_schema(self, name: str, schema: T.StructType) -> None:
-        text = json.dumps(schema.jsonValue())
+        """Add a file with the new version; earlier ones stay, so a failed write loses nothing."""
+        versions = self._schema_versions(name)
+        entry = {"version": max(versions, default=0) + 1, "schema": schema.jsonValue()}
         (
-            self.spark.createDataFrame([(text,)], "value string")
+            self.spark.createDataFrame([(json.dumps(entry),)], "value string")
             .coalesce(1)
-            .write.mode("overwrite")
+            .write.mode("append")
             .text(self.location(name) + "/_schema")
         )
 
-    def saved_schema(self, name: str) -> T.StructType:
-        row = self.spark.read.text(self.location(name) + "/_schema").first()
-        return T.StructType.fromJson(json.loads(row["value"]))
+    def _schema_versions(self, name: str) -> dict[int, dict]:
+        try:
+            rows = self.spark.read.text(self.location(name) + "/_schema").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        return {e["version"]: e["schema"] for e in (json.loads(r["value"]) for r in rows)}
+
+    def saved_schema(self, name: str) -> T.StructType | None:
+        """The latest stored schema, or None if the table was never stored.
+
+        Data without a schema raises `MissingSchema`: it must not pass for an empty table.
+        """
+        if versions := self._schema_versions(name):
+            return T.StructType.fromJson(versions[max(versions)])
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        try:
+            found = files.load(self.location(name)).select("path").first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        if found is not None:
+            raise MissingSchema(f"{name}: there is data, such as {found['path']}, but no schema")
+        return None
+
+    def column_types(self, name: str) -> dict[str, str]:
+        """The types of a Bronze table's columns; empty if nothing is stored yet."""
+        return dict(self.read(name).dtypes) if self.register(name) else {}
 
     # -- replace (Silver, Gold, run tables) ------------------------------------------------
 
@@ -158,16 +191,13 @@ class TableStore:
     def register(self, name: str) -> bool:
         """Register an existing Bronze folder in this session's catalog (after a restart).
 
-        Returns False when there is nothing stored yet. Any other failure to read the stored
-        schema is raised: taking it for an empty folder would hide the rows already loaded.
+        Returns False when there is nothing stored yet. Any failure to read the stored schema is
+        raised: taking it for an empty folder would hide the rows already loaded.
         """
         if self.exists(name):
             return True
-        try:
-            schema = self.saved_schema(name)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        schema = self.saved_schema(name)
+        if schema is None:
             return False
         self.ensure_namespace(name)
         self._create_bronze(name, schema)
@@ -202,12 +232,15 @@ class TableStore:
                 out.append(F.col(quote(src.name)).cast(f.dataType).alias(f.name))
         return df.select(*out)
 
-    def write_bronze(self, df: DataFrame, name: str, batch: str, replace_all: bool = False) -> None:
+    def write_bronze(
+        self, df: DataFrame, name: str, batch: str, replace_all: bool = False, reads_table: bool = False
+    ) -> None:
         """Write one load into its own `_ingest_batch` partition, or replace all rows.
 
         Writing the same batch again replaces that partition only, so a replayed stream
         micro-batch leaves no duplicates. A table that is stored but not in this session's
-        catalog is registered first, so earlier loads stay.
+        catalog is registered first, so earlier loads stay. Pass `reads_table` if `df` itself
+        reads the table; it must then have rows.
         """
         self.ensure_namespace(name)
         created = not self.register(name)
@@ -218,31 +251,56 @@ class TableStore:
         if created or len(aligned.schema.fields) != len(before.fields):
             # the stored schema lets a new process register the table again
             self._save_schema(name, self.read(name).schema)
+        if replace_all:
+            self._insert_overwrite(aligned.withColumn(BATCH_COLUMN, F.lit(batch)), name, "")
+        elif reads_table:
+            rows = aligned.withColumn(BATCH_COLUMN, F.lit(batch))
+            self._insert_overwrite(rows, name, f"PARTITION ({BATCH_COLUMN})", mode="dynamic")
+        else:
+            self._insert_overwrite(aligned, name, f"PARTITION ({BATCH_COLUMN} = '{batch}')")
+
+    def _insert_overwrite(self, rows: DataFrame, name: str, partition: str, mode: str = "static") -> None:
+        """Overwrite the table, or the partitions named or (in dynamic mode) written to."""
         # the load may come from another session (a stream micro-batch); its temp view and
         # the insert must run in that session
-        session = aligned.sparkSession
+        session = rows.sparkSession
         view = f"bronze_load_{uuid.uuid4().hex}"
-        aligned.createOrReplaceTempView(view)
-        cols = ", ".join(quote(c) for c in aligned.columns)
+        rows.createOrReplaceTempView(view)
+        cols = ", ".join(quote(c) for c in rows.columns)
         previous = session.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
         try:
             target = self.ident(name).sql
-            if replace_all:
-                session.sql(
-                    f"INSERT OVERWRITE TABLE {target} SELECT {cols}, '{batch}' AS {BATCH_COLUMN} "
-                    f"FROM {view}"
-                )
-            else:
-                session.sql(
-                    f"INSERT OVERWRITE TABLE {target} PARTITION ({BATCH_COLUMN} = '{batch}') "
-                    f"SELECT {cols} FROM {view}"
-                )
+            session.sql(f"INSERT OVERWRITE TABLE {target} {partition} SELECT {cols} FROM {view}")
         finally:
             session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             session.catalog.dropTempView(view)
         self.spark.catalog.refreshTable(self.ident(name).sql)
 
+    def replace_rows(self, name: str, fresh: DataFrame, outdated: DataFrame, key: str, batch: str) -> None:
+        """Replace the Bronze rows whose `key` is listed in `outdated` by the `fresh` rows.
+
+        Only loads that hold such rows are touched. Their other rows, unchanged, move to a
+        partition beside the old one, which is emptied after that. Repeating a call that was
+        interrupted, with the same batch id, completes it: nothing is lost or doubled.
+        """
+        self.write_bronze(fresh, name, batch)
+        table = self.read(name, with_batch=True)
+        loads = table.where(F.col(BATCH_COLUMN) != batch)
+        keys = outdated.select(key).distinct()
+        touched = loads.join(keys, key, "left_semi").select(BATCH_COLUMN).distinct()
+        parts = sorted(r[0] for r in touched.collect())
+        if not parts:
+            return
+        moved = F.concat(F.substring_index(BATCH_COLUMN, "~", 1), F.lit(f"~{batch}"))
+        kept = loads.where(F.col(BATCH_COLUMN).isin(parts)).join(keys, key, "left_anti")
+        kept = kept.select(*[quote(c) for c in table.columns[:-1]], moved.alias(BATCH_COLUMN))
+        # In dynamic mode, only the partitions that get rows are written.
+        self._insert_overwrite(kept, name, f"PARTITION ({BATCH_COLUMN})", mode="dynamic")
+        nothing = self.spark.createDataFrame([], self.read(name).schema)
+        for part in parts:
+            self.write_bronze(nothing, name, part)
+
     def forget(self, name: str) -> None:
         """Remove the table from this session's catalog; its stored files stay in place."""
         if self.exists(name):

@@ -142,20 +142,16 @@ INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp", "st
 
 
 def _fits(value, type_name: str):
-    """Whether a text can take a type without losing anything, such as a leading zero."""
-    if type_name in ("int", "bigint"):
-        return F.coalesce(value.try_cast(type_name).cast("string") == value, F.lit(False))
+    """Whether a text can take a type and come back from it unchanged."""
     if type_name == "double":
-        plain = F.regexp_like(value, F.lit(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z"))
+        # Large numbers would come back with an exponent, but in plain form they are the same.
+        plain = F.regexp_like(value, F.lit(r"^(-?[1-9][0-9]*|-?0(?=\..)|0)(\.[0-9]*[1-9])?\z"))
         return plain & (F.length(F.regexp_replace(value, "[^0-9]", "")) <= 15)
-    if type_name == "boolean":
-        return F.lower(value).isin("true", "false")
-    if type_name == "date":
-        iso = F.regexp_like(value, F.lit(r"^\d{4}-\d{2}-\d{2}$"))
-        return iso & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
-    if type_name == "timestamp":
-        return F.try_to_timestamp(value).isNotNull()
-    return F.lit(True)
+    typed = {
+        "date": F.try_to_date(value, "yyyy-MM-dd"),
+        "timestamp": F.try_to_timestamp(value),
+    }.get(type_name, value.try_cast(type_name))
+    return F.coalesce(typed.cast("string") == value, F.lit(False))
 
 
 def infer_types(records: DataFrame, columns: list[str]) -> dict[str, str]:
@@ -163,8 +159,9 @@ def infer_types(records: DataFrame, columns: list[str]) -> dict[str, str]:
 
     Integers that fit give int, larger ones bigint, other numbers double, true/false
     boolean, ISO dates date, other timestamps timestamp; anything else, or a column with no
-    value, is string. So is a column with a number that a cast would change: padded with
-    spaces or zeros, signed with +, or of more digits than a double keeps.
+    value, is string. So is a column with a value that a cast would change: a number padded
+    with spaces or zeros (such as 1.10), signed with + or of more digits than a double keeps, a
+    time without a date or with an offset, or a month without a day.
     """
     if not columns:
         return {}

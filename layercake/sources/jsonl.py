@@ -14,13 +14,18 @@ string. Nulls never change a type.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from layercake.functions.strings import is_blank_line
 
 CORRUPT = "_corrupt_record"
+# Values whose type doesn't fit their stored column, as text by column name.
+UNFIT = "_unfit_values"
+UNFIT_TYPE = "map<string,string>"
 # Name of the parser's own corrupt-text field while a line is parsed.
 _BAD = "__malformed_line"
 
@@ -58,14 +63,18 @@ def variant_type_to_sql(type_text: str) -> str:
     return type_text
 
 
-def simple_type_names(spark, schema: list[tuple[str, str]]) -> dict[str, str]:
-    """Lower-case Spark SQL names of the given types, as Spark itself prints them."""
+def _data_types(spark, schema: list[tuple[str, str]]) -> dict[str, T.DataType]:
     if not schema:
         return {}
     parsed = spark.range(0).select(
         F.from_json(F.lit("{}"), schema_ddl(schema)).alias("s")
     ).schema["s"].dataType
-    return {f.name: f.dataType.simpleString() for f in parsed.fields}
+    return {f.name: f.dataType for f in parsed.fields}
+
+
+def simple_type_names(spark, schema: list[tuple[str, str]]) -> dict[str, str]:
+    """Lower-case Spark SQL names of the given types, as Spark itself prints them."""
+    return {name: dt.simpleString() for name, dt in _data_types(spark, schema).items()}
 
 
 def infer_top_level_types(lines: DataFrame, group_by: list[str] | None = None) -> DataFrame:
@@ -102,28 +111,76 @@ def infer_schema(lines: DataFrame) -> list[tuple[str, str]]:
     Only one row per distinct top-level key reaches the driver. `_corrupt_record` is added
     last when any non-blank line is not a JSON object.
     """
+    return _inferred(lines)[0]
+
+
+def _inferred(lines: DataFrame) -> tuple[list[tuple[str, str]], set[str]]:
+    """The inferred schema, and the keys that never hold anything but null."""
     rows = infer_top_level_types(lines).collect()
     schema = sorted((r["column"], variant_type_to_sql(r["variant_type"])) for r in rows)
     has_corrupt = lines.where(is_corrupt(F.col("line"))).limit(1).count() > 0
     if has_corrupt and all(name != CORRUPT for name, _ in schema):
         schema.append((CORRUPT, "string"))
-    return schema
+    return schema, {r["column"] for r in rows if r["variant_type"] == "VOID"}
+
+
+def _covers(stored: T.DataType, found: T.DataType) -> bool:
+    """Whether a nested type has a place for everything that another one holds."""
+    if isinstance(stored, T.StructType) and isinstance(found, T.StructType):
+        types = {f.name: f.dataType for f in stored.fields}
+        return all(f.name in types and _covers(types[f.name], f.dataType) for f in found.fields)
+    if isinstance(stored, T.ArrayType) and isinstance(found, T.ArrayType):
+        return _covers(stored.elementType, found.elementType)
+    wider = isinstance(stored, T.DoubleType) and isinstance(found, T.LongType)
+    return stored == found or wider or isinstance(stored, T.StringType)
+
+
+def schema_onto(lines: DataFrame, stored: dict[str, str]) -> tuple[list[tuple[str, str]], list[str]]:
+    """A schema for lines that go into a table with the given column types.
+
+    Known keys keep their stored types, and new ones are inferred. If values may not fit any more,
+    the schema gets a column for their text (see `parse_lines`). The second result names the
+    nested columns that hold keys the stored type has no place for.
+    """
+    inferred, empty = _inferred(lines)
+    known = [(n, stored[n], t) for n, t in inferred if n in stored and n not in (CORRUPT, *empty)]
+    schema = [(n, stored.get(n, t)) for n, t in inferred]
+    was = _data_types(lines.sparkSession, [(n, t) for n, t, _ in known])
+    now = _data_types(lines.sparkSession, [(n, t) for n, _, t in known])
+    changed = [n for n in now if not _covers(was[n], now[n])]
+    if changed:
+        schema = [c for c in schema if c[0] != CORRUPT] + [(UNFIT, UNFIT_TYPE), (CORRUPT, "string")]
+    return schema, [n for n in changed if isinstance(was[n], (T.StructType, T.ArrayType))]
+
+
+def fitted_or_not(column: str, columns: list[str]) -> Column:
+    """A column's values as text, wherever a load had to put them."""
+    text = F.col(column).cast("string")
+    return F.coalesce(text, F.col(UNFIT)[column]) if UNFIT in columns else text
 
 
 def schema_ddl(schema: list[tuple[str, str]]) -> str:
     return ", ".join("`" + n.replace("`", "``") + "` " + t for n, t in schema)
 
 
-def parse_lines(lines: DataFrame, schema: list[tuple[str, str]], keep: list[str]) -> DataFrame:
+def parse_lines(
+    lines: DataFrame,
+    schema: list[tuple[str, str]],
+    keep: list[str],
+    reshaped: Sequence[str] = (),
+) -> DataFrame:
     """Parse non-blank lines with a schema; non-object lines go to `_corrupt_record`.
 
     Blank lines give no row. A valid object gives its top-level values (missing keys null);
     any other line gives nulls, and its exact text in `_corrupt_record` when the schema has
     that column. A number read into a string column keeps its JSON text. A value that doesn't
-    fit its column's type is null, the other values stay, and the text is kept as well.
+    fit its column's type is null, the other values stay, and the text is kept as well: of the
+    value alone in `_unfit_values` when the schema has that column, else of the whole line. The
+    columns named in `reshaped` always have their values' text kept there.
     """
-    names = [n for n, _ in schema if n != CORRUPT]
-    fields = [(n, t) for n, t in schema if n != CORRUPT]
+    names = [n for n, _ in schema if n not in (CORRUPT, UNFIT)]
+    fields = [(n, t) for n, t in schema if n not in (CORRUPT, UNFIT)]
+    keep_unfit = any(n == UNFIT for n, _ in schema)
     keep_corrupt = any(n == CORRUPT for n, _ in schema)
     nonblank = lines.where(~is_blank_line(F.col("line")))
     keep_cols = [F.col(k) for k in keep]
@@ -133,11 +190,23 @@ def parse_lines(lines: DataFrame, schema: list[tuple[str, str]], keep: list[str]
     parsed = F.from_json(
         F.col("line"), ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
     )
-    shaped = parsed_object(F.col("line")).isNotNull()
+    obj = parsed_object(F.col("line"))
+    unfit = F.lit(None).cast(UNFIT_TYPE)
+    if keep_unfit:
+        missing = [F.when(parsed.getField(n).isNull(), F.lit(n)) for n in names if n not in reshaped]
+        open_ = F.array(*missing, *map(F.lit, reshaped))
+        texts = F.transform_values(
+            obj.cast("map<string,variant>"), lambda _, v: F.try_variant_get(v, "$", "string")
+        )
+        left = F.map_filter(texts, lambda k, v: v.isNotNull() & F.array_contains(open_, k))
+        unfit = F.when(F.size(left) > 0, left)
     staged = nonblank.select(
-        F.col("line"), parsed.alias("__parsed"), shaped.alias("__object"), *keep_cols
+        F.col("line"), parsed.alias("__parsed"), obj.isNotNull().alias("__object"),
+        unfit.alias("__unfit"), *keep_cols,
     )
-    whole = F.col("__object") & F.col(f"__parsed.{_BAD}").isNull()
+    fits = F.col(f"__parsed.{_BAD}").isNull() | F.col("__unfit").isNotNull()
     values = [F.when(F.col("__object"), F.col("__parsed").getField(n)).alias(n) for n in names]
-    corrupt = [F.when(~whole, F.col("line")).alias(CORRUPT)] if keep_corrupt else []
-    return staged.select(*values, *corrupt, *keep_cols)
+    extra = [F.col("__unfit").alias(UNFIT)] if keep_unfit else []
+    if keep_corrupt:
+        extra.append(F.when(~(F.col("__object") & fits), F.col("line")).alias(CORRUPT))
+    return staged.select(*values, *extra, *keep_cols)

@@ -7,6 +7,8 @@ format other than the resolved one are left out, as they would not parse.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def partition_values(relative_path) -> F.Column:
             kv,
             lambda s: F.struct(
                 F.substring_index(s, "=", 1).alias("k"),
-                F.substring(s, F.instr(s, "=") + 1, 1 << 20).alias("v"),
+                F.substring(s, F.instr(s, "=") + 1, F.length(s)).alias("v"),
             ),
         )
     )
@@ -59,9 +61,10 @@ def partition_columns(files: DataFrame) -> list[tuple[str, str]]:
     is int (bigint when one does not fit), otherwise string. One row per key reaches the
     driver.
     """
-    pv = files.select(F.explode(partition_values(F.col("relative_path"))).alias("k", "v"))
-    if not pv.columns:
+    first_path = files.select("relative_path").where(F.instr("relative_path", "=") > 0).first()
+    if first_path is None:
         return []
+    pv = files.select(F.explode(partition_values(F.col("relative_path"))).alias("k", "v"))
     is_int = F.regexp_like(F.col("v"), F.lit(r"^[+-]?[0-9]+$"))
     rows = (
         pv.groupBy("k")
@@ -72,10 +75,8 @@ def partition_columns(files: DataFrame) -> list[tuple[str, str]]:
         .collect()
     )
     order = {r["k"]: i for i, r in enumerate(rows)}
-    first_path = files.select("relative_path").where(F.instr("relative_path", "=") > 0).first()
-    if first_path is not None:
-        segs = [s.split("=", 1)[0] for s in first_path["relative_path"].split("/")[:-1] if "=" in s]
-        order = {k: i for i, k in enumerate(segs + [k for k in order if k not in segs])}
+    segs = [s.split("=", 1)[0] for s in first_path["relative_path"].split("/")[:-1] if "=" in s]
+    order = {k: i for i, k in enumerate(segs + [k for k in order if k not in segs])}
     out = []
     for r in sorted(rows, key=lambda r: order.get(r["k"], 1 << 20)):
         out.append((r["k"], "int" if r["as_int"] else "bigint" if r["as_long"] else "string"))
@@ -96,12 +97,15 @@ def read_parquet(zone: LandingZone, files: DataFrame, with_partitions: bool = Fa
 
 
 def read_json(
-    zone: LandingZone, files: DataFrame, schema: list[tuple[str, str]] | None = None
+    zone: LandingZone, files: DataFrame, stored: dict[str, str] | None = None
 ) -> DataFrame:
-    """Rows of JSON Lines files with an inferred (or given) top-level schema."""
+    """Rows of JSON Lines files with an inferred top-level schema.
+
+    For rows that go into a table, `stored` gives its column types; see `jsonl.schema_onto`.
+    """
     lines = zone.lines_of(files, "json", keep=["path"])
-    schema = schema if schema is not None else jsonl.infer_schema(lines)
-    parsed = jsonl.parse_lines(lines, schema, keep=["path"])
+    schema, reshaped = jsonl.schema_onto(lines, stored or {})
+    parsed = jsonl.parse_lines(lines, schema, keep=["path"], reshaped=reshaped)
     return parsed.withColumnRenamed("path", "_source_file")
 
 
@@ -159,3 +163,46 @@ def read_format(
         f"format {resolved_format!r} has no content in this landing zone; "
         "read such folders from storage with layercake.sources.files.read_folder"
     )
+
+
+def read_contents(
+    zone,
+    files: DataFrame,
+    resolved_format: str,
+    declared_format: str | None = None,
+    source_path: str | None = None,
+    stored: dict[str, str] | None = None,
+    infer_types: bool = False,
+) -> DataFrame:
+    """Rows of a dataset's files for a table whose column types are `stored`.
+
+    Detection falls back to csv when it sees no known format at the top of the folder. Each
+    file is then read as what its own name says: Parquet, JSON Lines, or else CSV. Parquet files
+    get columns for their `key=value` folders. With `infer_types`, text columns of CSV files get
+    the types that their values fit, except those that the table keeps as text.
+    """
+    fmt, stored = reader_format(resolved_format), stored or {}
+
+    def typed(rows: DataFrame) -> DataFrame:
+        text = [n for n, t in rows.dtypes if t == "string" and stored.get(n) != "string"]
+        text = [n for n in text if n != "_source_file"]
+        return csv_source.apply_types(rows, csv_source.infer_types(rows, text))
+
+    if not isinstance(zone, LandingZone):
+        rows = read_format(zone, files, fmt, source_path=source_path)
+        return typed(rows) if infer_types and fmt == "csv" else rows
+    if fmt == "csv" and reader_format(declared_format or "") != "csv":
+        path = F.lower("path")
+        holds = (
+            F.when(path.endswith(".parquet"), "parquet")
+            .when(F.regexp_like(path, F.lit(r"\.(json|jsonl|ndjson)(\.gz)?$")), "json")
+            .otherwise("csv")
+        )
+        formats = sorted(r[0] for r in files.select(holds).distinct().collect()) or ["csv"]
+    else:
+        holds, formats = F.lit(fmt), [fmt]
+    options = {"parquet": {"with_partitions": True}, "json": {"stored": stored}}
+    parts = [read_format(zone, files.where(holds == f), f, **options.get(f, {})) for f in formats]
+    if infer_types:
+        parts = [typed(rows) if f == "csv" else rows for f, rows in zip(formats, parts)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

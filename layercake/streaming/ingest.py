@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 from layercake.config import RunParams, new_run_id
 from layercake.plans.layers import stamp_lineage
 from layercake.sinks.tables import BATCH_COLUMN, TableStore
-from layercake.sources import jsonl
 from layercake.sources.discovery import reader_format
 from layercake.sources.landing import (
     LISTING_COLUMNS,
@@ -39,7 +38,7 @@ from layercake.sources.landing import (
     relative_path,
     relative_to_folder,
 )
-from layercake.sources.readers import files_for_format, read_format
+from layercake.sources.readers import read_contents
 
 
 def ledger_name(params: RunParams) -> str:
@@ -59,24 +58,6 @@ class StreamRun:
     batches: list[int] = field(default_factory=list)
 
 
-def _json_schema_for(store: TableStore, bronze: str, lines: DataFrame) -> list[tuple[str, str]]:
-    """Known Bronze columns keep their stored types; keys seen for the first time are inferred.
-
-    If a known key now has values of another type, lines that don't fit keep their text in
-    `_corrupt_record`, so no value is lost.
-    """
-    inferred = jsonl.infer_schema(lines)
-    if not store.exists(bronze):
-        return inferred
-    stored = {f.name: f.dataType.simpleString() for f in store.read(bronze).schema.fields}
-    now = jsonl.simple_type_names(store.spark, inferred)
-    drifted = any(stored.get(n, now[n]) not in (now[n], "string") for n, _ in inferred)
-    schema = [(n, stored.get(n, t)) for n, t in inferred]
-    if drifted and all(n != jsonl.CORRUPT for n, _ in schema):
-        schema.append((jsonl.CORRUPT, "string"))
-    return schema
-
-
 def _load_batch(
     batch_df: DataFrame,
     batch_id: int,
@@ -106,19 +87,13 @@ def _load_batch(
     # once cached, the files have a measured size, by which Spark picks the join with their content
     candidates.count()
     try:
-        fmt = reader_format(resolved_format)
-        if not isinstance(zone, LandingZone):
-            # storage readers need at least one path; an empty batch only updates the ledger
-            rows = (
-                read_format(zone, new_files, fmt, source_path=params.source_path)
-                if new_files.limit(1).count() > 0
-                else None
+        # an empty batch only updates the ledger
+        rows = None
+        if new_files.limit(1).count() > 0:
+            rows = read_contents(
+                zone, new_files, resolved_format, params.source_format, params.source_path,
+                stored=store.column_types(bronze),
             )
-        elif fmt == "json":
-            lines = zone.lines_of(files_for_format(new_files, fmt), "json", keep=["path"])
-            rows = read_format(zone, new_files, fmt, schema=_json_schema_for(store, bronze, lines))
-        else:
-            rows = read_format(zone, new_files, fmt)
         if rows is not None:
             store.write_bronze(stamp_lineage(rows, run.run_id, ingest_ts), bronze, batch)
         # every candidate of this batch is recorded; a path already loaded earlier stays

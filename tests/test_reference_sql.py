@@ -12,6 +12,8 @@ import pytest
 from layercake.plans import jobs, oracle
 
 CASES = {
+    "account_region_history": (jobs.account_region_history, oracle.ACCOUNT_REGION_HISTORY_SQL),
+    "bronze_partition_recovery": (jobs.bronze_partition_recovery, oracle.BRONZE_PARTITION_RECOVERY_SQL),
     "whitespace_anomalies": (jobs.whitespace_anomalies, oracle.WHITESPACE_ANOMALIES_SQL),
     "numeric_special_values": (jobs.numeric_special_values, oracle.NUMERIC_SPECIAL_VALUES_SQL),
     "late_arrivals": (jobs.late_arrivals, oracle.LATE_ARRIVALS_SQL),
