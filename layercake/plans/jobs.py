@@ -27,11 +27,12 @@ from layercake.operators.quality import (
     layer_counts as count_layer,
 )
 from layercake.plans.job import load_bronze_batch, rebuild_silver_gold, resolve_format, run_job
-from layercake.plans.layers import build_silver, numeric_summary
+from layercake.plans.layers import build_silver, numeric_summary, stamp_lineage
 from layercake.plans import reports
-from layercake.plans.marts import orders_and_returns
+from layercake.plans.marts import orders_and_returns, plain_number
 from layercake.plans.runs import Workspace
-from layercake.sources.jsonl import CORRUPT
+from layercake.sources.jsonl import CORRUPT, UNFIT, fitted_or_not
+from layercake.sources.mixed import union_formats
 from layercake.sources.readers import read_csv, read_format, read_json, read_parquet
 
 HOT_ACCOUNT = 42000042
@@ -783,6 +784,36 @@ def bronze_mixed_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bronze_all_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the mixed folder partner_mix, whatever its format, from one Bronze table."""
+    ws = Workspace.open(spark, folder)
+    params, files = _files(ws, "partner_mix")
+    path = F.lower("path")
+    parquet, lines = path.endswith(".parquet"), F.regexp_like(path, F.lit(r"\.(json|jsonl|ndjson)(\.gz)?$"))
+    kinds = {"parquet": parquet, "json": ~parquet & lines, "csv": ~parquet & ~lines}
+    found = [k for k, of_kind in kinds.items() if files.where(of_kind).limit(1).count()]
+    rows = union_formats([read_format(ws.zone, files.where(kinds[k]), k) for k in found])
+    run_id = new_run_id(ws.ingest_ts)
+    ws.store.write_bronze(stamp_lineage(rows, run_id, ws.ingest_ts), params.tables.bronze, run_id)
+    amount = plain_number(F.trim(F.col(UNFIT)["amount"]))
+    bronze = ws.store.read(params.tables.bronze)
+    return bronze.select(
+        "_source_file",
+        fitted_or_not("id", bronze.columns).alias("id"),
+        "name",
+        "region",
+        F.coalesce(plain_number(F.col("amount")), amount).alias("amount"),
+    )
+
+
+def ledger_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every readable ledger table at each version of its log: live files, rows and changes."""
+    from layercake.sources.delta import version_history
+
+    ws = Workspace.open(spark, folder)
+    return version_history(ws.zone.delta_log, ws.zone.current_listing(), ws.zone.parquet_rows, "id")
+
+
 def etl_all_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """The batch job for every registered dataset; one outcome row each."""
     from layercake.plans.job import run_all

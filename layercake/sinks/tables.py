@@ -3,9 +3,13 @@
 Bronze is partitioned by ``_ingest_batch``, one value per load or stream micro-batch, and
 every load is written with ``INSERT OVERWRITE ... PARTITION (_ingest_batch = ...)``: a fresh
 batch id appends, and a replayed micro-batch overwrites exactly its own earlier output.
-A full refresh overwrites all partitions. New columns are added with ``ALTER TABLE ADD
-COLUMNS`` before a write, so older rows read null there. Silver and Gold are replaced,
-rows and schema, on every run.
+New columns are added with ``ALTER TABLE ADD COLUMNS`` before a write, so older rows read null
+there.
+
+Silver and Gold are replaced, rows and schema, on every run, and so is Bronze by a full refresh.
+A table's folder has two places for its data. The new rows are written to the one that is not in
+use, and the table is pointed there when they are complete. A write that fails halfway leaves the
+old table as it was.
 
 Three-part names ``catalog.schema.table`` are used directly when the catalog is configured
 in the session; otherwise the table lives in the session catalog, in a database named
@@ -28,6 +32,7 @@ from layercake.config import safe_name
 from layercake.functions.columns import quote
 
 BATCH_COLUMN = "_ingest_batch"
+PLACES = ("a", "b")  # folders that a table's data is written to in turn
 
 # Lossless widenings accepted when a load brings a column with another type.
 _WIDENS = {
@@ -112,10 +117,18 @@ class TableStore:
 
     # -- schema artifacts ----------------------------------------------------------------
 
-    def _save_schema(self, name: str, schema: T.StructType) -> None:
-        """Add a file with the new version; earlier ones stay, so a failed write loses nothing."""
+    def _save_schema(self, name: str, schema: T.StructType, place: str | None = None) -> None:
+        """Add a file with the new version; earlier ones stay, so a failed write loses nothing.
+
+        `place` tells where the data now is, if that changes.
+        """
         versions = self._schema_versions(name)
-        entry = {"version": max(versions, default=0) + 1, "schema": schema.jsonValue()}
+        last = versions[max(versions)] if versions else {"place": PLACES[0]}
+        entry = {
+            "version": max(versions, default=0) + 1,
+            "schema": schema.jsonValue(),
+            "place": place or last["place"],
+        }
         (
             self.spark.createDataFrame([(json.dumps(entry),)], "value string")
             .coalesce(1)
@@ -130,7 +143,11 @@ class TableStore:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return {}
-        return {e["version"]: e["schema"] for e in (json.loads(r["value"]) for r in rows)}
+        return {e["version"]: e for e in (json.loads(r["value"]) for r in rows)}
+
+    def _saved_place(self, name: str) -> str:
+        versions = self._schema_versions(name)
+        return versions[max(versions)]["place"] if versions else PLACES[0]
 
     def saved_schema(self, name: str) -> T.StructType | None:
         """The latest stored schema, or None if the table was never stored.
@@ -138,7 +155,7 @@ class TableStore:
         Data without a schema raises `MissingSchema`: it must not pass for an empty table.
         """
         if versions := self._schema_versions(name):
-            return T.StructType.fromJson(versions[max(versions)])
+            return T.StructType.fromJson(versions[max(versions)]["schema"])
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         try:
             found = files.load(self.location(name)).select("path").first()
@@ -157,14 +174,20 @@ class TableStore:
     # -- replace (Silver, Gold, run tables) ------------------------------------------------
 
     def overwrite(self, df: DataFrame, name: str, keep_schema: bool = False) -> None:
-        """Replace the table's rows and schema (optionally keeping a schema artifact)."""
+        """Replace the table's rows and schema (optionally keeping a schema artifact).
+
+        The old table stays readable until the new rows are complete.
+        """
         self.ensure_namespace(name)
-        (
-            df.write.mode("overwrite")
-            .format("parquet")
-            .option("path", self.location(name))
-            .saveAsTable(self.ident(name).sql)
-        )
+        place = PLACES[0]
+        if self.exists(name):
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.ident(name).sql}")
+            used = described.where("col_name = 'Location'").first()["data_type"]
+            place = PLACES[used.rstrip("/").endswith(PLACES[0])]
+        path = f"{self.location(name)}/{place}"
+        df.write.mode("overwrite").parquet(path)
+        self.forget(name)
+        self.spark.catalog.createTable(self.ident(name).sql, path, "parquet", df.schema)
         if keep_schema:
             self._save_schema(name, df.schema)
 
@@ -181,11 +204,11 @@ class TableStore:
 
     # -- Bronze ----------------------------------------------------------------------------
 
-    def _create_bronze(self, name: str, schema: T.StructType) -> None:
+    def _create_bronze(self, name: str, schema: T.StructType, place: str) -> None:
         cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.ident(name).sql} ({cols}, {BATCH_COLUMN} string) "
-            f"USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.location(name)}'"
+            f"USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.location(name)}/{place}'"
         )
 
     def register(self, name: str) -> bool:
@@ -200,7 +223,7 @@ class TableStore:
         if schema is None:
             return False
         self.ensure_namespace(name)
-        self._create_bronze(name, schema)
+        self._create_bronze(name, schema, self._saved_place(name))
         self.spark.sql(f"ALTER TABLE {self.ident(name).sql} RECOVER PARTITIONS")
         return True
 
@@ -235,7 +258,7 @@ class TableStore:
     def write_bronze(
         self, df: DataFrame, name: str, batch: str, replace_all: bool = False, reads_table: bool = False
     ) -> None:
-        """Write one load into its own `_ingest_batch` partition, or replace all rows.
+        """Write one load into its own `_ingest_batch` partition, or replace all rows by it.
 
         Writing the same batch again replaces that partition only, so a replayed stream
         micro-batch leaves no duplicates. A table that is stored but not in this session's
@@ -245,14 +268,20 @@ class TableStore:
         self.ensure_namespace(name)
         created = not self.register(name)
         if created:
-            self._create_bronze(name, df.schema)
+            self._create_bronze(name, df.schema, PLACES[0])
         before = self.read(name).schema
         aligned = self._merge_schema(df, name)
         if created or len(aligned.schema.fields) != len(before.fields):
             # the stored schema lets a new process register the table again
             self._save_schema(name, self.read(name).schema)
         if replace_all:
-            self._insert_overwrite(aligned.withColumn(BATCH_COLUMN, F.lit(batch)), name, "")
+            place = PLACES[self._saved_place(name) == PLACES[0]]
+            rows = aligned.withColumn(BATCH_COLUMN, F.lit(batch)).write.mode("overwrite")
+            rows = rows.option("partitionOverwriteMode", "static").partitionBy(BATCH_COLUMN)
+            rows.parquet(f"{self.location(name)}/{place}")
+            self._save_schema(name, self.read(name).schema, place)
+            self.forget(name)
+            self.register(name)
         elif reads_table:
             rows = aligned.withColumn(BATCH_COLUMN, F.lit(batch))
             self._insert_overwrite(rows, name, f"PARTITION ({BATCH_COLUMN})", mode="dynamic")

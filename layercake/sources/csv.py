@@ -141,8 +141,10 @@ def read_csv_lines(
 INFERRED_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp", "string")
 
 
-def _fits(value, type_name: str):
+def fits_type(value, type_name: str):
     """Whether a text can take a type and come back from it unchanged."""
+    if type_name == "string":
+        return F.lit(True)
     if type_name == "double":
         # Large numbers would come back with an exponent, but in plain form they are the same.
         plain = F.regexp_like(value, F.lit(r"^(-?[1-9][0-9]*|-?0(?=\..)|0)(\.[0-9]*[1-9])?\z"))
@@ -166,7 +168,7 @@ def infer_types(records: DataFrame, columns: list[str]) -> dict[str, str]:
     if not columns:
         return {}
     cells = F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in columns))
-    fits = [F.bool_and(_fits(F.col("value"), t)).alias(t) for t in INFERRED_TYPES[:-1]]
+    fits = [F.bool_and(fits_type(F.col("value"), t)).alias(t) for t in INFERRED_TYPES[:-1]]
     found = (
         records.select(F.explode(cells).alias("cell")).select("cell.*")
         .where("value is not null").groupBy("name").agg(*fits).collect()

@@ -12,7 +12,7 @@ file), so it needs no ordering of whole logs and no collect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Reader versions this snapshot reader understands.
@@ -119,6 +119,65 @@ def readable_live_files(log: DataFrame, listing: DataFrame) -> DataFrame:
     return full.join(listing, "path")
 
 
+def version_history(log: DataFrame, listing: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Every readable table at each version of its log, one row per table and version.
+
+    Gives committed_at and operation of the commit, the live files, their rows and distinct `key`
+    values, and the rows that the version added and removed. Only changes are counted and then
+    summed up over the versions, so the work follows the size of the log and of the files it names,
+    not the number of versions that a file lives through.
+    """
+    readable = protocol_check(log).where("readable").select("table_path")
+    acts = actions(log).where(F.col("kind").isin("add", "remove")).join(readable, "table_path")
+    last = acts.groupBy("table_path", "path", "version").agg(
+        (F.max_by("kind", "line_no") == "add").alias("live")
+    )
+    of_path = Window.partitionBy("table_path", "path").orderBy("version")
+    changes = last.withColumn("before", F.coalesce(F.lag("live").over(of_path), F.lit(False)))
+    changes = changes.where("live <> before").select(
+        "table_path", "version", F.concat_ws("/", "table_path", "path").alias("path"),
+        F.when(F.col("live"), 1).otherwise(-1).alias("sign"),
+    )
+    changes = changes.join(listing.select("path", "file_id"), "path")
+    named = rows.join(changes.select("file_id").distinct(), "file_id", "left_semi")
+    sizes = named.groupBy("file_id").agg(F.count("*").alias("n"))
+    n = F.coalesce("n", F.lit(0))
+    by_version = changes.join(sizes, "file_id", "left").groupBy("table_path", "version").agg(
+        F.sum("sign").alias("files"),
+        F.sum(F.when(F.col("sign") > 0, n)).alias("rows_added"),
+        F.sum(F.when(F.col("sign") < 0, n)).alias("rows_removed"),
+    )
+    # A value counts from the version in which its first live file comes to that of its last.
+    held = named.where(F.col(key).isNotNull()).select("file_id", F.col(key).alias("value")).distinct()
+    moves = changes.join(held, "file_id").groupBy("table_path", "value", "version").agg(
+        F.sum("sign").alias("sign")
+    )
+    now = F.sum("sign").over(Window.partitionBy("table_path", "value").orderBy("version"))
+    moves = moves.withColumn("now", now)
+    step = (F.col("now") > 0).cast("int") - (F.col("now") > F.col("sign")).cast("int")
+    ids = moves.groupBy("table_path", "version").agg(F.sum(step).alias("ids"))
+    info = F.from_json("line", "commitInfo struct<timestamp:bigint, operation:string>")["commitInfo"]
+    commits = log.join(readable, "table_path").groupBy("table_path", "version").agg(
+        F.max(F.timestamp_millis(info["timestamp"])).alias("committed_at"),
+        F.max(info["operation"]).alias("operation"),
+    )
+    keys = ["table_path", "version"]
+    until = Window.partitionBy("table_path").orderBy("version")
+    every = commits.join(by_version, keys, "left").join(ids, keys, "left")
+    every = every.fillna(0, ["files", "ids", "rows_added", "rows_removed"])
+    total = F.sum(F.col("rows_added") - F.col("rows_removed")).over(until)
+    return every.select(
+        *keys,
+        "committed_at",
+        "operation",
+        F.sum("files").over(until).alias("files"),
+        total.alias("rows"),
+        F.sum("ids").over(until).alias("ids"),
+        "rows_added",
+        "rows_removed",
+    )
+
+
 class UnreadableTableError(ValueError):
     """A table folder whose log cannot be replayed safely."""
 
