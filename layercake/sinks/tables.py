@@ -313,7 +313,8 @@ class TableStore:
         partition beside the old one, which is emptied after that. Repeating a call that was
         interrupted, with the same batch id, completes it: nothing is lost or doubled.
         """
-        self.write_bronze(fresh, name, batch)
+        if fresh.limit(1).count():
+            self.write_bronze(fresh, name, batch)
         table = self.read(name, with_batch=True)
         loads = table.where(F.col(BATCH_COLUMN) != batch)
         keys = outdated.select(key).distinct()

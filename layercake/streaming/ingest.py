@@ -41,6 +41,9 @@ from layercake.sources.landing import (
 from layercake.sources.readers import read_contents
 
 
+LEDGER_COLUMNS = ("path", "file_id", "listed_ts", "modified_ts")
+
+
 def ledger_name(params: RunParams) -> str:
     """Table that records which files the dataset's stream has loaded, per micro-batch."""
     t = params.tables
@@ -99,7 +102,7 @@ def _load_batch(
         # every candidate of this batch is recorded; a path already loaded earlier stays
         # excluded by the anti-join above, and this write does not read the ledger itself
         store.write_bronze(
-            candidates.select("path", "file_id", "listed_ts", "modified_ts"), ledger, batch
+            candidates.select(*LEDGER_COLUMNS, F.lit(run.run_id).alias("run_id")), ledger, batch
         )
         run.batches.append(batch_id)
     finally:

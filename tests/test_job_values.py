@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from layercake.operators.clean import clean_strings
 from layercake.operators.quality import PK_FLAG
 from layercake.plans import jobs
+from layercake.plans.job import refused_table, run_job
+from layercake.plans.runs import Workspace
 
 
 def tuples(df, leave_out=()):
@@ -82,3 +84,24 @@ def test_returns_are_flagged_and_listed_by_their_two_keys(spark, sf0001):
     assert flags == Counter((r.id, r.region, None not in (r.id, r.region)) for r in records)
     listed = [(r.id, r.region) for r in jobs.dq_incomplete_rows(spark, sf0001).collect()]
     assert Counter(listed) == Counter(p for p in pairs if None in p)
+
+
+def test_dataset_runs_summarise_every_row_they_load(spark, sf0001):
+    rows = jobs.scan_parquet(spark, sf0001)
+    ids = {r.id for r in rows.select("id").collect()}
+    gold = jobs.etl_finance_daily(spark, sf0001).first()
+    known = ids - {None}
+    assert (gold.id__count, gold.id__min, gold.id__max) == (len(known), min(known), max(known))
+    assert gold.year__count == gold.month__count == gold.day__count == len(ids)
+    live = {r.id for r in jobs.scan_delta(spark, sf0001).select("id").collect()} - {None}
+    ledger = jobs.etl_delta_ledger(spark, sf0001).first()
+    assert (ledger.id__count, ledger.id__min, ledger.id__max) == (len(live), min(live), max(live))
+
+
+def test_unreadable_tables_are_reported_by_name(spark, sf0001):
+    ws = Workspace.open(spark, sf0001)
+    params = ws.params("ledger")
+    run_job(spark, ws.zone, params, ws.store)
+    checked = jobs.delta_protocol_check(spark, sf0001).where("not readable").collect()
+    reported = ws.store.read(refused_table(params)).collect()
+    assert {(r.table_path, r.reason) for r in reported} == {(r.table_path, r.reason) for r in checked}

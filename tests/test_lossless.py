@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layercake.sinks import TableStore
+from layercake.sinks.tables import MissingSchema
 from layercake.sources import csv, jsonl
 
 # Lines and records here are made up for the test; some are malformed on purpose.
@@ -67,3 +68,99 @@ def test_types_are_inferred_only_where_no_text_changes(spark):
     assert csv.infer_types(rows, rows.columns) == {
         "a": "int", "b": "string", "c": "double", "d": "string", "e": "string"
     }
+
+
+@pytest.mark.parametrize(
+    "text, kind",
+    [("12:30", "string"), ("1.10", "string"), ("2024-01", "string"), ("2026-01-02T03:04:05+02:00", "string"),
+     ("2026-01-02 03:04:05", "timestamp"), ("2026-01-02", "date"), ("-0.5", "double"), ("TRUE", "string"), ("-0", "string")],
+)
+def test_a_typed_value_formats_back_to_its_text(spark, text, kind):
+    rows = spark.createDataFrame([(text,)], "a string")
+    assert csv.infer_types(rows, ["a"]) == {"a": kind}
+
+
+def test_values_of_a_changed_type_are_kept_apart(spark):
+    stored = {"id": "bigint", "meta": "struct<os:string>", "n": "double", "gone": "string"}
+    texts = ['{"id":"007","meta":{"os":"x"},"n":1}', '{"id":7,"meta":{"os":"y","ver":2},"n":"1.50"}', '{"id":8,"n":null}', "no json"]
+    lines = spark.createDataFrame([(t,) for t in texts], "line string")
+    schema, reshaped = jsonl.schema_onto(lines, stored)
+    rows = jsonl.parse_lines(lines, schema, [], reshaped)
+    got = [(r.id, r.n, r._unfit_values, r._corrupt_record) for r in rows.collect()]
+    assert got == [
+        (None, 1.0, {"id": "007", "meta": '{"os":"x"}'}, None),
+        (7, None, {"n": "1.50", "meta": '{"os":"y","ver":2}'}, None),
+        (8, None, None, None),
+        (None, None, None, "no json"),
+    ]
+    read_back = rows.select(jsonl.fitted_or_not("id", rows.columns)).collect()
+    assert [r[0] for r in read_back] == ["007", "7", "8", None]
+
+
+def test_unchanged_types_need_no_place_for_others(spark):
+    lines = spark.createDataFrame([('{"id":1,"meta":null,"n":2}',)], "line string")
+    schema, reshaped = jsonl.schema_onto(lines, {"id": "bigint", "meta": "struct<os:string>", "n": "double"})
+    assert schema == [("id", "bigint"), ("meta", "struct<os:string>"), ("n", "double")] and not reshaped
+
+
+def test_data_without_a_schema_is_no_empty_table(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch, namespace_prefix="lost_")
+    name = "spark_catalog.lost_bronze.v"
+    store.write_bronze(spark.range(2), name, "a")
+    store.forget(name)
+    monkeypatch.setattr(store, "_schema_versions", lambda name: {})
+    with pytest.raises(MissingSchema):
+        store.write_bronze(spark.range(2), name, "b")
+    monkeypatch.undo()
+    store.write_bronze(spark.range(2).withColumn("more", F.lit(1)), name, "b")
+    store.forget(name)
+    assert store.register(name) and store.read(name).columns == ["id", "more"] and store.read(name).count() == 4
+
+
+def broken(spark, rows):
+    """The rows, with one more that can't be written."""
+    bad = [F.raise_error(F.lit("stopped")).cast(f.dataType).alias(f.name) for f in rows.schema]
+    return rows.union(spark.range(1).select(bad))
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, scratch):
+    store = TableStore(spark, scratch, namespace_prefix="lost_")
+    silver, bronze = "spark_catalog.lost_silver.w", "spark_catalog.lost_bronze.w"
+    for size in (2, 3):
+        store.overwrite(spark.range(size), silver)
+        store.write_bronze(spark.range(size), bronze, f"b{size}", replace_all=True)
+        with pytest.raises(Exception, match="stopped"):
+            store.overwrite(broken(spark, spark.range(9)), silver)
+        with pytest.raises(Exception, match="stopped"):
+            store.write_bronze(broken(spark, spark.range(9)), bronze, "bad", replace_all=True)
+        store.forget(bronze)
+        assert store.register(bronze)
+        assert (store.read(silver).count(), store.read(bronze).count()) == (size, size)
+    store.overwrite(spark.range(4).selectExpr("id AS other"), silver)
+    assert store.read(silver).columns == ["other"]
+
+
+def test_an_interrupted_replacement_of_rows_can_be_repeated(spark, scratch, monkeypatch):
+    store = TableStore(spark, scratch, namespace_prefix="lost_")
+    name = "spark_catalog.lost_bronze.x"
+    for batch, first in (("a", 0), ("b", 3), ("c", 6)):
+        store.write_bronze(spark.range(first, first + 3).selectExpr("id", "'old' AS v"), name, batch)
+    fresh = spark.createDataFrame([(1, "new"), (1, "too"), (4, "new")], "id long, v string")
+    write, calls = store.write_bronze, []
+
+    def interrupted(df, name, batch, **options):
+        calls.append(batch)
+        if len(calls) == 3:  # after the new rows and one emptied partition
+            raise InterruptedError
+        write(df, name, batch, **options)
+
+    monkeypatch.setattr(store, "write_bronze", interrupted)
+    with pytest.raises(InterruptedError):
+        store.replace_rows(name, fresh, fresh, "id", "r1")
+    monkeypatch.undo()
+    for _ in range(2):
+        store.replace_rows(name, fresh, fresh, "id", "r1")
+        rows = sorted(map(tuple, store.read(name).collect()))
+        assert rows == sorted([(i, "old") for i in (0, 2, 3, 5, 6, 7, 8)] + [(1, "new"), (1, "too"), (4, "new")])
+    untouched = store.read(name, with_batch=True).where("_ingest_batch = 'c'")
+    assert untouched.count() == 3
