@@ -5,9 +5,9 @@ U+FEFF, new columns in later files). Reading all files with one header would mis
 columns by position, so every record is mapped to the names of its own file's header.
 
 Records are assembled from physical lines with a running count of double quotes per file:
-a line continues the previous record while a quote is open. That needs the lines of a file
-in order, which is one sort per file, just as a multi-line CSV reader reads a file in one
-task. Fields are split with ``from_csv`` (RFC 4180 quoting, '""' inside quotes).
+a line continues the previous record while a quote is open. Quotes are counted for blocks of
+lines first, and the blocks' totals are then added up, so that one large file is read by many
+tasks. Fields are split with ``from_csv`` (RFC 4180 quoting, '""' inside quotes).
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from layercake.functions.strings import strip_bom, strip_trailing_cr
 
 FIELD_PREFIX = "_c"
 
+# Lines of a file that one task puts in order.
+BLOCK_LINES = 50_000
+
 # Fields beyond the widest header that the parser itself leaves out.
 SPARE_FIELDS = 16
 
@@ -42,16 +45,32 @@ def assemble_records(lines: DataFrame, keep: list[str]) -> DataFrame:
     double quote is open the record continues on the next line, joined by '\\n'.
     """
     body = lines.where(F.col("line_no") > 1).select(
-        "file_id", "line_no", strip_trailing_cr(F.col("line")).alias("line"), *keep
+        "file_id",
+        F.expr(f"line_no div {BLOCK_LINES}").alias("_block"),
+        "line_no",
+        strip_trailing_cr(F.col("line")).alias("line"),
+        *keep,
     )
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    w = Window.partitionBy("file_id").orderBy("line_no")
-    prior = F.coalesce(
-        F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    # Within a block: is a quote open that was opened in it, and how many records have begun if
+    # the block itself begins outside a quoted field, or inside one?
+    place = Window.partitionBy("file_id", "_block").orderBy("line_no")
+    before, so_far = (place.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    marked = (
+        body.withColumn("_quotes", quotes)
+        .withColumn("_odd", F.coalesce(F.sum("_quotes").over(before), F.lit(0)) % 2)
+        .withColumn("_outside", F.sum(1 - F.col("_odd")).over(so_far))
+        .withColumn("_inside", F.sum("_odd").over(so_far))
+    )
+    blocks = marked.groupBy("file_id", "_block").agg(
+        F.sum("_quotes").alias("quotes"), F.max("_outside").alias("out"), F.max("_inside").alias("in")
     )
-    starts = body.withColumn("_starts", (prior % 2) == 0)
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = starts.withColumn("record_no", F.sum(F.col("_starts").cast("int")).over(running))
+    earlier = Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_open", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
+    begun = F.sum(F.when(F.col("_open"), F.col("in")).otherwise(F.col("out"))).over(earlier)
+    blocks = blocks.select("file_id", "_block", "_open", F.coalesce(begun, F.lit(0)).alias("_begun"))
+    here = F.when(F.col("_open"), F.col("_inside")).otherwise(F.col("_outside"))
+    numbered = marked.join(blocks, ["file_id", "_block"]).withColumn("record_no", F.col("_begun") + here)
     records = numbered.groupBy("file_id", "record_no").agg(
         F.array_join(
             F.transform(

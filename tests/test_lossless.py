@@ -164,3 +164,14 @@ def test_an_interrupted_replacement_of_rows_can_be_repeated(spark, scratch, monk
         assert rows == sorted([(i, "old") for i in (0, 2, 3, 5, 6, 7, 8)] + [(1, "new"), (1, "too"), (4, "new")])
     untouched = store.read(name, with_batch=True).where("_ingest_batch = 'c'")
     assert untouched.count() == 3
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 50_000])
+def test_records_may_cross_the_blocks_of_a_file(spark, monkeypatch, size):
+    monkeypatch.setattr(csv, "BLOCK_LINES", size)
+    text = ["a,b", "1,x", '2,"y', "", 'still ""y""', 'end"', "3,z", "", '4,"open', "5,in it", '"', "6,w"]
+    lines = spark.createDataFrame([(f, i, t) for f in (1, 2) for i, t in enumerate(text, 1)], "file_id long, line_no int, line string")
+    files = spark.createDataFrame([(f, "2026-01-01", str(f)) for f in (1, 2)], "file_id long, listed_ts string, path string")
+    got = sorted(map(tuple, csv.read_csv_lines(lines, files, keep=["path"]).collect()))
+    values = [("1", "x"), ("2", 'y\n\nstill "y"\nend'), ("3", "z"), ("4", "open\n5,in it\n"), ("6", "w")]
+    assert got == sorted((*v, f) for v in values for f in "12")
