@@ -110,6 +110,7 @@ class RunParams:
     table_name: str = "dataset"
     checkpoint_root: str | None = None
     infer_types: bool = True  # of CSV columns in batch loads; else they stay text
+    keep_positions: bool = False  # store each row's file and place in it (Parquet files)
 
     @classmethod
     def from_row(cls, row) -> RunParams:

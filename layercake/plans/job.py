@@ -3,7 +3,8 @@
 One run: resolve the format, refuse a dataset without data files before any write, create
 the namespaces, load Bronze (batch read, or the incremental stream), rebuild Silver from all
 of Bronze while observing its counts, rebuild Gold, and append one audit row to a runs table.
-Silver and Gold are always rebuilt in full from the stored Bronze table.
+Silver and Gold are rebuilt in full from the stored Bronze table, unless the caller asks for
+Silver to be updated by key bucket.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from layercake.config import (
@@ -23,11 +24,14 @@ from layercake.config import (
     new_run_id,
     safe_name,
 )
+from layercake.functions.columns import business_columns
 from layercake.operators.quality import PK_FLAG
 from layercake.plans.layers import build_silver, numeric_summary, stamp_lineage
+from layercake.plans.merge import update_silver
 from layercake.sinks.tables import TableStore
 from layercake.sources.delta import protocol_check
 from layercake.sources.discovery import detect_dataset_format, detect_format
+from layercake.sources.jsonl import restore_unfit
 from layercake.sources.landing import LandingZone
 from layercake.sources.readers import read_contents
 
@@ -118,6 +122,7 @@ def load_bronze_batch(
     rows = read_contents(
         zone, files, resolved_format, params.source_format, params.source_path,
         stored=store.column_types(params.tables.bronze), infer_types=params.infer_types,
+        with_positions=params.keep_positions,
     )
     rows = stamp_lineage(rows, run_id, ingest_ts)
     batch = f"b{run_id}-{uuid.uuid4().hex[:8]}"
@@ -135,11 +140,13 @@ def rebuild_silver_gold(
 ) -> tuple[int, int]:
     """Rebuild Silver from all of Bronze and Gold from Silver; returns Silver's counts.
 
+    Columns by which rows are compared become text if some of their values didn't fit their type.
     The counts are observed while Silver is written, so Silver is not scanned again. Gold is
     the generic one-row summary, or `gold_mart(silver)` when a custom mart is given.
     """
     t = params.tables
     bronze = store.read(t.bronze)
+    bronze = restore_unfit(bronze, params.primary_keys or business_columns(bronze))
     silver = build_silver(bronze, params.primary_keys, keep_null_keys=keep_null_keys)
     obs = Observation("silver_counts")
     flagged = F.count_if(~F.col(PK_FLAG)) if PK_FLAG in silver.columns else F.lit(0)
@@ -154,6 +161,23 @@ def rebuild_silver_gold(
     return int(counts["silver_rows"]), int(counts["dq_flagged"])
 
 
+def update_silver_gold(
+    store: TableStore,
+    params: RunParams,
+    run_id: str,
+    buckets: int,
+    order_by: Column | None = None,
+    gold_mart: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[int, int]:
+    """Like `rebuild_silver_gold`, but only the Silver buckets of newly loaded keys change."""
+    t = params.tables
+    update_silver(store, params, buckets, order_by)
+    silver = store.read(t.silver)
+    counts = silver.agg(F.count("*"), F.count_if(~F.col(PK_FLAG))).first()
+    store.overwrite(gold_mart(silver) if gold_mart else numeric_summary(silver, run_id), t.gold)
+    return counts[0], counts[1]
+
+
 def run_job(
     spark: SparkSession,
     zone: LandingZone,
@@ -167,12 +191,15 @@ def run_job(
     keep_null_keys: bool = False,
     max_files_per_trigger: int | None = None,
     gold_mart: Callable[[DataFrame], DataFrame] | None = None,
+    silver_buckets: int | None = None,
+    silver_order: Column | None = None,
 ) -> RunResult:
     """Run the three-layer job for one dataset and append its audit row.
 
     The batch engine reads the data files as listed (optionally only listings before a
     time). The stream engine drains `feed_path` under `checkpoint`; both are required for
-    it, and the checkpoint must be this dataset's own.
+    it, and the checkpoint must be this dataset's own. With `silver_buckets`, Silver is updated by
+    key instead of being rebuilt; `silver_order` then picks the row of a key that stays.
     """
     ingest_ts = ingest_ts or datetime.now(timezone.utc)
     run_id = run_id or new_run_id(ingest_ts)
@@ -198,7 +225,13 @@ def run_job(
             max_files_per_trigger=max_files_per_trigger,
         )
     bronze_cols = store.read(t.bronze).columns
-    silver_rows, flagged = rebuild_silver_gold(store, params, run_id, keep_null_keys, gold_mart)
+    if silver_buckets:
+        if keep_null_keys:
+            raise ValueError("rows with null keys are kept apart only when Silver is rebuilt")
+        counts = update_silver_gold(store, params, run_id, silver_buckets, silver_order, gold_mart)
+    else:
+        counts = rebuild_silver_gold(store, params, run_id, keep_null_keys, gold_mart)
+    silver_rows, flagged = counts
     result = RunResult(run_id, params, resolved, bronze_cols, silver_rows, flagged)
     store.append(spark.createDataFrame([result.audit_row], AUDIT_SCHEMA), runs_table(params))
     return result

@@ -9,7 +9,8 @@ there.
 Silver and Gold are replaced, rows and schema, on every run, and so is Bronze by a full refresh.
 A table's folder has two places for its data. The new rows are written to the one that is not in
 use, and the table is pointed there when they are complete. A write that fails halfway leaves the
-old table as it was.
+old table as it was. Silver may instead be partitioned by ``_key_bucket``, a hash of its keys, so
+that a load rewrites only the buckets of its own keys (see :mod:`layercake.plans.merge`).
 
 Three-part names ``catalog.schema.table`` are used directly when the catalog is configured
 in the session; otherwise the table lives in the session catalog, in a database named
@@ -32,6 +33,7 @@ from layercake.config import safe_name
 from layercake.functions.columns import quote
 
 BATCH_COLUMN = "_ingest_batch"
+BUCKET_COLUMN = "_key_bucket"
 PLACES = ("a", "b")  # folders that a table's data is written to in turn
 
 # Lossless widenings accepted when a load brings a column with another type.
@@ -110,10 +112,9 @@ class TableStore:
         return self.spark.catalog.tableExists(i.sql.replace("`", ""))
 
     def read(self, name: str, with_batch: bool = False) -> DataFrame:
+        """The table's rows; the column it is partitioned by is left out unless asked for."""
         df = self.spark.table(self.ident(name).sql)
-        if BATCH_COLUMN in df.columns and not with_batch:
-            df = df.drop(BATCH_COLUMN)
-        return df
+        return df if with_batch else df.drop(BATCH_COLUMN, BUCKET_COLUMN)
 
     # -- schema artifacts ----------------------------------------------------------------
 
@@ -173,10 +174,13 @@ class TableStore:
 
     # -- replace (Silver, Gold, run tables) ------------------------------------------------
 
-    def overwrite(self, df: DataFrame, name: str, keep_schema: bool = False) -> None:
+    def overwrite(
+        self, df: DataFrame, name: str, keep_schema: bool = False, by_bucket: bool = False
+    ) -> None:
         """Replace the table's rows and schema (optionally keeping a schema artifact).
 
-        The old table stays readable until the new rows are complete.
+        The old table stays readable until the new rows are complete. With `by_bucket`, the last
+        column is `_key_bucket`, and the table is partitioned by it.
         """
         self.ensure_namespace(name)
         place = PLACES[0]
@@ -185,9 +189,15 @@ class TableStore:
             used = described.where("col_name = 'Location'").first()["data_type"]
             place = PLACES[used.rstrip("/").endswith(PLACES[0])]
         path = f"{self.location(name)}/{place}"
-        df.write.mode("overwrite").parquet(path)
+        parts = [BUCKET_COLUMN] if by_bucket else []
+        whole = {"partitionOverwriteMode": "static"}
+        df.write.mode("overwrite").options(**whole).partitionBy(*parts).parquet(path)
         self.forget(name)
-        self.spark.catalog.createTable(self.ident(name).sql, path, "parquet", df.schema)
+        if by_bucket:
+            self._create_partitioned(name, df.schema, BUCKET_COLUMN, path)
+            self.spark.sql(f"ALTER TABLE {self.ident(name).sql} RECOVER PARTITIONS")
+        else:
+            self.spark.catalog.createTable(self.ident(name).sql, path, "parquet", df.schema)
         if keep_schema:
             self._save_schema(name, df.schema)
 
@@ -205,10 +215,14 @@ class TableStore:
     # -- Bronze ----------------------------------------------------------------------------
 
     def _create_bronze(self, name: str, schema: T.StructType, place: str) -> None:
+        stored = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])
+        self._create_partitioned(name, stored, BATCH_COLUMN, f"{self.location(name)}/{place}")
+
+    def _create_partitioned(self, name: str, schema: T.StructType, by: str, path: str) -> None:
         cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.ident(name).sql} ({cols}, {BATCH_COLUMN} string) "
-            f"USING parquet PARTITIONED BY ({BATCH_COLUMN}) LOCATION '{self.location(name)}/{place}'"
+            f"CREATE TABLE IF NOT EXISTS {self.ident(name).sql} ({cols}) "
+            f"USING parquet PARTITIONED BY ({by}) LOCATION '{path}'"
         )
 
     def register(self, name: str) -> bool:
@@ -227,11 +241,14 @@ class TableStore:
         self.spark.sql(f"ALTER TABLE {self.ident(name).sql} RECOVER PARTITIONS")
         return True
 
-    def _merge_schema(self, df: DataFrame, name: str) -> DataFrame:
-        """Add new columns to the table and align `df` to the table's columns in order."""
+    def _merge_schema(self, df: DataFrame, name: str, carried: tuple[str, ...] = ()) -> DataFrame:
+        """Add new columns to the table and align `df` to the table's columns in order.
+
+        The columns `carried` are not the table's to check; they come last, as they are.
+        """
         table = self.read(name).schema
         by_lower = {f.name.lower(): f for f in table.fields}
-        incoming = {f.name.lower(): f for f in df.schema.fields}
+        incoming = {f.name.lower(): f for f in df.schema.fields if f.name not in carried}
         new = [f for k, f in incoming.items() if k not in by_lower]
         conflicts = []
         for k, f in incoming.items():
@@ -253,7 +270,7 @@ class TableStore:
                 out.append(F.lit(None).cast(f.dataType).alias(f.name))
             else:
                 out.append(F.col(quote(src.name)).cast(f.dataType).alias(f.name))
-        return df.select(*out)
+        return df.select(*out, *carried)
 
     def write_bronze(
         self, df: DataFrame, name: str, batch: str, replace_all: bool = False, reads_table: bool = False
@@ -331,6 +348,18 @@ class TableStore:
         for part in parts:
             self.write_bronze(nothing, name, part)
 
+    def is_bucketed(self, name: str) -> bool:
+        """Whether the table is partitioned by `_key_bucket`."""
+        return BUCKET_COLUMN in self.read(name, with_batch=True).columns
+
+    def replace_buckets(self, df: DataFrame, name: str) -> None:
+        """Replace the buckets that `df` has rows in; `df` may read the table itself.
+
+        Its last column is `_key_bucket`. New columns are added to the table.
+        """
+        aligned = self._merge_schema(df, name, carried=(BUCKET_COLUMN,))
+        self._insert_overwrite(aligned, name, f"PARTITION ({BUCKET_COLUMN})", mode="dynamic")
+
     def forget(self, name: str) -> None:
         """Remove the table from this session's catalog; its stored files stay in place."""
         if self.exists(name):

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layercake.functions.columns import quote
 from layercake.functions.strings import is_blank_line
 
 CORRUPT = "_corrupt_record"
@@ -159,6 +160,25 @@ def fitted_or_not(column: str, columns: list[str]) -> Column:
     return F.coalesce(text, F.col(UNFIT)[column]) if UNFIT in columns else text
 
 
+def restore_unfit(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn those of the `columns` that have unfit values into text with all their values.
+
+    Rows can then be compared by these columns: a key that was a number in early files and a text
+    in later ones would else be null in the later rows. Objects and lists become JSON text.
+    """
+    if UNFIT not in rows.columns:
+        return rows
+    names = rows.select(F.explode(F.map_keys(UNFIT)).alias("name")).distinct()
+    found = {r["name"] for r in names.collect()}  # column names only
+
+    def text(name: str) -> Column:
+        nested = isinstance(rows.schema[name].dataType, (T.StructType, T.ArrayType, T.MapType))
+        value = F.to_json(quote(name)) if nested else F.col(quote(name)).cast("string")
+        return F.coalesce(F.col(UNFIT)[name], value)
+
+    return rows.withColumns({c: text(c) for c in columns if c in found})
+
+
 def schema_ddl(schema: list[tuple[str, str]]) -> str:
     return ", ".join("`" + n.replace("`", "``") + "` " + t for n, t in schema)
 

@@ -83,16 +83,28 @@ def partition_columns(files: DataFrame) -> list[tuple[str, str]]:
     return out
 
 
-def read_parquet(zone: LandingZone, files: DataFrame, with_partitions: bool = False) -> DataFrame:
-    """Rows of Parquet data files, values as stored; optionally partition columns from paths."""
+# Where a row was read: (listed_ts, file_id, line_no), in the order in which rows arrived.
+POSITION = "_position"
+
+
+def read_parquet(
+    zone: LandingZone, files: DataFrame, with_partitions: bool = False, with_positions: bool = False
+) -> DataFrame:
+    """Rows of Parquet data files, values as stored.
+
+    Optional columns are the partition values from paths, and each row's `_position`.
+    """
     cols = zone.parquet_file_columns()
     keep = ["path"] + (["relative_path"] if with_partitions else [])
+    keep += ["listed_ts"] if with_positions else []
     rows = zone.rows_of(files, keep=keep)
     out = [F.col(c) for c in cols]
     if with_partitions:
         pv = partition_values(F.col("relative_path"))
         for name, typ in partition_columns(files):
             out.append(pv.getItem(name).try_cast(typ).alias(name))
+    if with_positions:
+        out.append(F.struct("listed_ts", "file_id", "line_no").alias(POSITION))
     return rows.select(*out, F.col("path").alias("_source_file"))
 
 
@@ -173,13 +185,15 @@ def read_contents(
     source_path: str | None = None,
     stored: dict[str, str] | None = None,
     infer_types: bool = False,
+    with_positions: bool = False,
 ) -> DataFrame:
     """Rows of a dataset's files for a table whose column types are `stored`.
 
     Detection falls back to csv when it sees no known format at the top of the folder. Each
     file is then read as what its own name says: Parquet, JSON Lines, or else CSV. Parquet files
     get columns for their `key=value` folders. With `infer_types`, text columns of CSV files get
-    the types that their values fit, except those that the table keeps as text.
+    the types that their values fit, except those that the table keeps as text. With
+    `with_positions`, rows of landed Parquet files get their `_position`; other rows have none.
     """
     fmt, stored = reader_format(resolved_format), stored or {}
 
@@ -201,7 +215,7 @@ def read_contents(
         formats = sorted(r[0] for r in files.select(holds).distinct().collect()) or ["csv"]
     else:
         holds, formats = F.lit(fmt), [fmt]
-    options = {"parquet": {"with_partitions": True}, "json": {"stored": stored}}
+    options = {"parquet": {"with_partitions": True, "with_positions": with_positions}, "json": {"stored": stored}}
     parts = [read_format(zone, files.where(holds == f), f, **options.get(f, {})) for f in formats]
     if infer_types:
         parts = [typed(rows) if f == "csv" else rows for f, rows in zip(formats, parts)]

@@ -95,7 +95,7 @@ def _load_batch(
         if new_files.limit(1).count() > 0:
             rows = read_contents(
                 zone, new_files, resolved_format, params.source_format, params.source_path,
-                stored=store.column_types(bronze),
+                stored=store.column_types(bronze), with_positions=params.keep_positions,
             )
         if rows is not None:
             store.write_bronze(stamp_lineage(rows, run.run_id, ingest_ts), bronze, batch)
