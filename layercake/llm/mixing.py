@@ -2,8 +2,10 @@
 
 A source's target is a number of words. Every document first gets the whole copies that are
 certain (target / source size, rounded down). The rest is a sample without replacement of
-fixed size in words: documents are ranked by random odds divided by inclusion odds, lowest
-first, and taken until the target is met. Everything is a DataFrame expression.
+fixed size in words. Each document has its own chance to be in it, in proportion to a preference
+and at most 1, and the chances are scaled so that the words expected are the words wanted. Documents
+are ranked by random odds divided by inclusion odds, lowest first, and taken until the target is
+met. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -63,6 +65,32 @@ def source_targets(
     )
 
 
+def preference_steps(preference: Column) -> Column:
+    """Preferences rounded to eighth powers of two, so that a source has few different ones.
+
+    Those that are null, not a number, or outside 1e-100 to 1e100 count as 1.
+    """
+    usable = F.when(preference.between(1e-100, 1e100), preference)
+    return F.pow(F.lit(2.0), F.round(F.log2(F.coalesce(usable, F.lit(1.0))) * 8) / 8)
+
+
+def chance_factors(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """What turns preferences into chances: (factor_of, factor), one row per source with words.
+
+    `sizes` has one row per source and preference `like`. A document's chance is
+    least(1, factor * like), and these chances, weighted by size, add up to the source's `extra`
+    words. Going from the highest preference down, the first one that stays at or below 1 when
+    all lower ones share what is left sets the factor.
+    """
+    down = Window.partitionBy("of").orderBy(F.desc("like"))
+    higher = F.coalesce(F.sum("size").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("size") * F.col("like")).over(down.rowsBetween(0, Window.unboundedFollowing))
+    shared = sizes.where("size > 0").join(targets, F.col("source").eqNullSafe(F.col("of")))
+    shared = shared.withColumn("factor", (F.col("extra") - higher) / rest)
+    fits = F.when(F.col("factor") * F.col("like") <= 1, -F.col("like"))
+    return shared.groupBy(F.col("of").alias("factor_of")).agg(F.min_by("factor", fits).alias("factor"))
+
+
 def mix_sources(
     docs: DataFrame,
     id: str = "doc_id",
@@ -76,8 +104,9 @@ def mix_sources(
 ) -> DataFrame:
     """Copies of each document in the mix: its columns plus size, source_size, target, copies.
 
-    `preference` names a column of positive numbers that multiply a document's odds of an
-    extra copy (null or absent: 1). The random numbers depend only on seed, id and text, so
+    `preference` names a column of positive numbers to which a document's chance of an extra
+    copy is proportional, see `preference_steps`. By default it is the square root of the document's
+    size: long texts are repeated, or kept in a part of a source, more often than short ones. The random numbers depend only on seed, id and text, so
     reruns agree and a document keeps its rank when others come or go. Copies never exceed
     `most` rounded up. A source's words miss its target by at most half of one document
     (with its repeats: rows of equal id and text go together).
@@ -85,30 +114,35 @@ def mix_sources(
     columns replace columns of those names.
     """
     kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    like = F.coalesce(F.col(preference).cast("double"), F.lit(1.0)) if preference else F.lit(1.0)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id, text), 11) + 0.5
+    size = word_count(F.col(text))
+    like = F.col(preference).cast("double") if preference else F.sqrt(size)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id, text), 12) + 0.5
     rows = docs.select(
         F.struct(*kept).alias("doc"),
         F.col(source).alias("source"),
-        word_count(F.col(text)).alias("size"),
-        (draw / 2.0**53).alias("u"),
-        like.alias("like"),
+        size.alias("size"),
+        (draw / 2.0**52).alias("u"),
+        preference_steps(like).alias("like"),
     )
     slim = materialize(rows.drop("doc"))
-    totals = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = materialize(slim.groupBy("source", "like").agg(F.sum("size").alias("size")))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = (
         source_targets(totals, weights, share, most)
         .withColumn("certain", F.floor(rate))
-        .withColumn("part", rate - F.col("certain"))
         .withColumn("extra", F.col("target") - F.col("certain") * F.col("source_size"))
         .withColumnRenamed("source", "of")
     )
+    targets = materialize(targets)
+    factors = chance_factors(sizes, targets)
+    targets = targets.join(factors, F.col("of").eqNullSafe(F.col("factor_of")), "left").drop("factor_of")
     targets = broadcast_if_small(materialize(targets))
     same_source = F.col("source").eqNullSafe(F.col("of"))
     # Random odds over inclusion odds, as odds / (1 + odds): the same order, within 0 to 1.
-    chance, against = F.col("part") * F.col("like"), 1 - F.col("part")
-    rank = F.col("u") * against / (F.col("u") * against + (1 - F.col("u")) * chance)
+    chance = F.least(F.lit(1.0), F.coalesce("factor", F.lit(0.0)) * F.col("like"))
+    against = F.col("u") * (1 - chance)
+    rank = against / (against + (1 - F.col("u")) * chance)
     cuts = _cuts(slim.join(targets, same_source).withColumn("rank", rank))
     targets = broadcast_if_small(materialize(targets.join(cuts, F.col("of").eqNullSafe(cuts.cut_of), "left")))
     extra = F.when(rank <= F.col("cut"), 1).otherwise(0)

@@ -117,6 +117,34 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_targets_follow_the_weights(spark):
+    rows = [(i, "w " * 50, "en", s) for i, s in enumerate("a" * 40 + "b" * 40 + "c" * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    targets = {r.source: r.target for r in mixing.mix_sources(docs, share=0.5).collect()}
+    assert targets == pytest.approx({"a": 1500.0, "b": 500.0, "c": 1000.0})
+
+
+def test_mix_takes_documents_by_their_own_chances(spark):
+    """Half of a source is taken; preferences 1, 2 and 8 give chances 1/4, 1/2 and 1.
+
+    The eights are certain: they are at their limit, and the others share what is left.
+    """
+    likes = [1.0, 2.0, 8.0, 2.0] * 1000 + [None, float("nan"), -1.0, 0.0] * 250
+    rows = [(i, "one two three", "s", like) for i, like in enumerate(likes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, liked double")
+    mixed = mixing.mix_sources(docs, share=0.5, preference="liked").collect()
+    assert sum(r.copies for r in mixed) == 2500
+    taken = {}
+    for r in mixed:
+        like = r.liked if r.liked in (2.0, 8.0) else 1.0
+        taken.setdefault(like, []).append(r.copies)
+    share = {like: sum(copies) / len(copies) for like, copies in taken.items()}
+    # 2500 documents = 1000 eights + factor * (2000 * 1 + 2000 * 2)
+    assert share[8.0] == 1
+    assert share[1.0] == pytest.approx(0.25, abs=0.04)
+    assert share[2.0] == pytest.approx(0.5, abs=0.04)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, empty):
     rows = sharding.shard_by_size(docs, shards=4).collect()
     assert len(rows) == docs.count()
