@@ -5,8 +5,9 @@ smaller id. To find such strings across a whole corpus, every text is cut where
 looking short string (the least hash) within reach changes. Equal passages are cut alike
 wherever they stand, so pieces with the same least hash meet in one shard, and only there can
 they match. Where one short string is so frequent that its pieces would overfill a shard, they
-are cut again by longer strings, in the end by whole strings of `length` bytes. Each shard settles equal pieces at once and puts the suffixes of the others in
-order by external induced sorting; equal strings are then neighbours.
+are cut again by longer strings, in the end by whole strings of `length` bytes. Each shard
+settles equal pieces at once. Of the others, those with a string whose hash another piece has too
+get their suffixes put in order by external induced sorting; equal strings are then neighbours.
 """
 
 from __future__ import annotations
@@ -47,7 +48,10 @@ def _marks(text: np.ndarray, length: int, heavy: list[np.ndarray]) -> np.ndarray
         part = text[i : i + BLOCK + length - 1]
         found = _block_marks(part, length, MARK)
         for size, frequent in zip(((MARK + length) // 2, length), heavy):
-            if (at := np.isin(found, frequent)).any():
+            # Neighbours mostly have the same mark, so one of each run is looked up.
+            first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            if (hit := np.isin(found[first], frequent)).any():
+                at = np.repeat(hit, np.diff(np.append(first, len(found))))
                 found[at] = _block_marks(part, length, size)[at]
         marks[i : i + BLOCK] = found
     return marks
@@ -268,36 +272,65 @@ def _repeats(rows: list[dict], length: int) -> Iterator[pa.RecordBatch]:
     repeat = id > least[groups]
     found = [(id[repeat], sum_[repeat], start[repeat], start[repeat] + count[repeat] + length - 1)]
 
-    # What is left: the first holder of each different piece. Those that share a mark are sorted.
+    # What is left: the first holder of each different piece. Those that may share a string are sorted.
     _, sample = np.unique(groups, return_index=True)
     rivals = sample[_shared(marks[shared][sample])]
+    rivals = rivals[_rivals([pieces[i] for i in rivals.tolist()], length)]
     if len(rivals):
-        covered, offsets = _sorted_repeats([pieces[i] for i in rivals], least[groups[rivals]], length)
+        own, low, high = _sorted_repeats([pieces[i] for i in rivals.tolist()], least[groups[rivals]], length)
+        # Each holder of a piece gets the piece's stretches.
+        hits = np.bincount(own, minlength=len(rivals))
         place = np.full(len(sample), -1)
         place[groups[rivals]] = np.arange(len(rivals))
         holders = np.flatnonzero(~repeat & (place[groups] >= 0))
-        for i in holders.tolist():
-            own = place[groups[i]]
-            hits = np.flatnonzero(covered[offsets[own] : offsets[own] + count[i]])
-            if len(hits):
-                breaks = np.flatnonzero(np.diff(hits, prepend=-2) > 1)
-                low, high = hits[breaks], hits[np.append(breaks[1:], len(hits)) - 1]
-                same = np.ones(len(low), dtype=np.int64)
-                found.append((same * id[i], same * sum_[i], start[i] + low, start[i] + high + length))
+        n = hits[place[groups[holders]]]
+        first = (np.cumsum(hits) - hits)[place[groups[holders]]]
+        hit = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        i = np.repeat(holders, n)
+        found.append((id[i], sum_[i], start[i] + low[hit], start[i] + high[hit]))
     cover = _cover(*(np.concatenate(c) for c in zip(*found)))
     if cover.num_rows:
         yield cover
 
 
-def _sorted_repeats(pieces: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which strings of the joined pieces a smaller owner holds too, and where each piece starts."""
+def _over_the_end(sizes: np.ndarray, length: int) -> np.ndarray:
+    """Where, in pieces joined together, strings start that run over the end of their piece."""
+    return (np.cumsum(sizes)[:, None] - np.arange(1, length)).ravel()
+
+
+def _rivals(pieces: list[bytes], length: int) -> np.ndarray:
+    """The pieces with a string whose hash another piece has too; the others can't match."""
+    if not pieces:
+        return np.zeros(0, dtype=np.int64)
+    text, sizes = np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces])
+    # Half of the hash, then the number of the piece: once sorted, equal hashes are neighbours.
+    keys = np.repeat(np.arange(len(pieces), dtype=np.uint64), sizes)
+    half = np.uint64(32)
+    for i in range(0, len(text) - length + 1, BLOCK):
+        hashes = _block_marks(text[i : i + BLOCK + length - 1], length, length)
+        keys[i : i + len(hashes)] |= hashes >> half << half
+    whole = np.ones(len(text), dtype=bool)
+    whole[_over_the_end(sizes, length)] = False
+    keys = np.sort(keys[whole])
+    differ = keys[1:] ^ keys[:-1]
+    at = np.flatnonzero((differ != 0) & (differ >> half == 0))
+    rival = np.zeros(len(pieces), dtype=bool)
+    for near in (at, at + 1):
+        rival[(keys[near] & np.uint64(0xFFFFFFFF)).astype(np.int64)] = True
+    return np.flatnonzero(rival)
+
+
+def _sorted_repeats(
+    pieces: list[bytes], owners: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches (piece, start, end) that a piece of a smaller owner holds too, in order."""
     data = b"".join(pieces)
     sizes = np.array([len(p) for p in pieces])
     offsets = np.cumsum(sizes) - sizes
     owner = np.repeat(owners, sizes)
     # A string that runs over the end of its piece belongs to nobody.
-    for end in (offsets + sizes).tolist():
-        owner[end - length + 1 : end] = NO_ID
+    over = _over_the_end(sizes, length)
+    owner[over] = NO_ID
     covered = np.zeros(len(data), dtype=bool)
     held: list[np.ndarray] = []  # the last run of equal strings, which may go on in the next part
 
@@ -318,7 +351,11 @@ def _sorted_repeats(pieces: list[bytes], owners: np.ndarray, length: int) -> tup
         held = [part["at"][starts[-1] :]]
     if held:
         settle(np.concatenate(held), np.zeros(1, dtype=np.int64))
-    return covered, offsets
+    covered[over] = False
+    edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
+    low, high = edges[::2], edges[1::2]
+    own = np.searchsorted(offsets, low, side="right") - 1
+    return own, low - offsets[own], high - offsets[own] + length - 1
 
 
 def _keyed(docs: DataFrame, id: str, text: str, columns: list[str]) -> DataFrame:
@@ -363,32 +400,41 @@ def _stretches(keyed: DataFrame, length: int) -> DataFrame:
     pieces, shards = _pieces(keyed, length)
     by_shard = pieces.repartition(shards, "shard").sortWithinPartitions("shard")
     cover = by_shard.mapInArrow(partial(_match, length=length), COVER_SCHEMA)
-    # Start and end travel as one number, which also sorts by start.
-    both = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-    found = cover.groupBy("id", "sum").agg(F.array_sort(F.collect_list(both)).alias("both"))
-    parts = F.transform(
-        "both", lambda b: F.array(F.shiftright(b, 32).cast("int"), b.bitwiseAND(0xFFFFFFFF).cast("int"))
-    )
-    return found.select("id", "sum", parts.alias("repeated"))
+    both = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")  # they travel as one number
+    return cover.groupBy("id", "sum").agg(F.collect_list(both).alias("repeated"))
+
+
+def _merged(repeated: pa.ListArray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches (row, start, end) of all texts in order, those that overlap or touch joined."""
+    row = np.repeat(np.arange(len(repeated)), repeated.value_lengths().fill_null(0).to_numpy())
+    both = repeated.flatten().to_numpy()
+    # With the texts laid end to end, a gap between them, one pass does for all.
+    offset = (np.cumsum(sizes + 1) - sizes - 1)[row]
+    start, end = offset + (both >> 32), offset + (both & 0xFFFFFFFF)
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(start), dtype=bool)
+    new[1:] = start[1:] > end[:-1]
+    last = np.append(new[1:], True)[: len(new)]
+    return row[new], start[new] - offset[new], end[last] - offset[new]
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each document's stretches and cut them out of its text."""
     for batch in batches:
-        texts, removed = [], []
-        for data, size, stretches in zip(*(batch.column(c) for c in ("text", "size", "repeated"))):
-            data, merged = _unzip(data.as_py(), size.as_py()), []
-            for start, end in stretches.as_py() or ():
-                if merged and start <= merged[-1][1]:
-                    merged[-1][1] = max(end, merged[-1][1])
-                else:
-                    merged.append([start, end])
-            edges = [0, *(e for m in merged for e in m), len(data)]
-            texts.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            removed.append(merged)
+        sizes = batch.column("size").to_numpy().astype(np.int64)
+        row, start, end = _merged(batch.column("repeated"), sizes)
+        bounds = np.searchsorted(row, np.arange(len(sizes) + 1))
+        edges, texts = np.stack([start, end], axis=1).ravel().tolist(), []
+        for data, size, a, b in zip(batch.column("text"), sizes.tolist(), bounds.tolist(), bounds[1:].tolist()):
+            data, cuts = _unzip(data.as_py(), size), [0, *edges[2 * a : 2 * b], size]
+            texts.append(b"".join([data[i:j] for i, j in zip(cuts[::2], cuts[1::2])]))
+        pairs = pa.ListArray.from_arrays(
+            pa.array(np.arange(len(row) + 1, dtype=np.int32) * 2), pa.array(edges, pa.int32())
+        )
+        removed = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pairs)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc"), pa.array(texts, pa.binary()), pa.array(removed, batch.column("repeated").type)],
-            ["doc", "kept_bytes", "removed"],
+            [batch.column("doc"), pa.array(texts, pa.binary()), removed], ["doc", "kept_bytes", "removed"]
         )
 
 

@@ -296,6 +296,26 @@ def test_a_frequent_phrase_does_not_fill_one_shard(spark, monkeypatch):
     assert kept == {i: t if i < 3000 else "" for i, t in enumerate(texts)}
 
 
+def test_only_pieces_that_may_repeat_are_sorted(monkeypatch):
+    draw = random.Random(7)
+    around = ["".join(draw.choices("abcdefghij ", k=60)) for _ in range(2000)]
+    texts = [f"{a}a phrase that is in every text{b}" for a, b in zip(around[::2], around[1::2])]
+    texts.append("x" * 30 + texts[5][20:120])
+    columns = [pa.array(range(len(texts))), pa.array([0] * len(texts)), pa.array([t.encode() for t in texts])]
+    batch = pa.RecordBatch.from_arrays(columns, ["id", "sum", "text"])
+    rows = [r for b in repeated_passages._cut(iter([batch]), 50, 1, []) for r in b.to_pylist() if r["size"] > 0]
+    in_order, held = repeated_passages.sorted_suffixes, []
+
+    def watched(data, depth):
+        held.append(len(data))
+        return in_order(data, depth)
+
+    monkeypatch.setattr(repeated_passages, "sorted_suffixes", watched)
+    found = [r for b in repeated_passages._repeats(rows, 50) for r in b.to_pylist()]
+    assert found == [{"id": 1000, "sum": 0, "start": 30, "end": 130}]
+    assert 0 < sum(held) < 2000
+
+
 def test_texts_without_ids_lose_only_what_they_repeat(spark):
     repeated = "a passage that an earlier document already holds, word for word: "
     own = "this text repeats nothing, so that it has to stay as it was given: "
