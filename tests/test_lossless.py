@@ -175,3 +175,30 @@ def test_records_may_cross_the_blocks_of_a_file(spark, monkeypatch, size):
     got = sorted(map(tuple, csv.read_csv_lines(lines, files, keep=["path"]).collect()))
     values = [("1", "x"), ("2", 'y\n\nstill "y"\nend'), ("3", "z"), ("4", "open\n5,in it\n"), ("6", "w")]
     assert got == sorted((*v, f) for v in values for f in "12")
+
+
+def test_rows_of_one_run_stay_spread_when_another_is_undone(spark, scratch, monkeypatch, capsys):
+    store = TableStore(spark, scratch, namespace_prefix="lost_")
+    name = "spark_catalog.lost_bronze.spread"
+    for run in ("a", "b"):
+        store.write_bronze(spark.range(4).withColumn("run", F.lit(run)), name, "one" if run == "a" else "two")
+    written, insert = [], store._insert_overwrite
+    monkeypatch.setattr(store, "_insert_overwrite", lambda rows, *a, **o: (written.append(rows), insert(rows, *a, **o)))
+    store.replace_rows(name, store.read(name).limit(0), spark.createDataFrame([("b",)], "run string"), "run", "x")
+    assert {tuple(r) for r in store.read(name).collect()} == {(i, "a") for i in range(4)}
+    capsys.readouterr()
+    written[0].explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    store.forget(name)
+
+
+def test_only_lines_of_the_wanted_files_are_parsed(spark, scratch, capsys):
+    rows = [(1, '{"a":1}'), (1, "not json"), (2, '{"b":2}'), (1, "{}")]
+    spark.createDataFrame(rows, "file_id long, line string").write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines").join(spark.createDataFrame([(1,)], "file_id long"), "file_id")
+    assert jsonl.infer_schema(lines) == [("a", "BIGINT"), ("_corrupt_record", "string")]
+    capsys.readouterr()
+    jsonl.infer_top_level_types(lines).explain()
+    filters = [x for x in capsys.readouterr().out.splitlines() if "Filter" in x]
+    assert filters and not any("parse_json" in x for x in filters)
