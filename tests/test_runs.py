@@ -167,3 +167,22 @@ def test_stream_resumes_in_a_new_process(spark, scratch):
     out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600)
     rows = [line for line in out.stdout.splitlines() if line.startswith("ROWS")]
     assert rows == ["ROWS 5"], out.stderr[-2000:]
+
+
+def test_a_short_listing_takes_few_tasks(spark, scratch):
+    zone = _zone(spark)
+    rows = [(i, "d", f"{ROOT}g{i}.json") for i in range(200)]  # made-up files without lines
+    listing = spark.createDataFrame(rows, "file_id bigint, dataset string, path string").withColumns(
+        {"size_bytes": F.lit(1).cast("bigint"), **{c: F.lit("2026-01-01").cast("timestamp") for c in LISTING_COLUMNS[4:]}}
+    )
+    listing.coalesce(1).write.parquet(f"{scratch}/feed")
+    store, params = TableStore(spark, f"{scratch}/wh", namespace_prefix="s9_"), _params()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        stream_bronze(spark, zone, params, store, f"{scratch}/feed", f"{scratch}/chk", "json")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    ledger = store.read(ledger_name(params))
+    assert ledger.count() == 200
+    assert len(ledger.inputFiles()) <= spark.sparkContext.defaultParallelism
