@@ -97,6 +97,14 @@ def test_values_of_a_changed_type_are_kept_apart(spark):
     assert [r[0] for r in read_back] == ["007", "7", "8", None]
 
 
+def test_a_line_is_parsed_once_for_all_that_is_kept_of_it(spark, capsys):
+    lines = spark.createDataFrame([('{"id":"007"}',)], "line string")
+    schema, reshaped = jsonl.schema_onto(lines, {"id": "bigint"})
+    jsonl.parse_lines(lines, schema, [], reshaped).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("parseJson(") == 1 and plan.count("from_json(") == 1
+
+
 def test_unchanged_types_need_no_place_for_others(spark):
     lines = spark.createDataFrame([('{"id":1,"meta":null,"n":2}',)], "line string")
     schema, reshaped = jsonl.schema_onto(lines, {"id": "bigint", "meta": "struct<os:string>", "n": "double"})
