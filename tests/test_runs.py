@@ -1,12 +1,14 @@
 """Multi-run behaviour of Bronze: stream runs, replay, restart, appends and full refresh."""
 
 import os
+import threading
 from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from layercake.config import RunParams
 from layercake.plans.job import load_bronze_batch, run_job
+from layercake.plans.runs import side_by_side
 from layercake.sinks.tables import TableStore
 from layercake.sources.landing import LISTING_COLUMNS, LandingZone
 from layercake.streaming.ingest import ledger_name, stream_bronze
@@ -186,3 +188,18 @@ def test_a_short_listing_takes_few_tasks(spark, scratch):
     ledger = store.read(ledger_name(params))
     assert ledger.count() == 200
     assert len(ledger.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
+def test_datasets_run_side_by_side_and_share_a_log(spark, scratch):
+    store = TableStore(spark, scratch, namespace_prefix="side_")
+    name = "spark_catalog.side_audit.log"
+    both = threading.Barrier(2, timeout=60)  # each waits until the other has begun
+
+    def job(number):
+        both.wait()
+        store.append(spark.createDataFrame([(number,)], "n int"), name)
+        return number * 10
+
+    assert side_by_side(spark, job, range(6), at_once=2) == [0, 10, 20, 30, 40, 50]
+    assert sorted(r.n for r in store.read(name).collect()) == list(range(6))
+    store.forget(name)
