@@ -11,7 +11,7 @@ from layercake.plans.job import load_bronze_batch, run_job
 from layercake.plans.runs import side_by_side
 from layercake.sinks.tables import TableStore
 from layercake.sources.landing import LISTING_COLUMNS, LandingZone
-from layercake.streaming.ingest import ledger_name, stream_bronze
+from layercake.streaming.ingest import first_data_files, ledger_name, stream_bronze
 
 ROOT = "s://lz/d/"
 
@@ -97,6 +97,18 @@ def test_stream_runs_replay_and_restart(spark, scratch):
     ]
 
 
+def test_listings_are_picked_in_one_partition_for_each_core(spark):
+    zone = _zone(spark)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "977")
+    try:
+        files = first_data_files(zone, _params(), zone.listing)
+        assert {r.file_id for r in files.collect()} == {1, 3, 4}
+        assert ", 977)" not in files._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_batch_append_full_refresh_and_job(spark, scratch):
     zone = _zone(spark)
     store = TableStore(spark, f"{scratch}/wh", namespace_prefix="b1_")
