@@ -49,3 +49,13 @@ def test_other_ways_to_deduplicate_leave_no_places_behind(spark, scratch):
         assert silver.columns == build_silver(table, **options).columns
         assert silver.count() == build_silver(table, **options).count()
     assert dedup_by_key(table, ["room"]).count() == 4
+
+
+def test_rows_of_one_load_are_shuffled_by_key_once(spark, scratch):
+    visits(spark, scratch).where("_ingest_ts = '2026-03-01'").write.parquet(f"{scratch}/one")
+    load = spark.read.parquet(f"{scratch}/one")
+    silver = build_silver(with_places(load), ["guest"])
+    want = build_silver(load, ["guest"])
+    assert silver.exceptAll(want).isEmpty() and silver.count() == want.count()
+    plan = silver._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # by key, and by place
