@@ -4,13 +4,16 @@ import os
 import threading
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from layercake.config import RunParams
+from layercake.plans import job
 from layercake.plans.job import load_bronze_batch, run_job
 from layercake.plans.runs import side_by_side
 from layercake.sinks.tables import TableStore
 from layercake.sources.landing import LISTING_COLUMNS, LandingZone
+from layercake.streaming import ingest
 from layercake.streaming.ingest import first_data_files, ledger_name, stream_bronze
 
 ROOT = "s://lz/d/"
@@ -215,3 +218,27 @@ def test_datasets_run_side_by_side_and_share_a_log(spark, scratch):
     assert side_by_side(spark, job, range(6), at_once=2) == [0, 10, 20, 30, 40, 50]
     assert sorted(r.n for r in store.read(name).collect()) == list(range(6))
     store.forget(name)
+
+
+@pytest.mark.parametrize("engine", ["plain_read", "auto_loader"])
+def test_landed_rows_are_not_shuffled_to_find_those_of_many_files(spark, scratch, monkeypatch, engine):
+    """As with a list of files that is longer than Spark's own limit for sending it to every task."""
+    plans, module = [], job if engine == "plain_read" else ingest
+    read = module.read_contents
+
+    def watched(*args, **options):
+        rows = read(*args, **options)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(module, "read_contents", watched)
+    zone = _zone(spark)
+    _deliver(zone, f"{scratch}/feed", "2026-01-01", "2026-02-01")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store = TableStore(spark, f"{scratch}/w", namespace_prefix=f"many_{engine}_")
+        run_job(spark, zone, _params(engine=engine), store, feed_path=f"{scratch}/feed", checkpoint=f"{scratch}/c")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
